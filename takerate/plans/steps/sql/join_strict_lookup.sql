@@ -1,0 +1 @@
+SELECT * EXCLUDE (row_id) FROM first_product WHERE qr IN (SELECT qr FROM product_lines)
