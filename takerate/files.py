@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Its name is all that it says, so it can never be half written."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location).close()
 
 
 def marks(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """What follows ``prefix`` in the names in a folder; nothing if there is no such folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 # Spark's casts accept more than a sheet should hold ("12d", "nan", "2024-1"), so each cast is
 # guarded by a pattern. The calendar has no year 0000.
 NOT_NUMERIC = r"[^0-9,.eE +-]"
-ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ]|\z)"
-DOTTED_DAY = r"\A[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z"
-UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+ISO_DAY = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?![^T ])"
+DOTTED_DAY = r"\A\d\d\.\d\d\.(?!0000)\d\d\d\d\z"
+UTC_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 SECONDS_PER_DAY = 86_400
 

@@ -15,7 +15,7 @@ from takerate.functions.cells import parse_dotted_day
 from takerate.functions.commission import TYPES
 from takerate.operators.attributes import PRODUCT_ATTRIBUTES
 from takerate.operators.keyed import skew_join
-from takerate.operators.lines import AMOUNT_CELLS, select_lines
+from takerate.operators.lines import AMOUNT_CELLS, dated_lines
 from takerate.operators.mapping import link_totals
 from takerate.operators.period import REPORT_DAYS
 from takerate.operators.totals import line_totals, merge_totals, period_metrics
@@ -76,7 +76,7 @@ def summary_per_workbook(
     tabs = {name: Tabs(sheet_rows, name, columns) for name, columns in SUMMARY_TABS.items()}
     write_table(_skipped_workbooks(sheet_rows, tabs), target, "skipped")
 
-    lines = select_lines(tabs["operations"].table()).where(F.isnotnull("rr_dt"))
+    lines = dated_lines(tabs["operations"].table(), type_names=None)
     # Lines of other types only move a workbook's anchor. Without a barcode they match no product.
     barcode = F.when(F.col("supplier_oper_name").isin(*TYPES.reported), F.col("barcode"))
     daily = checkpoint(line_totals(lines, "workbook", barcode.alias("barcode"), "rr_dt"))

@@ -47,12 +47,10 @@ class PayoutModel:
 
     @classmethod
     def fit(cls, sales: DataFrame) -> PayoutModel:
-        """Learn from dated, typed sales. Those without a true rate are ignored."""
+        """Learn from typed sales that have a day and a true rate."""
         rate, spp = _within(F.col("rate"), -100, 100), _within(F.col("spp"), 0, 100)
         cells = checkpoint(
-            sales.where(has_true_rate())
-            .groupBy("subject_name", "nm_id", "rr_dt")
-            .agg(
+            sales.groupBy("subject_name", "nm_id", "rr_dt").agg(
                 F.count("*").alias("n"),
                 F.avg(rate).alias("mean_rate"),
                 F.avg(spp).alias("discount"),
@@ -114,9 +112,9 @@ def estimate_payouts(
     operations = read_table(spark, source, "operations")
     target = target or work_folder(spark, "payout-model")
     recent = report_period(operations, recent_days)
-    earlier = dated_lines(operations, TYPES.sales).where(F.col("rr_dt") < recent.first_day())
-    PayoutModel.fit(earlier).save(target)
+    is_example = has_true_rate() & (F.col("rr_dt") < recent.first_day())
+    PayoutModel.fit(dated_lines(operations, TYPES.sales, having=is_example)).save(target)
 
-    latest = select_lines(operations, TYPES.sales, recent).where(F.col("retail") > 0)
+    latest = select_lines(operations, TYPES.sales, recent, having=F.col("retail") > 0)
     scored = PayoutModel.load(spark, target).score(latest)
     return scored.select("row_id", "retail", "pay", "expected_pay")

@@ -24,8 +24,8 @@ def cluster_commission_profiles(
     """The period's profile of every barcode with enough readable trades, and its ``segment``."""
     operations = read_table(spark, source, "operations")
     profiles = (
-        select_lines(operations, TYPES.trades, report_period(operations))
-        .where((F.col("barcode") != "") & has_true_total())
+        select_lines(operations, TYPES.trades, report_period(operations), having=has_true_total())
+        .where(F.col("barcode") != "")
         .groupBy("barcode")
         .agg(
             F.avg("rate").alias("rk_avg"),

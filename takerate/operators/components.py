@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takerate.operators.keyed import skew_join
-from takerate.session import checkpoint
+from takerate.session import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return checkpoint(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:

@@ -60,18 +60,28 @@ def select_lines(
     operations: DataFrame,
     type_names: Sequence[str] | None = None,
     period: Period | None = None,
+    *,
+    having: Column | None = None,
     types: OperationTypes = TYPES,
 ) -> DataFrame:
     """Typed lines with their ``rate``, ``contribution`` and a flag for each reported type.
 
-    ``type_names`` and ``period`` narrow the lines. Without a period, undated lines stay.
+    ``type_names`` and ``period`` narrow the lines; without a period, undated lines stay. Give any
+    condition on the parsed day or amounts as ``having``, which is cheaper than filtering later.
     """
-    type_name, retail, pay = F.col("supplier_oper_name"), F.col("retail"), F.col("pay")
+    type_name, day = F.col("supplier_oper_name"), F.col("rr_dt")
+    is_typed = _is_typed(operations)
     if type_names is not None:
         operations = operations.where(type_name.isin(*type_names))
     if period is not None:
-        operations = operations.where(_within(operations, period))
-    return type_lines(operations).withColumns(
+        operations = operations.where(period.contains(day) if is_typed else _sorts_within(period))
+        having = _also_dated(having)
+    lines = type_lines(operations)
+    if having is not None:
+        lines = lines.where(having) if is_typed else _where_parsed(lines, having)
+
+    retail, pay = F.col("retail"), F.col("pay")
+    return lines.withColumns(
         {
             "is_sale": type_name == types.sale,
             "is_return": type_name == types.sale_return,
@@ -82,27 +92,40 @@ def select_lines(
     )
 
 
-def _within(operations: DataFrame, period: Period) -> Column:
-    day = F.col("rr_dt")
-    if period.last is None:
-        return F.lit(False)
-    if _is_typed(operations):
-        return period.contains(day)
-    # ISO days sort as text, so Parquet statistics can skip row groups before any cell is parsed.
-    # A day is followed by nothing, a space or "T", all of which sort below "U".
-    return day.between(str(period.first), f"{period.last}U") & parse_day(day).isNotNull()
-
-
 def kept_lines(
     operations: DataFrame, period: Period | None = None, types: OperationTypes = TYPES
 ) -> DataFrame:
     """The lines that the reports count: the period's sales, returns and logistics charges."""
-    return select_lines(operations, types.reported, period or report_period(operations), types)
+    period = period or report_period(operations)
+    return select_lines(operations, types.reported, period, types=types)
+
+
+def dated_lines(
+    operations: DataFrame,
+    type_names: Sequence[str] | None = TYPES.reported,
+    *,
+    having: Column | None = None,
+) -> DataFrame:
+    """The lines that have a day, over the whole history. ``None`` selects every type."""
+    return select_lines(operations, type_names, having=_also_dated(having))
+
+
+def _also_dated(condition: Column | None) -> Column:
+    return F.isnotnull("rr_dt") if condition is None else F.isnotnull("rr_dt") & condition
+
+
+def _sorts_within(period: Period) -> Column:
+    # ISO days sort as text, so Parquet statistics can skip row groups before any cell is parsed.
+    # A day is followed by nothing, a space or "T", all of which sort below "U".
+    if period.last is None:
+        return F.lit(False)
+    return F.col("rr_dt").between(str(period.first), f"{period.last}U")
 
 
-def dated_lines(operations: DataFrame, type_names: Sequence[str] = TYPES.reported) -> DataFrame:
-    """The lines of some types that have a day, over the whole history."""
-    return select_lines(operations, type_names).where(F.col("rr_dt").isNotNull())
+def _where_parsed(lines: DataFrame, condition: Column) -> DataFrame:
+    # Spark would move a plain filter below the parsing and so parse its cells twice, which makes a
+    # scan half as long again. Exploding to one row or none keeps the same lines and stays put.
+    return lines.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
 
 
 def has_true_rate() -> Column:

@@ -10,7 +10,7 @@ from takerate.operators.keyed import skew_join, top_per_key
 from takerate.operators.lines import dated_lines, report_period, select_lines
 from takerate.operators.medians import exact_medians
 from takerate.plans.tariffs import priced_sales
-from takerate.session import checkpoint
+from takerate.session import materialize
 from takerate.sources.tables import read_table
 
 
@@ -19,7 +19,7 @@ def overcharged_sales(
 ) -> DataFrame:
     """Sales whose total rate is over ``excess`` points above their category's median that day."""
     peers = ["subject_name", "rr_dt"]
-    sales = checkpoint(
+    sales = materialize(
         priced_sales(read_table(spark, source, "operations")).select(
             "row_id", "barcode", *peers, "total"
         )
@@ -42,8 +42,8 @@ def match_returns_to_sales(spark: SparkSession, source: str, *, max_days: int =
     slot = ["barcode", "retail", "rr_dt"]
     sale_row_id = F.when(F.col("is_sale"), F.col("row_id"))
     days = (
-        dated_lines(operations, TYPES.trades)
-        .where((F.col("barcode") != "") & (F.col("retail") > 0))
+        dated_lines(operations, TYPES.trades, having=F.col("retail") > 0)
+        .where(F.col("barcode") != "")
         .groupBy(*slot)
         .agg(
             F.max(sale_row_id).alias("sale_row_id"),

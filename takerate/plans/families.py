@@ -18,7 +18,7 @@ def product_families(spark: SparkSession, source: str) -> DataFrame:
     lowest of them, not to one another, so a key with n barcodes gives n links.
     """
     operations, barcode_map = read_tables(spark, source, "operations", "barcode_map")
-    ties = _ties(barcode_map, "qr").union(_ties(operations, "nm_id")).distinct()
+    ties = checkpoint(_ties(barcode_map, "qr").union(_ties(operations, "nm_id")).distinct())
     hubs = ties.groupBy("kind", "key").agg(F.min("barcode").alias("hub"))
     has_key = F.col("key") != ""
     # Every product key has exactly one hub, so counting at hubs counts each product once.

@@ -22,10 +22,10 @@ FREQUENCY_COUNTERS = 3_000
 
 def approx_rate_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The spread of commission rates behind each category's mean."""
-    trades = dated_lines(read_table(spark, source, "operations"), TYPES.trades)
+    operations = read_table(spark, source, "operations")
     quantiles = F.percentile_approx("rate", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        trades.where(has_true_rate())
+        dated_lines(operations, TYPES.trades, having=has_true_rate())
         .groupBy("subject_name")
         .agg(
             F.count("*").alias("n_lines"),

@@ -21,7 +21,7 @@ from takerate.sources.tables import read_table
 
 def priced_sales(operations: DataFrame) -> DataFrame:
     """All dated sales whose amounts can be read, with the ``total`` of rate and discount."""
-    sales = dated_lines(operations, TYPES.sales).where(has_true_total())
+    sales = dated_lines(operations, TYPES.sales, having=has_true_total())
     return sales.withColumn("total", total_rate(F.col("rate"), F.col("spp")))
 
 
@@ -91,8 +91,8 @@ def listing_day_effects(spark: SparkSession, source: str, *, sweeps: int = 5) ->
     period = report_period(operations)
     day_no = F.datediff("rr_dt", period.first_day()).alias("day_no")
     listings = checkpoint(
-        select_lines(operations, TYPES.trades, period)
-        .where((F.col("nm_id") != "") & has_true_rate())
+        select_lines(operations, TYPES.trades, period, having=has_true_rate())
+        .where(F.col("nm_id") != "")
         .groupBy("nm_id", "rr_dt")
         .agg(F.avg("rate").alias("rk"))
         .groupBy("nm_id")

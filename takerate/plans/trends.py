@@ -22,10 +22,12 @@ from takerate.sources.tables import read_table, read_tables
 WEEK = 7
 
 
-def _two_periods(operations: DataFrame, type_names: Sequence[str]) -> DataFrame:
+def _two_periods(
+    operations: DataFrame, type_names: Sequence[str], having: Column | None = None
+) -> DataFrame:
     """Lines of the report period (``is_now``) and of the equally long one before it."""
     now = report_period(operations)
-    lines = select_lines(operations, type_names, now.extended(now.length))
+    lines = select_lines(operations, type_names, now.extended(now.length), having=having)
     return lines.withColumn("is_now", F.col("rr_dt") >= now.first_day())
 
 
@@ -58,11 +60,10 @@ def rate_mix_decomposition(spark: SparkSession, source: str) -> DataFrame:
     Only barcodes sold in both periods take part. ``rate_same_mix`` is their rates now at their
     retail before: its distance from ``rate_before`` is the rate effect, the rest the mix effect.
     """
-    sales = _two_periods(read_table(spark, source, "operations"), TYPES.sales)
+    sales = _two_periods(read_table(spark, source, "operations"), TYPES.sales, has_true_rate())
     retail_before, retail_now = F.col("retail_before"), F.col("retail_now")
     pairs = (
-        sales.where(has_true_rate())
-        .groupBy("subject_name", "barcode")
+        sales.groupBy("subject_name", "barcode")
         .agg(
             F.sum(_before(F.col("retail"))).alias("retail_before"),
             F.sum(_before(F.col("pay"))).alias("pay_before"),

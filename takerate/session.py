@@ -8,9 +8,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from takerate import files
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The two reports alone generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression triples the time to build a plan.
@@ -53,3 +57,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through a Parquet table that lasts until the application ends.
+
+    Use it for line-level data, whose readers can then skip columns, and in loops. A checkpoint
+    inherits the optimizer's size estimate, which every join multiplies until planning stalls; a
+    table starts again from its true size.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "step")
+    rows.write.parquet(path)
+    file_system, location = files.locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)

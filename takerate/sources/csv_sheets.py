@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from takerate.operators.ordered import with_row_number
 DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -23,7 +25,13 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     instead of mixing up columns. Cells may hold line breaks, so one file is read by one task:
     deliver a large sheet as many files.
     """
-    cells = spark.read.options(header=True, multiLine=True, enforceSchema=False, **DIALECT).csv(path)
+    reader = spark.read.options(header=True, multiLine=True, enforceSchema=False, **DIALECT)
+    try:
+        cells = reader.csv(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.range(0).select()
     # Headers are free text; plain names keep dots and backticks in them from being parsed.
     plain_names = [f"c{position}" for position in range(len(cells.columns))]
     return cells.toDF(*plain_names).fillna("").toDF(*cells.columns)

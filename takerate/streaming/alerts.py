@@ -64,7 +64,8 @@ class RateAlerts(LiveTable):
         self.recent = SnapshotTable(spark, f"{target}/recent")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        sales = select_lines(arrivals, TYPES.sales).where((F.col("barcode") != "") & has_true_rate())
+        named = arrivals.where(F.col("barcode") != "")
+        sales = select_lines(named, TYPES.sales, having=has_true_rate())
         return sales.select("barcode", "row_id", "rate", F.lit(True).alias("is_new"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ from takerate.functions.cells import day_fault
 from takerate.functions.commission import TYPES
 from takerate.operators.enrichment import attach_mapping
 from takerate.operators.keyed import first_per_key
-from takerate.operators.lines import dated_lines, report_period, select_lines, type_lines
+from takerate.operators.lines import dated_lines, report_period, type_lines
 from takerate.operators.period import REPORT_DAYS
 from takerate.sinks.partitions import BatchLog, PartitionedTable, holds_any
 from takerate.sinks.snapshots import SnapshotTable
@@ -96,7 +96,7 @@ class MissedLines(LiveTable):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         is_reported = F.col("supplier_oper_name").isin(*TYPES.reported).alias("is_reported")
-        dated = select_lines(arrivals).where(F.isnotnull("rr_dt"))
+        dated = dated_lines(arrivals, type_names=None)
         return dated.select("row_id", "barcode", "rr_dt", "contribution", "loaded_at", is_reported)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from takerate.functions.cells import SECONDS_PER_DAY, utc_day
 from takerate.functions.commission import TYPES
 from takerate.operators.keyed import last_per_key
-from takerate.operators.lines import dated_lines, report_period, select_lines
+from takerate.operators.lines import dated_lines, report_period
 from takerate.operators.mapping import product_totals, weigh_by_mapping
 from takerate.operators.period import REPORT_DAYS
 from takerate.operators.totals import (
@@ -66,7 +66,7 @@ class PeriodSummary(LiveTable):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         # Lines of other types move the anchor but belong to no barcode.
         barcode = F.when(F.col("supplier_oper_name").isin(*TYPES.reported), F.col("barcode"))
-        dated = select_lines(arrivals).where(F.isnotnull("rr_dt"))
+        dated = dated_lines(arrivals, type_names=None)
         return dated.select(barcode.alias("barcode"), "rr_dt", *TOTALLED_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
