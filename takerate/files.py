@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,6 +27,6 @@ def marks(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
     entries = file_system.listStatus(location, wanted)
     return [entry.getPath().getName().removeprefix(prefix) for entry in entries]

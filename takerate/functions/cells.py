@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 # guarded by a pattern. The calendar has no year 0000.
 NOT_NUMERIC = r"[^0-9,.eE +-]"
 ISO_DAY = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?![^T ])"
-DOTTED_DAY = r"\A\d\d\.\d\d\.(?!0000)\d\d\d\d\z"
 UTC_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 SECONDS_PER_DAY = 86_400
@@ -34,10 +33,10 @@ def parse_day(cell: Column) -> Column:
     return F.when(cell.rlike(ISO_DAY), cell.try_cast("date"))
 
 
-def parse_dotted_day(cell: Column) -> Column:
-    """The date of text that is exactly ``DD.MM.YYYY``."""
-    year_first = F.array_join(F.reverse(F.split(cell, r"\.")), "-")
-    return F.when(cell.rlike(DOTTED_DAY), year_first.try_cast("date"))
+def parse_formatted_day(cell: Column, day_format: str) -> Column:
+    """The date of text that is exactly in a Spark datetime format, such as ``dd.MM.yyyy``."""
+    day = F.try_to_date(cell, day_format)
+    return F.when(F.year(day).between(1, 9999), day)
 
 
 def parse_utc_time(cell: Column) -> Column:

@@ -1,6 +1,6 @@
 """Totals per barcode and day, kept up from new loads only.
 
-``operators.reports`` builds either report for any period from this table, without the lines' amounts.
+``operators.reports`` can take any period's figures from this table instead of from the lines.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ class DailyTotals:
         latest = latest_load(operations)
         if latest is not None:
             lines = dated_lines(operations.where(loaded_at <= F.timestamp_micros(F.lit(latest))))
-            self._table.merge(latest, line_totals(lines, *KEYS), lambda rows: merge_totals(rows, *KEYS))
+            totals = line_totals(lines, *KEYS)
+            self._table.merge(latest, totals, lambda rows: merge_totals(rows, *KEYS))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -96,9 +96,16 @@ def backfill_period_summaries(
     )
     if table.exists():
         summaries = checkpoint(summaries)
-        own = F.col("anchor_day").between(day_literal(first_anchor or date.min), day_literal(last_anchor))
-        stored = table.read().where(own).select("anchor_day")
-        for outdated in stored.subtract(summaries.select("anchor_day").distinct()).collect():
-            table.empty(outdated.anchor_day)
+        _empty_lapsed_anchors(table, summaries, first_anchor or date.min, last_anchor)
     table.replace(summaries)
     return table.read()
+
+
+def _empty_lapsed_anchors(
+    table: PartitionedTable, summaries: DataFrame, first: date, last: date
+) -> None:
+    """Empty the stored anchors of the range for which the corrected input has no rows at all."""
+    in_range = F.col("anchor_day").between(day_literal(first), day_literal(last))
+    stored = table.read().where(in_range).select("anchor_day").distinct()
+    for (anchor,) in stored.subtract(summaries.select("anchor_day").distinct()).collect():
+        table.empty(anchor)

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.cells import day_fault
-from takerate.operators.lines import type_lines
+from takerate.operators.lines import type_lines, with_iso_days
 from takerate.session import work_folder
 from takerate.sinks.partitions import PartitionedTable
 from takerate.sources.tables import LINE_COLUMNS, read_table, require_columns
 
 
-def ingest_operations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ingest_operations(
+    spark: SparkSession, source: str, target: str | None = None, *, day_format: str | None = None
+) -> DataFrame:
     """Store the dated lines typed, and quarantine the others with their raw cells and a reason.
 
     Lines whose ``row_id`` is already stored are skipped, so a rerun, also after a failure, adds no
@@ -24,6 +26,7 @@ def ingest_operations(spark: SparkSession, source: str, target: str | None = Non
     """
     operations = read_table(spark, source, "operations")
     require_columns(operations, "operations", ("row_id", *LINE_COLUMNS))
+    operations = with_iso_days(operations, day_format)
     target = target or work_folder(spark, "ingest")
 
     judged = operations.withColumn("reason", day_fault(F.col("rr_dt")))

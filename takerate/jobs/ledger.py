@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.operators.lines import TYPED_LINE_SCHEMA, type_lines
+from takerate.session import materialize
 from takerate.sinks.partitions import MergedTable
 from takerate.sources.tables import LINE_COLUMNS, read_table, require_columns
 
@@ -26,10 +27,18 @@ class Ledger:
         """Merge a batch of raw lines. It is known by its row ids, so a repeat changes nothing."""
         require_columns(operations, "operations", LOAD_COLUMNS)
         n_lines, digest = operations.agg(F.count("*"), F.bit_xor(F.xxhash64("row_id"))).first()
-        if n_lines:
-            versions = type_lines(operations.select(*LOAD_COLUMNS))
-            versions = versions.withColumn("n_versions", F.lit(1).cast("bigint"))
-            self._table.merge(f"{n_lines}_{digest}", versions, _newest_versions, _other_versions)
+        batch = f"{n_lines}_{digest}"
+        if not n_lines or self._table.has(batch):
+            return
+        incoming = type_lines(operations.select(*LOAD_COLUMNS)).withColumn("n_versions", F.lit(1))
+        rivals = materialize(_stored_versions(self._table.read(), operations))
+        winners = _newest_versions(incoming.unionByName(rivals))
+
+        # A correction may move a line, so the days that hold its other versions change too.
+        vacated = self._table.partitions_of(rivals)
+        touched = self._table.read(vacated | self._table.partitions_of(incoming))
+        bystanders = touched.join(rivals.select("row_id"), "row_id", "left_anti")
+        self._table.commit(batch, winners.unionByName(bystanders), vacated)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -43,18 +52,18 @@ def merge_into_ledger(spark: SparkSession, source: str, target: str) -> DataFram
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
-    is_numbered = F.col("rrd_id") != ""
+    own_group = F.when(F.col("rrd_id") == "", F.col("row_id"))
     line = F.struct(*versions.drop("rrd_id", "n_versions").columns)
-    newest = (
-        versions.groupBy("rrd_id", F.when(~is_numbered, F.col("row_id")))
-        .agg(F.max_by(line, "row_id").alias("line"), F.sum("n_versions").alias("n_versions"))
+    newest = versions.groupBy("rrd_id", own_group).agg(
+        F.max_by(line, "row_id").alias("line"), F.sum("n_versions").alias("n_versions")
     )
     return newest.select("rrd_id", "line.*", "n_versions")
 
 
-def _other_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored versions of incoming lines, on whatever day: a correction may move a line."""
-    numbers = incoming.select("rrd_id").where(F.col("rrd_id") != "")
+def _stored_versions(stored: DataFrame, operations: DataFrame) -> DataFrame:
+    """The stored lines that have the same number as a line of the batch."""
+    numbers = operations.select("rrd_id").where(F.col("rrd_id") != "")
+    # Numbers rise over time, so their range lets Parquet skip most of the ledger.
     low, high = numbers.agg(F.min("rrd_id"), F.max("rrd_id")).first()
     nearby = stored.where(F.col("rrd_id").between(low, high))
     return nearby.join(numbers.distinct(), "rrd_id", "left_semi")

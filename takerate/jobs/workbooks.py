@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.functions.cells import parse_dotted_day
+from takerate.functions.cells import parse_formatted_day
 from takerate.functions.commission import TYPES
 from takerate.operators.attributes import PRODUCT_ATTRIBUTES
 from takerate.operators.keyed import skew_join
@@ -38,14 +38,16 @@ def load_named_sheet(
     tab_name: str = "operations",
     columns: Sequence[str] = LINE_COLUMNS,
 ) -> DataFrame:
-    """Load one tab of every workbook into the text table ``loaded``; list the rest in ``refused``."""
+    """Load one tab of every workbook as text into ``loaded``; list bad tabs in ``refused``."""
     target = target or work_folder(spark, "sheet")
     tabs = Tabs(read_table(spark, source, "sheet_rows"), tab_name, columns)
     write_table(tabs.refused(), target, "refused")
     return write_table(tabs.table(), target, "loaded")
 
 
-def load_product_sheets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_product_sheets(
+    spark: SparkSession, source: str, target: str | None = None, *, day_format: str = "dd.MM.yyyy"
+) -> DataFrame:
     """Gather all product tabs into one ``catalog``, with the first row of each workbook and qr.
 
     Only ``qr`` is required; tabs without it are listed in ``refused``.
@@ -53,7 +55,7 @@ def load_product_sheets(spark: SparkSession, source: str, target: str | None = N
     target = target or work_folder(spark, "catalog")
     tabs = Tabs(read_table(spark, source, "sheet_rows"), "products", ["qr"], PRODUCT_ATTRIBUTES)
     first = F.min_by(F.struct(*PRODUCT_ATTRIBUTES), "row_id")
-    created_on = parse_dotted_day(F.col("first.create_date"))
+    created_on = parse_formatted_day(F.col("first.create_date"), day_format)
     catalog = (
         tabs.table()
         .groupBy("workbook", "qr")

@@ -8,6 +8,8 @@ is a table, so it may grow with the data.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,53 +40,71 @@ def classify_card_category(spark: SparkSession, source: str) -> DataFrame:
     )
     cards = cards.withColumn("is_held_out", F.col("row_id") % TEST_EVERY == 0)
     card_set = (
-        F.when(F.isnull("category"), "unlabelled").when(F.col("is_held_out"), "test").otherwise("train")
+        F.when(F.isnull("category"), "unlabelled")
+        .when(F.col("is_held_out"), "test")
+        .otherwise("train")
     )
     texts = checkpoint(
         first_rows(cards, "nmid", "is_held_out", "description")
         .where((F.col("nmid") != "") & (F.col("description") != ""))
         .join(known, "nmid", "left")
-        .select("nmid", card_set.alias("card_set"), "category", words_of("description").alias("words"))
+        .withColumns({"card_set": card_set, "words": words_of("description")})
+        .select("nmid", "card_set", "category", "words")
     )
-    return with_predicted_category(texts, texts.where(F.col("card_set") == "train")).select(
+    model = CategoryModel.fit(texts.where(F.col("card_set") == "train"))
+    return model.predict(texts).select(
         "nmid", "card_set", F.col("category").alias("known_category"), "predicted_category"
     )
 
 
 def words_of(text: str) -> Column:
-    """The distinct words of a whole text. Upper case first, as some letters have two lower forms."""
+    """The distinct words of a whole text, whatever their case."""
+    # Upper case comes first because some letters have two lower forms.
     return F.array_distinct(F.regexp_extract_all(F.lower(F.upper(text)), F.lit(WORD), 0))
 
 
-def with_predicted_category(texts: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``predicted_category`` to rows of ``nmid`` and ``words``.
+@dataclass(frozen=True)
+class CategoryModel:
+    """The telling words of each category, and the category for texts that have none of them."""
 
-    ``training`` also has a ``category``. A text without any evidence gets the largest category.
-    """
-    categories = checkpoint(
-        training.groupBy("category").agg(
-            F.count("*").alias("n_cards"), F.sum(F.size("words")).alias("category_words")
+    evidence: DataFrame
+    largest_category: str | None
+
+    @classmethod
+    def fit(cls, training: DataFrame) -> CategoryModel:
+        """Learn from rows of ``category`` and ``words``."""
+        categories = checkpoint(
+            training.groupBy("category").agg(
+                F.count("*").alias("n_cards"), F.sum(F.size("words")).alias("n_words")
+            )
         )
-    )
-    largest, all_words = categories.agg(commonest("category", "n_cards"), F.sum("category_words")).first()
-    pairs = training.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
-    uses = pairs.groupBy("word").agg(F.sum("count").alias("word_uses"))
-    by_chance = F.col("word_uses") / F.lit(all_words) * F.col("category_words")
-    lift = (F.col("count") + 1) / (by_chance + 1)
-    evidence = (
-        skew_join(skew_join(pairs, uses, ["word"]), categories, ["category"])
-        .where(lift > MIN_LIFT)
-        .select("word", "category", _log_points(lift).alias("weight"), _log_points(F.col("n_cards")).alias("prior"))
-    )
-    predictions = (
-        skew_join(texts.select("nmid", F.explode("words").alias("word")), evidence, ["word"])
-        .groupBy("nmid", "category")
-        .agg((F.sum("weight") + F.max("prior")).alias("score"))
-        .groupBy("nmid")
-        .agg(commonest("category", "score").alias("best"))
-    )
-    predicted = F.coalesce("best", F.lit(largest)).alias("predicted_category")
-    return texts.join(predictions, "nmid", "left").select(*texts.columns, predicted)
+        largest, total = categories.agg(commonest("category", "n_cards"), F.sum("n_words")).first()
+        words = training.select("category", F.explode("words").alias("word"))
+        pairs = words.groupBy("word", "category").count()
+        uses = pairs.groupBy("word").agg(F.sum("count").alias("n_uses"))
+
+        by_chance = F.col("n_uses") * (F.col("n_words") / F.lit(total))
+        lift = (F.col("count") + 1) / (by_chance + 1)
+        evidence = (
+            skew_join(skew_join(pairs, uses, ["word"]), categories, ["category"])
+            .where(lift > MIN_LIFT)
+            .withColumns({"weight": _log_points(lift), "prior": _log_points(F.col("n_cards"))})
+            .select("word", "category", "weight", "prior")
+        )
+        return cls(evidence, largest)
+
+    def predict(self, texts: DataFrame) -> DataFrame:
+        """Add ``predicted_category`` to rows of ``nmid`` and ``words``."""
+        words = texts.select("nmid", F.explode("words").alias("word"))
+        winners = (
+            skew_join(words, self.evidence, ["word"])
+            .groupBy("nmid", "category")
+            .agg((F.sum("weight") + F.max("prior")).alias("score"))
+            .groupBy("nmid")
+            .agg(commonest("category", "score").alias("winner"))
+        )
+        predicted = F.coalesce("winner", F.lit(self.largest_category)).alias("predicted_category")
+        return texts.join(winners, "nmid", "left").select(*texts.columns, predicted)
 
 
 def _log_points(value: Column) -> Column:

@@ -50,13 +50,14 @@ def forecast_next_week(spark: SparkSession, source: str) -> DataFrame:
 
 
 def forecast_weekly_commission(spark: SparkSession, source: str) -> DataFrame:
-    """The latest week's ``actual`` commission beside the ``forecast`` made from the weeks before."""
+    """The latest week's ``actual`` commission beside the ``forecast`` from the weeks before."""
     operations = read_table(spark, source, "operations")
     latest = report_period(operations, HISTORY_DAYS)
     daily = _daily_commission(operations, latest.extended(WEEK))
     actual = F.coalesce("commission_sum", F.lit(0.0)).alias("actual")
-    compared = week_ahead(daily, latest.earlier(WEEK)).join(daily, ["subject_name", "rr_dt"], "left")
-    return compared.select("subject_name", "rr_dt", actual, "forecast")
+    keys = ["subject_name", "rr_dt"]
+    compared = week_ahead(daily, latest.earlier(WEEK)).join(daily, keys, "left")
+    return compared.select(*keys, actual, "forecast")
 
 
 def _daily_commission(operations: DataFrame, period: Period) -> DataFrame:

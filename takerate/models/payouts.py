@@ -67,7 +67,8 @@ class PayoutModel:
         )
 
         days = cells.groupBy("subject_name", "rr_dt").agg(
-            _weighted_mean("own_level").alias("level"), _weighted_mean("discount").alias("usual_spp")
+            _weighted_mean("own_level").alias("level"),
+            _weighted_mean("discount").alias("usual_spp"),
         )
         categories = (
             top_per_key(days, "subject_name", [F.desc("rr_dt")], LEVEL_DAYS)
@@ -102,13 +103,17 @@ class PayoutModel:
         discount = F.coalesce(_within(F.col("spp"), 0, 100), "usual_spp", F.lit(overall.usual_spp))
         level = F.coalesce("level", F.lit(overall.level)) + F.coalesce("offset", F.lit(0.0))
         rate = _within(level + overall.slope * discount, -100, 100)
-        return known.select(*sales.columns, (F.col("retail") * (1 - rate / 100)).alias("expected_pay"))
+        expected_pay = F.col("retail") * (1 - rate / 100)
+        return known.select(*sales.columns, expected_pay.alias("expected_pay"))
 
 
 def estimate_payouts(
     spark: SparkSession, source: str, target: str | None = None, *, recent_days: int = 7
 ) -> DataFrame:
-    """The latest sales with the pay that a model of the earlier ones, saved at the target, expects."""
+    """The latest sales with the pay that a model of the earlier ones expects.
+
+    The model is saved at the target, and the sales are scored with the saved copy.
+    """
     operations = read_table(spark, source, "operations")
     target = target or work_folder(spark, "payout-model")
     recent = report_period(operations, recent_days)

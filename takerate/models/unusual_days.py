@@ -10,6 +10,11 @@ from takerate.operators.lines import dated_lines, has_true_total
 from takerate.operators.mapping import sum_by_product
 from takerate.sources.tables import read_tables
 
+# Each signal is a mean over some of a day's lines; these columns count those lines.
+LEVELS = {"total": "n_priced", "discount": "n_priced"}
+SHARES = {"return_share": "n_trades", "logistics_share": "n_lines"}
+SIGNALS = LEVELS | SHARES
+
 # Turns a median absolute deviation into a standard deviation for normal noise.
 MAD_TO_SIGMA = 1.4826
 # Single lines are taken to vary by at least this many points, however steady a product has been.
@@ -28,60 +33,47 @@ def score_unusual_days(
     the product has ``min_days`` active days to learn from.
     """
     operations, barcode_map = read_tables(spark, source, "operations", "barcode_map")
-    is_priced = ~F.col("is_logistics") & has_true_total()
-    by_barcode = (
-        dated_lines(operations)
-        .groupBy("barcode", "rr_dt")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(~F.col("is_logistics")).alias("n_trades"),
-            F.count_if(is_priced).alias("n_priced"),
-            sum_or_zero(total_rate(F.col("rate"), F.col("spp")), is_priced).alias("total_sum"),
-            sum_or_zero("spp", is_priced).alias("discount_sum"),
-            F.count_if("is_return").alias("return_share_sum"),
-            F.count_if("is_logistics").alias("logistics_share_sum"),
-        )
+    days = sum_by_product(_signal_sums(dated_lines(operations)), barcode_map, "rr_dt")
+    ranked = [F.struct(F.col(f"{s}_z").alias("z"), F.lit(s).alias("signal")) for s in SIGNALS]
+    score = F.sqrt(sum(F.col(f"{signal}_z") ** 2 for signal in SIGNALS))
+    return _with_standard_errors(days).select(
+        *("qr", "rr_dt", "n_lines", *SIGNALS),
+        score.alias("score"),
+        F.greatest(*ranked)["signal"].alias("main_signal"),
+        ((score > threshold) & (F.col("n_days") >= min_days)).alias("is_unusual"),
     )
-    # Each signal is a mean over some of the day's lines; these are their counts.
-    levels = {"total": "n_priced", "discount": "n_priced"}
-    shares = {"return_share": "n_trades", "logistics_share": "n_lines"}
-    signals = levels | shares
-    product = Window.partitionBy("qr")
 
-    values = {name: F.try_divide(f"{name}_sum", n) for name, n in signals.items()}
-    normals = {f"{name}_normal": F.median(name).over(product) for name in levels} | {
-        f"{name}_normal": (F.sum(f"{name}_sum").over(product) + 1) / (F.sum(n).over(product) + 2)
-        for name, n in shares.items()
-    }
-    gaps = {
-        f"{name}_gap": F.abs(F.col(name) - F.col(f"{name}_normal")) * F.sqrt(n)
-        for name, n in signals.items()
-    }
-    least_noise = dict.fromkeys(levels, F.lit(MIN_POINTS)) | {
-        name: F.sqrt(F.col(f"{name}_normal") * (1 - F.col(f"{name}_normal"))) for name in shares
-    }
-    errors = [
-        F.struct(
-            F.coalesce(
-                F.col(f"{name}_gap")
-                / F.greatest(MAD_TO_SIGMA * F.median(f"{name}_gap").over(product), least_noise[name]),
-                F.lit(0.0),
-            ).alias("z"),
-            F.lit(name).alias("signal"),
-        )
-        for name in signals
-    ]
-    score = F.sqrt(sum(F.col("errors")[n]["z"] ** 2 for n in range(len(signals))))
-    return (
-        sum_by_product(by_barcode, barcode_map, "rr_dt")
-        .withColumns(values)
-        .withColumns(normals)
-        .withColumns(gaps)
-        .withColumns({"errors": F.array(*errors), "n_days": F.count("*").over(product)})
-        .select(
-            *("qr", "rr_dt", "n_lines", *signals),
-            score.alias("score"),
-            F.array_max("errors")["signal"].alias("main_signal"),
-            ((score > threshold) & (F.col("n_days") >= min_days)).alias("is_unusual"),
-        )
+
+def _signal_sums(lines: DataFrame) -> DataFrame:
+    is_priced = ~F.col("is_logistics") & has_true_total()
+    return lines.groupBy("barcode", "rr_dt").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(~F.col("is_logistics")).alias("n_trades"),
+        F.count_if(is_priced).alias("n_priced"),
+        sum_or_zero(total_rate(F.col("rate"), F.col("spp")), is_priced).alias("total_sum"),
+        sum_or_zero("spp", is_priced).alias("discount_sum"),
+        F.count_if("is_return").alias("return_share_sum"),
+        F.count_if("is_logistics").alias("logistics_share_sum"),
     )
+
+
+def _with_standard_errors(days: DataFrame) -> DataFrame:
+    """Add each signal and, as ``SIGNAL_z``, its distance from the product's normal."""
+    product = Window.partitionBy("qr")
+    values, normals, gaps, distances = {}, {}, {}, {}
+    for signal, n in SIGNALS.items():
+        normal, gap = F.col(f"{signal}_normal"), F.col(f"{signal}_gap")
+        values[signal] = F.try_divide(f"{signal}_sum", n)
+        if signal in SHARES:
+            # Most days of a small product have no return at all, so a median would say "never".
+            hits, trials = F.sum(f"{signal}_sum").over(product), F.sum(n).over(product)
+            normals[f"{signal}_normal"] = (hits + 1) / (trials + 2)
+            least_noise = F.sqrt(normal * (1 - normal))
+        else:
+            normals[f"{signal}_normal"] = F.median(signal).over(product)
+            least_noise = F.lit(MIN_POINTS)
+        gaps[f"{signal}_gap"] = F.abs(F.col(signal) - normal) * F.sqrt(n)
+        noise = F.greatest(MAD_TO_SIGMA * F.median(gap).over(product), least_noise)
+        distances[f"{signal}_z"] = F.coalesce(gap / noise, F.lit(0.0))
+    measured = days.withColumns(values).withColumns(normals).withColumns(gaps)
+    return measured.withColumns({**distances, "n_days": F.count("*").over(product)})

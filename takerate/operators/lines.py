@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from takerate.functions.cells import parse_day, parse_number
+from takerate.functions.cells import parse_day, parse_formatted_day, parse_number
 from takerate.functions.commission import TYPES, OperationTypes, commission_rate, contribution
 from takerate.operators.period import REPORT_DAYS, Period
 
@@ -33,6 +33,14 @@ def _is_typed(operations: DataFrame) -> bool:
     return isinstance(operations.schema["rr_dt"].dataType, DateType)
 
 
+def with_iso_days(operations: DataFrame, day_format: str | None) -> DataFrame:
+    """Rewrite raw date cells of another format as ISO days. The format is never guessed."""
+    if day_format is None or _is_typed(operations):
+        return operations
+    iso_day = parse_formatted_day(F.col("rr_dt"), day_format).cast("string")
+    return operations.withColumn("rr_dt", F.coalesce(iso_day, "rr_dt"))
+
+
 def report_period(
     operations: DataFrame, days: int = REPORT_DAYS, anchor: date | None = None
 ) -> Period:

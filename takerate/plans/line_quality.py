@@ -34,11 +34,15 @@ def line_funnel(spark: SparkSession, source: str) -> DataFrame:
         .when(~period.contains(F.col("rr_dt")), "before_window")
         .when(~F.col("supplier_oper_name").isin(*TYPES.reported), "ignored_type")
     )
-    # Only lines whose fate rests on the map keep their barcode, and they are summed before the join.
+    # Only lines whose fate rests on the map keep their barcode. All are summed before the join.
     summed = (
         lines.withColumn("fate", own_fate)
         .groupBy("fate", F.when(F.isnull("fate"), F.col("barcode")).alias("barcode"))
-        .agg(F.count("*").alias("n_lines"), F.sum("retail").alias("retail"), F.sum("pay").alias("pay"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum("retail").alias("retail"),
+            F.sum("pay").alias("pay"),
+        )
     )
     mapped_fate = (
         F.when(F.isnull("n_known"), "unmapped")
@@ -135,7 +139,7 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def restated_period_summary(spark: SparkSession, source: str, *, hours_ago: int = 168) -> DataFrame:
-    """How late lines changed the barcode figures that were reported some hours before the last load."""
+    """How late lines changed the barcode figures as they stood some hours before the last load."""
     operations, barcode_map = read_tables(spark, source, "operations", "barcode_map")
     was_loaded = loaded_earlier(operations, hours_ago)
     lines = kept_lines(operations, report_period(operations.where(was_loaded)))

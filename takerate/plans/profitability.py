@@ -108,8 +108,11 @@ def product_margin(spark: SparkSession, source: str) -> DataFrame:
             sum_or_zero(F.col("units") * F.col("cost")).alias("goods_cost"),
             sum_or_zero("n_trades", F.isnull("cost")).alias("n_uncosted"),
         )
-        .withColumn("margin", margin)
-        .select("qr", "net_units", "net_payout", "logistics_cost", "goods_cost", "margin", "n_uncosted")
+        .select(
+            *("qr", "net_units", "net_payout", "logistics_cost", "goods_cost"),
+            margin.alias("margin"),
+            "n_uncosted",
+        )
     )
 
 
@@ -141,8 +144,9 @@ def listing_returns_and_logistics(spark: SparkSession, source: str) -> DataFrame
 def monthly_category_statement(spark: SparkSession, source: str) -> DataFrame:
     """Commission per category and calendar month over the whole history, with the year to date."""
     lines = dated_lines(read_table(spark, source, "operations"))
+    month_start = F.trunc("rr_dt", "month").alias("month_start")
     months = (
-        line_totals(lines, "subject_name", F.trunc("rr_dt", "month").alias("month_start"), "barcode")
+        line_totals(lines, "subject_name", month_start, "barcode")
         .groupBy("subject_name", "month_start")
         .agg(F.count_if(F.col("barcode") != "").alias("n_barcodes"), *sums_of_totals())
     )

@@ -1,6 +1,7 @@
 """The commission reports, from prepared lines to the two wide tables.
 
 Unless told otherwise, each covers the 30 days that end on the latest day of any line.
+``types`` renames the reported operations, and ``day_format`` admits dates that are not ISO.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from takerate.functions.commission import TYPES, OperationTypes
 from takerate.functions.photos import photo_link_from_json
 from takerate.operators.attributes import describe_barcodes
 from takerate.operators.enrichment import attach_cards, attach_mapping, attach_products
-from takerate.operators.lines import kept_lines, report_period
+from takerate.operators.lines import kept_lines, report_period, with_iso_days
 from takerate.operators.mapping import product_totals, weigh_by_mapping
 from takerate.operators.period import REPORT_DAYS, Period
 from takerate.operators.reports import barcode_report, product_report
@@ -29,9 +30,10 @@ def read_period(
     days: int = REPORT_DAYS,
     anchor: date | None = None,
     types: OperationTypes = TYPES,
+    day_format: str | None = None,
 ) -> tuple[DataFrame, Period]:
     """A source's kept lines, together with the period that they were kept for."""
-    operations = read_table(spark, source, "operations")
+    operations = with_iso_days(read_table(spark, source, "operations"), day_format)
     period = report_period(operations, days, anchor)
     return kept_lines(operations, period, types), period
 
@@ -43,13 +45,14 @@ def report_by_qr(
     days: int = REPORT_DAYS,
     anchor: date | None = None,
     types: OperationTypes = TYPES,
+    day_format: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """The product report: attributes, period metrics and three columns a day for each qr.
 
     Products missing from the catalog are left out, or stop the report if ``strict``.
     """
-    lines, period = read_period(spark, source, days, anchor, types)
+    lines, period = read_period(spark, source, days, anchor, types, day_format)
     barcode_map, products = read_tables(spark, source, "barcode_map", "products")
     daily_totals = line_totals(lines, "barcode", "rr_dt")
     return product_report(daily_totals, barcode_map, products, period, strict=strict)
@@ -62,9 +65,10 @@ def report_by_barcode(
     days: int = REPORT_DAYS,
     anchor: date | None = None,
     types: OperationTypes = TYPES,
+    day_format: str | None = None,
 ) -> DataFrame:
     """The barcode report: product, listing, period metrics and three columns a day."""
-    lines, period = read_period(spark, source, days, anchor, types)
+    lines, period = read_period(spark, source, days, anchor, types, day_format)
     barcode_map, products, cards = read_tables(spark, source, "barcode_map", "products", "cards")
     attributes = describe_barcodes(lines, barcode_map, products, cards)
     return barcode_report(line_totals(lines, "barcode", "rr_dt"), barcode_map, attributes, period)
@@ -77,9 +81,10 @@ def prepare_operations(
     days: int = REPORT_DAYS,
     anchor: date | None = None,
     types: OperationTypes = TYPES,
+    day_format: str | None = None,
 ) -> DataFrame:
     """The period's typed lines with their rate and signed commission, once per map row."""
-    lines, _ = read_period(spark, source, days, anchor, types)
+    lines, _ = read_period(spark, source, days, anchor, types, day_format)
     return attach_mapping(lines, read_table(spark, source, "barcode_map")).select(
         "row_id",
         "map_row_id",

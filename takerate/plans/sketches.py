@@ -68,6 +68,7 @@ def approx_busiest_barcodes(spark: SparkSession, source: str) -> DataFrame:
     return (
         lines.groupBy("supplier_oper_name")
         .agg(busiest.alias("busiest"), F.count("*").alias("type_lines"))
-        .select("supplier_oper_name", F.inline("busiest").alias("barcode", "est_lines"), "type_lines")
+        .select("supplier_oper_name", F.inline("busiest"), "type_lines")
+        .withColumnsRenamed({"item": "barcode", "count": "est_lines"})
         .where(F.col("est_lines") >= min_share * F.col("type_lines"))
     )

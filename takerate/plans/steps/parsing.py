@@ -69,7 +69,9 @@ def date_spine(spark: SparkSession, source: str, *, days: int = REPORT_DAYS) ->
     return bounds.select(F.explode(F.sequence("first_day", "anchor_day")).alias("rr_dt"))
 
 
-def filter_trailing_window(spark: SparkSession, source: str, *, days: int = REPORT_DAYS) -> DataFrame:
+def filter_trailing_window(
+    spark: SparkSession, source: str, *, days: int = REPORT_DAYS
+) -> DataFrame:
     """The lines of the period, of any type."""
     operations = read_table(spark, source, "operations")
     return select_lines(operations, period=report_period(operations, days)).select(*_SHOWN)

@@ -108,7 +108,7 @@ def rolling_week_rates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def daily_rate_jumps(spark: SparkSession, source: str, *, min_jump: float = 5.0) -> DataFrame:
-    """Days on which a barcode's total rate moved by some points against its previous trading day."""
+    """Days on which a barcode's total rate jumped against its previous trading day."""
     trades = dated_lines(read_table(spark, source, "operations"), TYPES.trades)
     by_day = Window.partitionBy("barcode").orderBy("rr_dt")
     return (
@@ -148,7 +148,7 @@ def sales_gaps(spark: SparkSession, source: str, *, min_days: int = WEEK) -> Dat
 
 
 def card_edit_effect(spark: SparkSession, source: str) -> DataFrame:
-    """A listing's sales and mean rate in the week before and the week after each day it was edited."""
+    """A listing's sales and mean rate in the weeks before and after each day it was edited."""
     operations, card_feed = read_tables(spark, source, "operations", "card_feed")
     sales = dated_lines(operations, TYPES.sales).select(
         F.col("nm_id").alias("nmid"), F.col("rr_dt").alias("day"), "rate", "is_sale"

@@ -70,6 +70,5 @@ def validate_sheet_headers(spark: SparkSession, source: str) -> DataFrame:
         .when(F.col("n_rows") == 0, "no_rows")
         .otherwise("ok")
     )
-    return checked.withColumn("status", status).select(
-        "workbook", "tab_name", "status", "missing_columns", "repeated_columns", "n_rows", "n_ragged"
-    )
+    findings = ["missing_columns", "repeated_columns", "n_rows", "n_ragged"]
+    return checked.select("workbook", "tab_name", status.alias("status"), *findings)

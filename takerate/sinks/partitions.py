@@ -6,7 +6,7 @@ writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Set
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +14,22 @@ from pyspark.sql.types import StructType
 
 from takerate import files
 from takerate.session import checkpoint
+from takerate.sources.tables import empty_table
 
 # What Spark calls the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def holds_any(column: str, values: set) -> Column:
+def holds_any(column: str, values: Set) -> Column:
     """Whether a column has one of a few values, null among them, in a form that prunes scans."""
-    is_listed = F.col(column).isin(sorted(values - {None}))
+    # As text, a day with a mistyped year such as 0224 reaches Spark unharmed by legacy calendars.
+    is_listed = F.col(column).isin(sorted(map(str, values - {None})))
     return is_listed | F.isnull(column) if None in values else is_listed
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not files.exists(spark, path):
-        # The limit tells the optimizer that there are no rows, so joins against it disappear.
-        return spark.createDataFrame([], schema).limit(0)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -36,7 +37,11 @@ class PartitionedTable:
     """A table stored by the values of some columns, by default by day."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, by: Sequence[str] = ("rr_dt",)
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        by: Sequence[str] = ("rr_dt",),
     ) -> None:
         self.spark = spark
         self.path = path
@@ -60,7 +65,7 @@ class PartitionedTable:
 
     def empty(self, value: object) -> None:
         """Rewrite one partition without rows, which ``replace`` has no way to express."""
-        no_rows = self.spark.createDataFrame([], self.schema).limit(0).drop(*self.by)
+        no_rows = empty_table(self.spark, self.schema).drop(*self.by)
         no_rows.write.mode("overwrite").parquet(f"{self.path}/{self.by[0]}={value}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -84,48 +89,61 @@ class MergedTable:
         self._staged = f"{path}/_journal/staged"
         self._applied = f"{path}/_journal/applied"
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, partitions: Set | None = None) -> DataFrame:
+        """The stored rows, of all partitions or of some."""
+        rows = self._table.read()
+        return rows if partitions is None else rows.where(holds_any(self.by, partitions))
 
     def applied_batches(self) -> list[str]:
-        """The names of the batches in the table, once any interrupted merge has been finished."""
-        applied = files.marks(self.spark, self._applied, "_batch_")
-        for batch in files.marks(self.spark, self._staged, "_batch_"):
-            if batch not in applied:
-                self._install(batch)
-                applied.append(batch)
-        return applied
+        """The names of all batches in the table. An interrupted batch is finished first."""
+        self._finish_interrupted()
+        return files.marks(self.spark, self._applied, "_batch_")
+
+    def has(self, batch: str | int) -> bool:
+        """Whether a batch is in the table. An interrupted batch is finished first."""
+        self._finish_interrupted()
+        return self._is_installed(batch)
 
     def merge(
-        self,
-        batch: str | int,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        displaced: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        self, batch: str | int, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Merge a batch, unless one of that name already has been.
 
-        ``combine`` gets the incoming rows together with the stored rows of the partitions they
-        touch, and returns the new contents of those partitions. If a batch can also displace rows
-        in other partitions, ``displaced(stored, incoming)`` must find them.
+        ``combine`` gets the incoming rows together with the stored rows of the same partitions,
+        and returns the new contents of those partitions.
         """
-        applied = self.applied_batches()
-        if str(batch) in applied:
+        if self.has(batch):
             return
-        touched: set = set()
-        if applied:
-            stored, incoming = self.read(), checkpoint(incoming)
-            touched = self._partitions(incoming, *([displaced(stored, incoming)] if displaced else []))
-            incoming = incoming.unionByName(stored.where(holds_any(self.by, touched)))
-
-        combine(incoming).write.mode("overwrite").parquet(self._staged)
-        if displaced and touched:
-            for value in touched - self._partitions(self._staged_rows()):
+        if self._table.exists():
+            incoming = checkpoint(incoming)
+            incoming = incoming.unionByName(self.read(self.partitions_of(incoming)))
+        self.commit(batch, combine(incoming))
+
+    def commit(self, batch: str | int, rows: DataFrame, vacated: Set = frozenset()) -> None:
+        """Apply a batch that ``has`` denies, by replacing the partitions for which there are rows.
+
+        Partitions in ``vacated`` have lost rows, and are emptied if they have none left.
+        """
+        rows.write.mode("overwrite").parquet(self._staged)
+        if vacated:
+            for value in vacated - self.partitions_of(self._staged_rows()):
                 name = NULL_PARTITION if value is None else value
                 files.touch(self.spark, f"{self._staged}/_emptied_{name}")
         files.touch(self.spark, f"{self._staged}/_batch_{batch}")
         self._install(batch)
 
+    def partitions_of(self, rows: DataFrame) -> set:
+        """The partitions that some rows belong to."""
+        return {value for (value,) in rows.select(self.by).distinct().collect()}
+
+    def _finish_interrupted(self) -> None:
+        for batch in files.marks(self.spark, self._staged, "_batch_"):
+            if not self._is_installed(batch):
+                self._install(batch)
+
+    def _is_installed(self, batch: str | int) -> bool:
+        return files.exists(self.spark, f"{self._applied}/_batch_{batch}")
+
     def _install(self, batch: str | int) -> None:
         self._table.replace(self._staged_rows())
         for name in files.marks(self.spark, self._staged, "_emptied_"):
@@ -135,12 +153,6 @@ class MergedTable:
     def _staged_rows(self) -> DataFrame:
         return self.spark.read.schema(self._table.schema).parquet(self._staged)
 
-    def _partitions(self, rows: DataFrame, *more: DataFrame) -> set:
-        values = rows.select(self.by)
-        for other in more:
-            values = values.union(other.select(self.by))
-        return {row[0] for row in values.distinct().collect()}
-
 
 class BatchLog:
     """An append-only table with one folder per batch. Writing a batch again replaces its rows."""

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from takerate import files
 from takerate.sources.csv_sheets import read_sheet, with_source_order
@@ -93,8 +94,13 @@ def read_arrivals(spark: SparkSession, folder: str, name: str = "operations") ->
     return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
 
 
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table without rows. The limit tells the optimizer so, and joins against it disappear."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def require_columns(table: DataFrame, name: str, required: Iterable[str]) -> None:
-    """Raise ``MissingColumnsError``, naming all that are missing, unless a table has the columns."""
+    """Raise ``MissingColumnsError``, naming every required column that the table lacks."""
     present = set(table.columns)
     missing = [column for column in required if column not in present]
     if missing:

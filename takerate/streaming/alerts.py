@@ -31,7 +31,8 @@ class UnmappedAlerts(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         alerted = self.alerts.read().where(F.col("batch_id") < batch_id)
         known = self.barcode_map.select("barcode").union(alerted.select("barcode")).distinct()
-        self.alerts.write(batch_id, first_per_key(batch, "barcode").join(known, "barcode", "left_anti"))
+        first_lines = first_per_key(batch, "barcode")
+        self.alerts.write(batch_id, first_lines.join(known, "barcode", "left_anti"))
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")
@@ -46,6 +47,7 @@ class RateAlerts(LiveTable):
     """
 
     SCHEMA = "row_id bigint, barcode string, rate double, baseline double"
+    STATE_SCHEMA = "barcode string, rates array<double>"
 
     def __init__(
         self,
@@ -61,28 +63,41 @@ class RateAlerts(LiveTable):
         self.memory = memory
         self.min_sales = min_sales
         self.alerts = BatchLog(spark, f"{target}/alerts", self.SCHEMA)
-        self.recent = SnapshotTable(spark, f"{target}/recent")
+        self.recent = SnapshotTable(spark, f"{target}/recent", self.STATE_SCHEMA)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         named = arrivals.where(F.col("barcode") != "")
         sales = select_lines(named, TYPES.sales, having=has_true_rate())
-        return sales.select("barcode", "row_id", "rate", F.lit(True).alias("is_new"))
+        return sales.select("barcode", "row_id", "rate")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.recent.has(batch_id):
             return
-        with cached(batch) as new_sales:
-            sales = self.recent.along_with(new_sales)
-            history = {"baseline": F.avg("rate"), "n_before": F.count("rate")}
-            alerts = with_look_back(sales, ["barcode"], ["row_id"], self.memory, history).where(
-                F.col("is_new")
-                & (F.col("n_before") >= self.min_sales)
-                & (F.round(F.col("rate") - F.col("baseline"), 6) > self.excess)
-            )
-            latest = top_per_key(sales, "barcode", [F.desc("row_id")], self.memory).drop("place")
+        with cached(batch) as sales:
+            recent = self.recent.read()
             # The state goes last: until it is stored, a restart works the batch out again.
-            self.alerts.write(batch_id, alerts)
-            self.recent.publish(latest.withColumn("is_new", F.lit(False)), batch_id)
+            self.alerts.write(batch_id, self._judge(sales, recent))
+            self.recent.publish(self._remember(sales, recent), batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")
+
+    def _judge(self, sales: DataFrame, recent: DataFrame) -> DataFrame:
+        active = recent.join(sales.select("barcode").distinct(), "barcode", "left_semi")
+        earlier = active.select("barcode", F.posexplode("rates"), F.lit(False))
+        in_line = sales.withColumn("is_new", F.lit(True)).union(earlier)
+        history = {"baseline": F.avg("rate"), "n_before": F.count("rate")}
+        judged = with_look_back(in_line, ["barcode"], ["is_new", "row_id"], self.memory, history)
+        return judged.where(
+            F.col("is_new")
+            & (F.col("n_before") >= self.min_sales)
+            & (F.round(F.col("rate") - F.col("baseline"), 6) > self.excess)
+        )
+
+    def _remember(self, sales: DataFrame, recent: DataFrame) -> DataFrame:
+        oldest_first = F.sort_array(F.collect_list(F.struct("row_id", "rate")))["rate"]
+        latest = top_per_key(sales, "barcode", [F.desc("row_id")], self.memory)
+        added = latest.groupBy("barcode").agg(oldest_first.alias("added"))
+        rates = F.concat(F.coalesce("rates", F.array()), F.coalesce("added", F.array()))
+        last_rates = F.reverse(F.slice(F.reverse(rates), 1, self.memory))
+        return recent.join(added, "barcode", "full").select("barcode", last_rates.alias("rates"))

@@ -19,13 +19,15 @@ class LatestCards(LiveTable):
     to ``quarantine``.
     """
 
+    SCHEMA = f"{EDIT_SCHEMA}, bucket int"
+    QUARANTINE_SCHEMA = f"{SCHEMAS['card_feed']}, reason string"
     arrival_table = "card_feed"
 
     def __init__(self, spark: SparkSession, target: str, *, buckets: int = 16) -> None:
         super().__init__(target)
         self.buckets = buckets
-        self.quarantine = BatchLog(spark, f"{target}/quarantine", f"{SCHEMAS['card_feed']}, reason string")
-        self._cards = MergedTable(spark, f"{target}/cards", f"{EDIT_SCHEMA}, bucket int", by="bucket")
+        self.quarantine = BatchLog(spark, f"{target}/quarantine", self.QUARANTINE_SCHEMA)
+        self._cards = MergedTable(spark, f"{target}/cards", self.SCHEMA, by="bucket")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         edits = usable_edits(batch).withColumn("bucket", F.pmod(F.hash("nmid"), self.buckets))

@@ -87,12 +87,13 @@ class MissedLines(LiveTable):
     """
 
     SCHEMA = "row_id bigint, barcode string, rr_dt date, anchor_day date, contribution double"
+    STATE_SCHEMA = "rr_dt date, loaded_at timestamp"
 
     def __init__(self, spark: SparkSession, target: str, *, days: int = REPORT_DAYS) -> None:
         super().__init__(target)
         self.days = days
         self._missed = BatchLog(spark, f"{target}/lines", self.SCHEMA)
-        self._calendar = SnapshotTable(spark, f"{target}/calendar")
+        self._calendar = SnapshotTable(spark, f"{target}/calendar", self.STATE_SCHEMA)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         is_reported = F.col("supplier_oper_name").isin(*TYPES.reported).alias("is_reported")
@@ -101,7 +102,7 @@ class MissedLines(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as lines:
-            arrivals = self._calendar.along_with(lines.select("rr_dt", "loaded_at"))
+            arrivals = self._calendar.read().union(lines.select("rr_dt", "loaded_at"))
             firsts = arrivals.groupBy("rr_dt").agg(F.min("loaded_at").alias("loaded_at"))
             self._calendar.publish(firsts, batch_id)
 

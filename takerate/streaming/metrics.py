@@ -32,10 +32,12 @@ class DailyMetrics(LiveTable):
     alone. Each batch is summed and added to the days that it touches.
     """
 
+    SCHEMA = f"qr string, rr_dt date, {TOTALS_SCHEMA}"
+
     def __init__(self, spark: SparkSession, target: str, barcode_map: DataFrame) -> None:
         super().__init__(target)
         self.barcode_map = barcode_map
-        self._totals = MergedTable(spark, f"{target}/totals", f"qr string, rr_dt date, {TOTALS_SCHEMA}")
+        self._totals = MergedTable(spark, f"{target}/totals", self.SCHEMA)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return dated_lines(arrivals, TYPES.trades).select("barcode", "rr_dt", *TOTALLED_COLUMNS)
@@ -54,13 +56,15 @@ class PeriodSummary(LiveTable):
     The state is the totals per barcode and day of that period; older days are dropped from it.
     """
 
+    STATE_SCHEMA = f"barcode string, rr_dt date, {TOTALS_SCHEMA}"
+
     def __init__(
         self, spark: SparkSession, target: str, barcode_map: DataFrame, *, days: int = REPORT_DAYS
     ) -> None:
         super().__init__(target)
         self.barcode_map = barcode_map
         self.days = days
-        self.state = SnapshotTable(spark, f"{target}/state")
+        self.state = SnapshotTable(spark, f"{target}/state", self.STATE_SCHEMA)
         self._summary = SnapshotTable(spark, f"{target}/summary")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ class PeriodSummary(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.state.has(batch_id):
-            parts = self.state.along_with(line_totals(batch, "barcode", "rr_dt"))
+            parts = self.state.read().union(line_totals(batch, "barcode", "rr_dt"))
             totals = checkpoint(merge_totals(parts, "barcode", "rr_dt"))
             period = report_period(totals, self.days)
             current = totals.where(period.contains(F.col("rr_dt")))
@@ -94,7 +98,9 @@ class CategoryWeeks(LiveTable):
     publishes the windows that it changed to ``changes``.
     """
 
-    SCHEMA = "subject_name string, week_start date, n_lines bigint, commission_sum double, rk_avg double"
+    SCHEMA = (
+        "subject_name string, week_start date, n_lines bigint, commission_sum double, rk_avg double"
+    )
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, target: str) -> None:
@@ -104,7 +110,7 @@ class CategoryWeeks(LiveTable):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         # Spark aligns windows to UTC, so days enter and leave them as UTC midnights.
         midnight = F.timestamp_seconds(F.unix_date("rr_dt").cast("bigint") * SECONDS_PER_DAY)
-        lines = dated_lines(arrivals).select("subject_name", midnight.alias("day"), *TOTALLED_COLUMNS)
+        lines = dated_lines(arrivals).withColumn("day", midnight)
         weeks = line_totals(lines, "subject_name", F.window("day", "7 days", "1 day"))
         week_start = utc_day(F.col("window.start")).alias("week_start")
         return weeks.select("subject_name", week_start, "n_lines", *period_metrics())

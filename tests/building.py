@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -74,88 +73,3 @@ def write_source(folder: Path, on_top_of: str | None = None, **rows: Sequence) -
             content = pa.concat_tables([content, given.cast(content.schema)])
         pq.write_table(content.sort_by([("row_id", "descending")]), folder / f"{name}.parquet")
     return str(folder)
-
-
-# Deliberately damaged cells, invented for these tests.
-ODD_NUMBERS = [None, "", " ", "0", "-5", "nan", "inf", "1e999", "1 234,5", "15%", "12d", "7\n", "1e2"]
-ODD_DAYS = [None, "", " ", "05.03.2024", "2024-04-31", "2024-03", "2024-3-5", "2024-03-05\t", "#REF!"]
-ODD_PHOTOS = [
-    *(None, "", " ", "[]", "junk", "null", '["big"]', '{"big":"b"}', "[{'big':'b'}]", '[{"big":"b"'),
-    *('[{"big":"b","url":"u"},5]', '[{"url":"u\\/1"}]', '[{"big":null,"url":"u"}]', '[{"big":7}]'),
-]
-ODD_TEXTS = [None, "", " a ", 'say "hi", \\ ok', "two\nlines\r\nthree\r", "ё\U0001f600", "007"]
-
-
-def messy_rows(seed: int) -> dict[str, list]:
-    """Random tables over so few keys that blanks, repeats, ties and near misses all collide."""
-    chance = random.Random(seed)
-    pick = chance.choice
-    barcodes = [None, "", "01", "1", "1 ", "～", "\U0001f600", *(f"B{n}" for n in range(9))]
-    products = [None, "", "q1", " Q1", *(f"Q{n}" for n in (1, 2, 3, 10, 11))]
-    listings = [None, "", "Q1", *(f"N{n}" for n in range(5))]
-    kinds = [SALE] * 9 + [RETURN, LOGISTICS] * 3 + [None, "", PENALTY, "продажа", " Возврат "]
-
-    def amount(*usual: str) -> str | None:
-        return pick(ODD_NUMBERS if chance.random() < 0.15 else usual)
-
-    def random_line(n: int) -> dict:
-        load = n // 12 - 60
-        date_cell = f"{day(load - pick([0, 1, 1, 1, 2, 9, 31]))}{pick(['', '', 'T23:30+03:00', ' x'])}"
-        return line(
-            pick(barcodes + ["B0"] * 8),
-            pick(kinds),
-            pick(ODD_DAYS) if chance.random() < 0.08 else date_cell,
-            amount("100", "100,0", " 250.50 ", "1999,99"),
-            amount("80", "79,5", "61.25", "12"),
-            amount("0", "5", "12,5"),
-            rrd_id=pick([None, "", str(n), str(n), str(chance.randrange(n + 1)), "7"]),
-            nm_id=pick(listings),
-            sa_name=pick(ODD_TEXTS),
-            subject_name=pick([None, "", "Mugs", "Mugs", "Mugs", "mugs"]),
-            loaded_at=moment(load, hour=23),
-        )
-
-    def tab(name: str, columns: list[str], rows: list[dict]) -> list[tuple]:
-        header = [*chance.sample(columns, len(columns) - (chance.random() < 0.2)), None, pick(columns)]
-        header = header[: pick([-2, -2, -1, None])]
-        body = [[row.get(column, "extra") for column in header] for row in rows]
-        ragged = [pick([cells] * 5 + [cells[:2], [], [*cells, "x"], header]) for cells in body]
-        return [(name, cells) for cells in [header, *ragged][: pick([0, 1, None, None, None, None])]]
-
-    def workbook(name: str) -> list[tuple]:
-        line_columns = [column for column in random_line(0) if column not in ("rrd_id", "loaded_at")]
-        created = ["01.02.2023", "31.02.2023", "1.2.2023", "01.02.2023 ", "2023-02-01", None]
-        tabs = [
-            tab("operations", line_columns, [random_line(chance.randrange(900)) for _ in range(25)]),
-            tab("match", ["barcode", "qr"], [{"barcode": b, "qr": pick(products)} for b in barcodes]),
-            tab(
-                "products",
-                ["qr", "create_date", "se", "product_type", "product", "link_photo"],
-                [{"qr": pick(products), "create_date": pick(created), "se": None} for _ in range(8)],
-            ),
-            tab("cards", ["nmID", "createdAt", "updatedAt", "photos"], [{}, {}]),
-            pick([[], [("notes", []), ("notes", ["a"])], [("Operations", ["barcode"])]]),
-        ]
-        return [(name, *row) for rows in chance.sample(tabs, len(tabs)) for row in rows]
-
-    times = [None, "", "2024-03-02T03:00:00Z", "2024-03-02T24:00:00Z", "2024-03-02 03:00:00"]
-    photo_lists = [None, [], [None], [{"big": None, "url": "u"}], [{"big": "", "url": "u"}], [{}]]
-    return {
-        "operations": [row for n in range(940) for row in [random_line(n)] * pick([1] * 9 + [2])],
-        "barcode_map": [(pick(barcodes[:-2]), pick(products), amount("40,5")) for _ in range(20)],
-        "products": [(pick(products[:-1]), *chance.choices(ODD_TEXTS, k=5)) for _ in range(8)],
-        "cards": [
-            (pick(listings[:-1]), pick(times), pick(times), pick(ODD_TEXTS), photos)
-            for photos in chance.sample(ODD_PHOTOS, len(ODD_PHOTOS))
-        ],
-        "card_feed": [
-            (
-                pick(listings),
-                pick([None, moment(2), *(moment(chance.randrange(-9, 9), hour) for hour in (0, 23))]),
-                pick(ODD_TEXTS[:3]),
-                pick(photo_lists),
-            )
-            for _ in range(80)
-        ],
-        "sheet_rows": [row for n in range(14) for row in workbook(f"odd-{n}")],
-    }

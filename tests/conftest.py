@@ -6,7 +6,8 @@ import os
 import pytest
 
 from takerate.session import build_session
-from tests.building import messy_rows, write_source
+from tests.building import write_source
+from tests.messy import messy_rows
 
 pytest.register_assert_rewrite("tests.comparing")
 

@@ -11,7 +11,7 @@ import pytest
 
 @contextmanager
 def stopping_at(owner: object, function: str, call_no: int = 1) -> Iterator[None]:
-    """Within the block, the n-th call of a function fails instead of running. It must be reached."""
+    """Make the n-th call of a function fail, and expect the block to reach it."""
     original, calls = getattr(owner, function), itertools.count(1)
 
     def stop_or_run(*args, **kwargs):

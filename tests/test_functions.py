@@ -26,7 +26,8 @@ def test_numbers(spark):
     readable = {"1,5": 1.5, "-1.5": -1.5, ",5": 0.5, "5.": 5.0, " 12 ": 12.0, "+8,7E+02": 870.0}
     unreadable = [None, "", " ", "1 234,5", "1\xa0234", "1,234.5", "15%", "nan", "inf", "1e999"]
     accepted_by_casts = ["12d", "12f", "0x1p3", "1_000", "\t1", "1\n", "١٢", "Infinity"]
-    assert_reads(spark, cells.parse_number, readable | dict.fromkeys(unreadable + accepted_by_casts))
+    expected = readable | dict.fromkeys(unreadable + accepted_by_casts)
+    assert_reads(spark, cells.parse_number, expected)
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -53,10 +54,11 @@ def test_day_faults(spark):
     assert_reads(spark, cells.day_fault, expected)
 
 
-def test_dotted_days_come_day_first(spark):
+def test_formatted_days_must_match_exactly(spark):
     no_day = ["", "30.02.2024", "5.1.2024", "05.01.24", "05.01.2024 ", "2024-01-05"]
+    no_day += [" 05.01.2024", "05.01.0000", "05.01.20245", "05.01.+20245", "05.01.2024 10:00"]
     expected = {"05.01.2024": date(2024, 1, 5)} | dict.fromkeys(no_day)
-    assert_reads(spark, cells.parse_dotted_day, expected)
+    assert_reads(spark, lambda cell: cells.parse_formatted_day(cell, "dd.MM.yyyy"), expected)
 
 
 def test_utc_times(spark):
@@ -87,7 +89,8 @@ def test_photo_link_from_json(spark):
 
 
 def test_photo_link_from_list(spark):
-    lists = [[{"big": "b", "url": "u"}], [{"url": "u"}], [{"big": "", "url": "u"}], [None], [], None]
+    lists = [[{"big": "b", "url": "u"}], [{"url": "u"}], [{"big": "", "url": "u"}]]
+    lists += [[None], [], None]
     data_type = "array<struct<big: string, url: string>>"
     assert evaluate(spark, photo_link_from_list, lists, data_type) == ["b", "u", "", "", "", ""]
 
@@ -105,5 +108,6 @@ def test_rate_and_contribution(spark):
         (PENALTY, 0.0, 500.0, 0.0, 0.0),
     ]
     lines = frame(spark, "kind string, retail double, pay double", cases)
-    rate, amount = commission_rate(lines.retail, lines.pay), contribution(*map(F.col, lines.columns))
+    rate = commission_rate(lines.retail, lines.pay)
+    amount = contribution(lines.kind, lines.retail, lines.pay)
     assert_rows(lines.select("*", rate, amount), cases)

@@ -49,7 +49,8 @@ def csv_rows(folder: str) -> list[list[str]]:
 
 
 def test_restarted_night_finishes_from_the_input_that_it_froze(spark, make_source, target):
-    run_nightly(spark, make_source(**SHOP | {"operations": [line("B2", pay="0")]}), target, run_no=1)
+    night_before = make_source(**SHOP | {"operations": [line("B2", pay="0")]})
+    run_nightly(spark, night_before, target, run_no=1)
     exports = f"{target}-exports"
     for name, rows in SHOP.items():
         write_sheet(table(spark, name, rows), exports, name)
@@ -199,7 +200,8 @@ def test_totals_take_only_new_loads_and_rewrite_only_their_days(spark, make_sour
     update_daily_totals(spark, make_source(operations=first), target)
     untouched = data_files(f"{target}/rr_dt={day(2)}")
 
-    grown = make_source(**SHOP | {"operations": [*first, line(on=1, pay="50", loaded_at=moment(9))]})
+    late = line(on=1, pay="50", loaded_at=moment(9))
+    grown = make_source(**SHOP | {"operations": [*first, late]})
     for _ in range(2):
         totals = update_daily_totals(spark, grown, target).select("rr_dt", "n_lines", "rate_sum")
         assert_rows(totals, [(day(1), 2, 70.0), (day(2), 1, 20.0)])
@@ -223,4 +225,5 @@ def test_feed_merges_are_repeatable_and_all_or_nothing(spark, make_source, targe
 
     with stopping_at(snapshots.files, "touch"):
         merge(("1", moment(9), "never published"))
-    assert_rows(SnapshotTable(spark, target).read().select("nmid", "outcome", "description"), expected)
+    stored = SnapshotTable(spark, target).read()
+    assert_rows(stored.select("nmid", "outcome", "description"), expected)

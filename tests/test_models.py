@@ -17,14 +17,16 @@ from tests.comparing import ask, assert_rows, rows_of
 
 def test_payout_model_beats_a_flat_share_on_the_latest_week(spark, large_source):
     sales = "FROM dated_lines WHERE is_sale AND retail > 0"
-    [(flat,)] = ask(large_source, f"SELECT sum(pay) / sum(retail) {sales} AND age >= 7 AND pay NOTNULL")
+    training = f"{sales} AND age >= 7 AND pay IS NOT NULL"
+    [(flat_share,)] = ask(large_source, f"SELECT sum(pay) / sum(retail) {training}")
     scored = estimate_payouts(spark, large_source)
 
     recent = ask(large_source, f"SELECT row_id, retail, pay {sales} AND age < 7")
     assert_rows(scored.drop("expected_pay"), recent)
     rows = scored.toPandas()
     assert np.isfinite(rows.expected_pay).all()
-    assert (rows.pay - rows.expected_pay).abs().mean() < 0.4 * (rows.pay - rows.retail * flat).abs().mean()
+    flat_error = (rows.pay - rows.retail * flat_share).abs().mean()
+    assert (rows.pay - rows.expected_pay).abs().mean() < 0.4 * flat_error
 
 
 def test_payout_model_ignores_recent_pay_and_copes_with_the_unseen(spark, make_source, target):
@@ -46,7 +48,8 @@ def test_payout_is_null_without_training_lines(spark, make_source):
 def test_forecast_is_no_worse_than_repeating_last_week(spark, large_source):
     daily = ask(
         large_source,
-        "SELECT subject_name, rr_dt, age, coalesce(sum(contribution), 0) FROM dated_lines GROUP BY ALL",
+        """SELECT subject_name, rr_dt, age, coalesce(sum(contribution), 0)
+        FROM dated_lines GROUP BY ALL""",
     )
     amounts = {(name, on.toordinal()): amount for name, on, _, amount in daily}
     rows = rows_of(forecast_weekly_commission(spark, large_source))
@@ -107,10 +110,11 @@ def test_categories_are_predicted_for_held_out_cards(spark, large_source):
 
 def test_cards_are_labelled_and_split_by_their_first_row(spark, messy_source):
     expected = """SELECT nmid,
-            CASE WHEN known IS NULL THEN 'unlabelled' WHEN row_id % 5 = 0 THEN 'test' ELSE 'train' END,
+            if(known IS NULL, 'unlabelled', if(row_id % 5 = 0, 'test', 'train')),
             known
         FROM first_card LEFT JOIN (
-            SELECT nm_id, subject_name AS known FROM text_lines WHERE known <> '' GROUP BY nm_id, known
+            SELECT nm_id, subject_name AS known FROM text_lines WHERE known <> ''
+            GROUP BY nm_id, known
             QUALIFY row_number() OVER (PARTITION BY nm_id ORDER BY count(*) DESC, known) = 1
         ) ON nm_id = nmid
         WHERE nmid <> '' AND description <> ''"""
@@ -127,7 +131,8 @@ def test_prediction_reads_the_whole_text_in_any_case(spark, make_source):
         operations=[line(nm_id=str(n), subject_name=label) for n, label in enumerate(labels)],
     )
     predicted = classify_card_category(spark, source).where("card_set <> 'train'")
-    assert_rows(predicted.select("nmid", "predicted_category"), [("4", "Mugs"), ("6", "Lamps"), ("7", "Mugs")])
+    expected = [("4", "Mugs"), ("6", "Lamps"), ("7", "Mugs")]
+    assert_rows(predicted.select("nmid", "predicted_category"), expected)
 
 
 def test_no_category_is_predicted_without_training_cards(spark, make_source):
@@ -160,7 +165,8 @@ def test_planted_days_and_only_those_are_unusual(spark, make_source):
 
 
 def test_every_active_product_day_gets_a_finite_score(spark, messy_source):
-    scored = rows_of(score_unusual_days(spark, messy_source).select("qr", "rr_dt", "n_lines", "score"))
+    scores = score_unusual_days(spark, messy_source)
+    scored = rows_of(scores.select("qr", "rr_dt", "n_lines", "score"))
     days = "SELECT qr, rr_dt, count(*) FROM dated_lines JOIN map_rows USING (barcode) GROUP BY ALL"
 
     assert_rows([row[:3] for row in scored], ask(messy_source, days))

@@ -60,8 +60,9 @@ def test_commonest_skips_nulls_and_breaks_ties_by_code_point(spark):
 
 
 def test_row_numbers_run_on_across_slices(spark, many_tasks, events):
-    numbered = with_row_number(frame(spark, "g string, t long, v double", events), ["g"], ["t"], "n")
-    assert_rows(numbered, [(*row, n) for rows in in_groups(events) for n, row in enumerate(rows, 1)])
+    rows = frame(spark, "g string, t long, v double", events)
+    expected = [(*row, n) for group in in_groups(events) for n, row in enumerate(group, 1)]
+    assert_rows(with_row_number(rows, ["g"], ["t"], "n"), expected)
 
 
 @pytest.mark.parametrize(("reach", "chunk_rows"), [(1, 7), (20, 50), (20, 3)])
@@ -80,7 +81,8 @@ def test_running_share_with_many_ties(spark, many_tasks):
     amounts = [(f"k{n:03}", float(max(n % 7, 4))) for n in range(200)]
     ranked = sorted(amounts, key=lambda row: (-row[1], row[0]))
     before = [0.0, *itertools.accumulate(amount for _, amount in ranked)]
-    shares = with_running_share(frame(spark, "k string, v double", amounts), [F.desc("v"), "k"], "v")
+    rows = frame(spark, "k string, v double", amounts)
+    shares = with_running_share(rows, [F.desc("v"), "k"], "v")
     assert_rows(shares, [(*row, n + 1, before[n] / before[-1]) for n, row in enumerate(ranked)])
 
 

@@ -79,7 +79,11 @@ def test_product_report(spark, make_source):
     ]
     assert_rows(
         picked(rows, "qr", *FIGURES),
-        [("Q1", 205.0, 15.0, 8.5, 23.5), ("Q10", 120.0, 30.0, 0.0, 0.0), ("Q2", -12.5, 0.0, 0.0, 0.0)],
+        [
+            ("Q1", 205.0, 15.0, 8.5, 23.5),
+            ("Q10", 120.0, 30.0, 0.0, 0.0),
+            ("Q2", -12.5, 0.0, 0.0, 0.0),
+        ],
     )
     assert_rows(
         busy_days(rows, "qr"),
@@ -156,7 +160,8 @@ def test_strict_mode_passes_a_complete_catalog_with_fewer_columns(spark, make_so
 
 def test_input_without_a_dated_line_gives_empty_reports(spark, make_source):
     source = make_source(**SHOP | {"operations": [line(on=""), line(on="junk")]})
-    by_qr, by_barcode = reports.report_by_qr(spark, source), reports.report_by_barcode(spark, source)
+    by_qr = reports.report_by_qr(spark, source)
+    by_barcode = reports.report_by_barcode(spark, source)
 
     assert (by_qr.collect(), by_qr.columns) == ([], list(PRODUCT_REPORT_LABELS))
     assert (by_barcode.collect(), by_barcode.columns) == ([], list(BARCODE_REPORT_LABELS))
@@ -175,6 +180,14 @@ def test_period_and_type_names_are_arguments(spark, make_source):
     assert_rows(prepared.select("row_id", "contribution"), [(2, 20.0), (3, -20.0), (4, -80.0)])
 
 
+def test_day_first_dates_count_only_when_their_format_is_given(spark, make_source):
+    source = make_source(operations=[line(on="05.03.2024"), line(on=1), line(on="31.02.2024")])
+    prepared = reports.prepare_operations(spark, source, day_format="dd.MM.yyyy")
+
+    assert_rows(prepared.select("rr_dt"), [(day(5),), (day(1),)])
+    assert_rows(reports.prepare_operations(spark, source).select("rr_dt"), [(day(1),)])
+
+
 def test_matrix_key_and_metric_are_arguments(spark, make_source):
     source = make_source(**SHOP)
     matrix = reports.category_rate_matrix(spark, source, key="qr", metric="spp")
@@ -203,7 +216,8 @@ def test_wide_product_rows_are_the_long_results_side_by_side(spark, messy_source
     report = rows_of(reports.report_by_qr(spark, messy_source))
 
     assert [row[0] for row in report] == sorted(catalog)
-    assert_rows(report, [(*catalog[qr], IMAGE_FORMULA, *figures[qr][1:], *days[qr]) for qr in catalog])
+    expected = [(*catalog[qr], IMAGE_FORMULA, *figures[qr][1:], *days[qr]) for qr in catalog]
+    assert_rows(report, expected)
     assert_rows(assembly.pivot_interleaved(spark, messy_source), [(qr, *days[qr]) for qr in days])
     names = {qr: row[4] for qr, row in catalog.items()}
     assert_rows(

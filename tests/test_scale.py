@@ -28,7 +28,9 @@ def test_cells_are_parsed_once_even_when_filtered_on(spark, large_source):
     assert len(re.findall(r"replace\(retail_amount", plan)) == 1
 
 
-@pytest.mark.parametrize("query", [profitability.top_commission_products, claims.audit_sample_sales])
+@pytest.mark.parametrize(
+    "query", [profitability.top_commission_products, claims.audit_sample_sales]
+)
 def test_top_rows_are_cut_before_the_shuffle(spark, large_source, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, large_source)))
 

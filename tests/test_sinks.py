@@ -1,4 +1,5 @@
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,10 @@ from takerate.sinks.csv_sheets import write_sheet
 from takerate.sinks.partitions import MergedTable, PartitionedTable
 from takerate.sinks.snapshots import SnapshotTable
 from takerate.sources.csv_sheets import read_sheet
-from tests.building import ODD_TEXTS, day, frame
+from tests.building import day, frame
 from tests.comparing import assert_rows
 from tests.failing import stopping_at
+from tests.messy import ODD_TEXTS
 
 COUNTS = "key string, rr_dt date, n bigint"
 
@@ -21,7 +23,7 @@ def test_any_text_survives_two_csv_round_trips(spark, target):
     # Random strings of the characters that CSV treats specially, made up for the test.
     pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "null", "﻿", "\x00", "я"]
     chance = random.Random(2)
-    texts = ODD_TEXTS + ["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(4000)]
+    texts = ODD_TEXTS + ["".join(chance.choices(pieces, k=n % 6)) for n in range(4000)]
     rows = [(text, chance.choice(texts), chance.choice(texts)) for text in [*texts, "long" * 10**5]]
     rows += [(None, None, None), ("a", "b", "c")]
 
@@ -46,7 +48,7 @@ def test_failed_version_leaves_the_previous_one_readable(spark, target):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.publish(spark.range(1))
-    table.publish(table.along_with(spark.range(5, 6)))
+    table.publish(table.read().union(spark.range(5, 6)))
 
     with pytest.raises(SparkRuntimeException):
         table.publish(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
@@ -78,6 +80,13 @@ def test_interrupted_merge_counts_its_batch_once(spark, target, stop):
     assert_rows(table.read(), [("a", day(1), 1), ("a", day(2), 11), ("a", None, 11)])
 
 
+def test_days_with_mistyped_years_merge_like_any_other(spark, target):
+    table, days = MergedTable(spark, target, COUNTS), [date(224, 3, 1), date(1582, 10, 10)]
+    for batch in range(2):
+        add_counts(table, batch, *(("a", on, 1) for on in days))
+    assert_rows(table.read(), [("a", on, 2) for on in days])
+
+
 def test_partition_lost_during_the_copy_is_restored_from_the_journal(spark, target):
     table = MergedTable(spark, target, COUNTS)
     add_counts(table, 0, ("a", day(1), 1))
@@ -93,7 +102,9 @@ def test_partition_lost_during_the_copy_is_restored_from_the_journal(spark, targ
 def test_large_partition_is_written_by_several_tasks(spark, spark_settings, target):
     spark_settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
     rows = spark.range(80_000, numPartitions=8).select(
-        F.sha1(F.col("id").cast("string")).alias("key"), F.lit(day(1)).alias("rr_dt"), F.col("id").alias("n")
+        F.sha1(F.col("id").cast("string")).alias("key"),
+        F.lit(day(1)).alias("rr_dt"),
+        F.col("id").alias("n"),
     )
     PartitionedTable(spark, target, COUNTS).replace(rows)
     assert len(list(Path(target).glob("rr_dt=*/*.parquet"))) >= 4

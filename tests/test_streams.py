@@ -27,7 +27,8 @@ class Landing:
 
     def deliver(self, live, *rows):
         first = next(self.first_row_ids)
-        pq.write_table(arrow_table(live.arrival_table, rows, first), self.folder / f"{first}.parquet")
+        delivery = arrow_table(live.arrival_table, rows, first)
+        pq.write_table(delivery, self.folder / f"{first}.parquet")
         self.resume(live)
 
     def resume(self, live):
@@ -65,9 +66,14 @@ def test_prepared_lines(spark, landing, target, barcode_map):
 
     assert_rows(
         live.read().select("row_id", "map_row_id", "qr", "rr_dt", "contribution"),
-        [(100, 1, "Q1", day(1), 20.0), (100, 2, "Q1", day(1), 20.0), (200, None, None, day(1), -20.0)],
+        [
+            (100, 1, "Q1", day(1), 20.0),
+            (100, 2, "Q1", day(1), 20.0),
+            (200, None, None, day(1), -20.0),
+        ],
     )
-    assert_rows(live.quarantine.read().select("row_id", "rr_dt"), [(101, "junk"), (201, "01.03.2024")])
+    refused = live.quarantine.read().select("row_id", "rr_dt")
+    assert_rows(refused, [(101, "junk"), (201, "01.03.2024")])
 
 
 def test_repeats_are_dropped_and_corrections_pass(spark, landing, target):
@@ -160,12 +166,13 @@ def test_rate_alerts_remember_only_the_latest_sales(spark, landing, target):
     landing.deliver_twice_over(live, *sales(36, barcode="B2"))
 
     assert_rows(live.read(), [(200, "B1", 40.0, 10.0), (300, "B2", 36.0, 25.0)])
-    assert live.recent.read().count() == 6
+    remembered = dict(live.recent.read().collect())
+    assert remembered == {"B1": pytest.approx([10, 40, 30]), "B2": pytest.approx([0, 50, 36])}
 
 
 def test_latest_cards_ignore_older_edits(spark, landing, target):
     live = LatestCards(spark, target, buckets=2)
-    landing.deliver(live, ("1", moment(5), "new", [{"url": "u"}]), ("2", moment(1)), ("", moment(1)))
+    landing.deliver(live, ("1", moment(5), "new", [{"url": "u"}]), ("2", moment(1)), ("",))
     landing.deliver_twice_over(live, ("1", moment(4), "old"), ("2", moment(1), "tie"), ("3", None))
 
     assert_rows(live.read(), [("1", 100, moment(5), "new", "u"), ("2", 201, moment(1), "tie", "")])
