@@ -30,3 +30,16 @@ def marks(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
     entries = file_system.listStatus(location, wanted)
     return [entry.getPath().getName().removeprefix(prefix) for entry in entries]
+
+
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of an output in a folder, refusing one that holds data written by someone else.
+
+    A marker beside the output records the claim, so a mistyped target cannot cost a source table.
+    """
+    path, marker = f"{folder}/{name}", f"{folder}/_takerate_{name}"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by takerate and is left as it is")
+        touch(spark, marker)
+    return path

@@ -1,17 +1,19 @@
-"""Totals per barcode and day, kept up from new loads only.
-
-``operators.reports`` can take any period's figures from this table instead of from the lines.
-"""
+"""Totals per barcode and day, kept up from new loads only, and the product report from them."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.operators.lines import dated_lines, latest_load
+from takerate.operators.lines import dated_lines, latest_load, report_period
+from takerate.operators.period import REPORT_DAYS
+from takerate.operators.reports import product_report
 from takerate.operators.totals import TOTALS_SCHEMA, line_totals, merge_totals
+from takerate.session import work_folder
 from takerate.sinks.partitions import MergedTable
-from takerate.sources.tables import read_table
+from takerate.sources.tables import read_table, read_tables
 
 KEYS = ("barcode", "rr_dt")
 
@@ -44,3 +46,25 @@ def update_daily_totals(spark: SparkSession, source: str, target: str) -> DataFr
     totals = DailyTotals(spark, target)
     totals.refresh(read_table(spark, source, "operations"))
     return totals.read()
+
+
+def report_from_daily_totals(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    days: int = REPORT_DAYS,
+    anchor: date | None = None,
+) -> DataFrame:
+    """The product report for any period, from the totals at the target once they are up to date.
+
+    It equals ``report_by_qr``, but each line's amounts are parsed once, not on every night of its
+    period. The map and the catalog are applied afresh, so corrections to them reach past days too.
+    """
+    operations, barcode_map, products = read_tables(
+        spark, source, "operations", "barcode_map", "products"
+    )
+    totals = DailyTotals(spark, target or work_folder(spark, "daily-totals"))
+    totals.refresh(operations)
+    period = report_period(operations, days, anchor)
+    return product_report(totals.read(), barcode_map, products, period)

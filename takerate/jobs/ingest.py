@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takerate import files
 from takerate.functions.cells import day_fault
 from takerate.operators.lines import type_lines, with_iso_days
 from takerate.session import work_folder
@@ -31,8 +32,8 @@ def ingest_operations(
 
     judged = operations.withColumn("reason", day_fault(F.col("rr_dt")))
     dated = type_lines(operations).where(F.isnotnull("rr_dt"))
-    stored = _add_new(dated, f"{target}/operations.parquet", by="rr_dt")
-    refused = _add_new(judged.dropna(subset="reason"), f"{target}/quarantine.parquet", by="reason")
+    stored = _add_new(dated, target, "operations", by="rr_dt")
+    refused = _add_new(judged.dropna(subset="reason"), target, "quarantine", by="reason")
 
     shown = ["barcode", "nm_id", "supplier_oper_name", "rr_dt", "retail", "pay", "spp"]
     return stored.select("row_id", F.lit("stored").alias("status"), *shown).union(
@@ -40,7 +41,8 @@ def ingest_operations(
     )
 
 
-def _add_new(lines: DataFrame, path: str, by: str) -> DataFrame:
+def _add_new(lines: DataFrame, target: str, name: str, by: str) -> DataFrame:
+    path = files.claim(lines.sparkSession, target, f"{name}.parquet")
     table = PartitionedTable(lines.sparkSession, path, lines.schema, [by])
     if table.exists():
         # Row ids rise with each load, so their range lets Parquet skip nearly all stored lines.

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from takerate.functions.cells import parse_formatted_day
 from takerate.functions.commission import TYPES
-from takerate.operators.attributes import PRODUCT_ATTRIBUTES
-from takerate.operators.keyed import skew_join
+from takerate.operators.joins import skew_join
 from takerate.operators.lines import AMOUNT_CELLS, dated_lines
 from takerate.operators.mapping import link_totals
 from takerate.operators.period import REPORT_DAYS
 from takerate.operators.totals import line_totals, merge_totals, period_metrics
 from takerate.session import checkpoint, work_folder
 from takerate.sinks.tables import write_table
-from takerate.sources.tables import LINE_COLUMNS, read_table
+from takerate.sources.tables import LINE_COLUMNS, PRODUCT_ATTRIBUTES, read_table
 from takerate.sources.workbooks import Tabs
 
 SUMMARY_TABS = {

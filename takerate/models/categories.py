@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.operators.keyed import commonest, skew_join
+from takerate.operators.joins import skew_join
+from takerate.operators.keyed import commonest
 from takerate.operators.mapping import first_rows
 from takerate.session import checkpoint
 from takerate.sources.tables import read_tables

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.operators.lines import kept_lines, report_period
-from takerate.operators.period import Period
+from takerate.operators.period import WEEK, Period
 from takerate.operators.totals import line_totals
 from takerate.session import checkpoint
 from takerate.sources.tables import read_table
 
-WEEK = 7
 # The weights of the past weeks, latest first: each counts half as much as the one after it.
 WEEK_WEIGHTS = (8 / 15, 4 / 15, 2 / 15, 1 / 15)
 HISTORY_DAYS = WEEK * len(WEEK_WEIGHTS)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.commission import TYPES
-from takerate.operators.keyed import skew_join, top_per_key
+from takerate.operators.joins import salted_join, skew_join
+from takerate.operators.keyed import top_per_key
 from takerate.operators.lines import dated_lines, has_true_rate, report_period, select_lines
 from takerate.session import checkpoint, work_folder
 from takerate.sinks.tables import write_table
@@ -98,8 +99,8 @@ class PayoutModel:
     def score(self, sales: DataFrame) -> DataFrame:
         """Add ``expected_pay``. What training has not seen falls back on the next broader level."""
         overall = self.overall.first()
-        known = skew_join(sales, self.categories, ["subject_name"], "left")
-        known = skew_join(known, self.listings, ["subject_name", "nm_id"], "left")
+        known = salted_join(sales, self.listings, ["subject_name", "nm_id"], "left")
+        known = salted_join(known, self.categories, ["subject_name"], "left", counted_on=sales)
         discount = F.coalesce(_within(F.col("spp"), 0, 100), "usual_spp", F.lit(overall.usual_spp))
         level = F.coalesce("level", F.lit(overall.level)) + F.coalesce("offset", F.lit(0.0))
         rate = _within(level + overall.slope * discount, -100, 100)

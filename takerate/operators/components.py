@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takerate.operators.keyed import skew_join
+from takerate.operators.joins import skew_join
 from takerate.session import checkpoint, materialize
 
 

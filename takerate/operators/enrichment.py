@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takerate.operators.keyed import skew_join
+from takerate.operators.joins import salted_join, skew_join
+from takerate.session import materialize
 
 
 def attach_mapping(lines: DataFrame, barcode_map: DataFrame) -> DataFrame:
     """Add ``map_row_id`` and ``qr``."""
-    return skew_join(lines, _rows(barcode_map, "map_row_id", "barcode", "qr"), ["barcode"], "left")
+    links = _rows(barcode_map, "map_row_id", "barcode", "qr")
+    return salted_join(lines, links, ["barcode"], "left")
 
 
 def attach_products(lines: DataFrame, barcode_map: DataFrame, products: DataFrame) -> DataFrame:
@@ -22,13 +24,16 @@ def attach_products(lines: DataFrame, barcode_map: DataFrame, products: DataFram
     links = _rows(barcode_map, "map_row_id", "barcode", "qr", "cost_price")
     catalog = _rows(products, "product_row_id", "qr", "product_type", "product")
     # Joining the two small sheets first spares the lines a shuffle, on a key that is often null.
-    return skew_join(lines, skew_join(links, catalog, ["qr"], "left"), ["barcode"], "left")
+    described_links = materialize(skew_join(links, catalog, ["qr"], "left"))
+    return salted_join(lines, described_links, ["barcode"], "left")
 
 
-def attach_cards(lines: DataFrame, cards: DataFrame) -> DataFrame:
+def attach_cards(
+    lines: DataFrame, cards: DataFrame, *, counted_on: DataFrame | None = None
+) -> DataFrame:
     """Add the card whose ``nmid`` is the line's ``nm_id``, with the time of its last change."""
     listings = _rows(cards, "card_row_id", "nmid", "updated_at").withColumn("nm_id", F.col("nmid"))
-    return skew_join(lines, listings, ["nm_id"], "left")
+    return salted_join(lines, listings, ["nm_id"], "left", counted_on=counted_on)
 
 
 def _rows(sheet: DataFrame, row_id: str, *columns: str) -> DataFrame:

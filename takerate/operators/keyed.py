@@ -1,4 +1,4 @@
-"""Joins and per-key choices that stay parallel when one key holds a large share of the rows."""
+"""Per-key choices that stay parallel when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -8,32 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def skew_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
-
-    Spark splits a skewed partition only if both sides come straight from the join's own shuffle
-    and no later step depends on that partitioning. A neighbouring aggregate on the same key
-    breaks either condition and quietly leaves the hot key in one task. Joining on the keys' hash
-    as well gives the join a partitioning that nothing else shares. A side that is small enough
-    is still broadcast, by Spark's own size check.
-    """
-    key_hash = F.xxhash64(*on)
-    left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
-
-
-def strict_lookup(rows: DataFrame, table: DataFrame, key: str, table_name: str) -> DataFrame:
-    """Attach a table's columns by key, and fail the query, naming the key, where one is missing.
-
-    The check is a filter because Spark would prune an assertion held in an unused column.
-    """
-    joined = rows.join(table.withColumn("_found", F.lit(True)), key, "left")
-    problem = F.format_string(f"{key} '%s' is not in {table_name}", key)
-    return joined.where(F.assert_true(F.col("_found").isNotNull(), problem).isNull()).drop("_found")
-
-
 def first_per_key(rows: DataFrame, *keys: str, order: Sequence[str] = ("row_id",)) -> DataFrame:
     """The whole row that comes first in ``order`` for each key, blanks and all."""
     return _one_per_key(rows, keys, F.min_by, order)
@@ -60,7 +34,7 @@ def commonest(value: Column | str, count: str) -> Column:
 def top_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in ``place``.
 
-    Spark applies such a limit in every task before the shuffle, so a hot key arrives trimmed.
+    Spark applies a limit of up to 1000 in each task before the shuffle, which trims a hot key.
     """
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit)

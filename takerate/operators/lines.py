@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from takerate.functions.cells import parse_day, parse_formatted_day, parse_number
-from takerate.functions.commission import TYPES, OperationTypes, commission_rate, contribution
+from takerate.functions.commission import (
+    TYPES,
+    OperationTypes,
+    commission_rate,
+    contribution,
+    total_rate,
+)
 from takerate.operators.period import REPORT_DAYS, Period
 
 # The amounts of a typed line and the text columns that they are read from.
@@ -118,6 +124,12 @@ def dated_lines(
     return select_lines(operations, type_names, having=_also_dated(having))
 
 
+def priced_sales(operations: DataFrame) -> DataFrame:
+    """All dated sales whose amounts can be read, with the ``total`` of rate and discount."""
+    sales = dated_lines(operations, TYPES.sales, having=has_true_total())
+    return sales.withColumn("total", total_rate(F.col("rate"), F.col("spp")))
+
+
 def _also_dated(condition: Column | None) -> Column:
     return F.isnotnull("rr_dt") if condition is None else F.isnotnull("rr_dt") & condition
 

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from takerate.operators.keyed import first_per_key, skew_join
+from takerate.operators.joins import skew_join
+from takerate.operators.keyed import first_per_key
 from takerate.operators.totals import TOTALS, line_totals
 
 

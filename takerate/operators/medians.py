@@ -7,13 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from takerate.operators.keyed import skew_join
+from takerate.operators.joins import skew_join
+from takerate.session import materialize
 
 SKETCH_ACCURACY = 10_000
 
 
 def exact_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = SKETCH_ACCURACY
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *,
+    few_groups: bool = False,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """The ``median`` and ``n_values`` of each group's non-null values.
 
@@ -23,13 +29,14 @@ def exact_medians(
     they lie, so at most ``6 / accuracy`` of a group is ever sorted together.
 
     An even count gives the mean of the middle two. Keys must not be null. ``rows`` is read twice;
-    checkpoint it if it is costly.
+    store it first if it is costly. Set ``few_groups`` only if their number has a fixed bound.
     """
     rows = rows.select(*keys, value).where(F.col(value).isNotNull())
     margin = 2 / accuracy
     brackets = rows.groupBy(*keys).agg(
         F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket")
     )
+    brackets = F.broadcast(brackets) if few_groups else materialize(brackets)
     clamped = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
     counted = skew_join(rows, brackets, keys).groupBy(*keys, clamped.alias("_value")).count()
 

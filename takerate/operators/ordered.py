@@ -27,7 +27,8 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: s
     )
     shift = _sum_before("_size", group, "_slice") + 1 - F.col("_first_index")
     shifts = slices.select(*group, "_slice", shift.alias("_shift"))
-    numbered = sliced.join(shifts, [*group, "_slice"])
+    # Without groups there is one shift per shuffle partition, few enough to broadcast.
+    numbered = sliced.join(shifts if group else F.broadcast(shifts), [*group, "_slice"])
     return numbered.select(*rows.columns, (F.col("_index") + F.col("_shift")).alias(name))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REPORT_DAYS = 30
+WEEK = 7
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takerate.operators.attributes import PRODUCT_ATTRIBUTES, describe_barcodes
-from takerate.operators.keyed import strict_lookup
+from takerate.operators.attributes import describe_barcodes
+from takerate.operators.joins import strict_lookup
 from takerate.operators.layout import REPORT_LABELS, laid_out, with_sheet_constants
 from takerate.operators.lines import kept_lines
 from takerate.operators.mapping import first_rows, link_totals, weigh_by_mapping
@@ -18,6 +18,7 @@ from takerate.operators.period import Period
 from takerate.operators.series import gather_days, widen_days
 from takerate.operators.totals import line_totals, merge_totals, period_metrics
 from takerate.session import checkpoint
+from takerate.sources.tables import PRODUCT_ATTRIBUTES
 
 
 def product_report(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takerate.functions.commission import TYPES
-from takerate.operators.keyed import skew_join, top_per_key
-from takerate.operators.lines import dated_lines, report_period, select_lines
+from takerate.operators.joins import skew_join
+from takerate.operators.keyed import top_per_key
+from takerate.operators.lines import dated_lines, priced_sales, report_period, select_lines
 from takerate.operators.medians import exact_medians
-from takerate.plans.tariffs import priced_sales
 from takerate.session import materialize
 from takerate.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def overcharged_sales(
             "row_id", "barcode", *peers, "total"
         )
     )
-    usual = exact_medians(sales, peers, "total").where(F.col("n_values") >= min_peers)
+    usual = materialize(exact_medians(sales, peers, "total").where(F.col("n_values") >= min_peers))
     return (
         skew_join(sales, usual, peers)
         .where(F.round(F.col("total") - F.col("median"), 6) > excess)

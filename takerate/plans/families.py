@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.operators.components import connected_components
-from takerate.operators.keyed import skew_join
+from takerate.operators.joins import skew_join
 from takerate.session import checkpoint
 from takerate.sources.tables import read_tables
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from takerate.functions.cells import parse_number
 from takerate.functions.commission import TYPES, kept_percent, sum_or_zero
-from takerate.operators.keyed import skew_join, top_per_key
+from takerate.operators.joins import skew_join
+from takerate.operators.keyed import top_per_key
 from takerate.operators.lines import (
     dated_lines,
     has_true_rate,

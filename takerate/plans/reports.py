@@ -179,8 +179,9 @@ def enrich_operations(spark: SparkSession, source: str) -> DataFrame:
     Repeated keys multiply rows. A table with no match leaves nulls in its columns.
     """
     operations, barcode_map, products, cards = read_tables(spark, source, *REPORT_SHEETS)
-    described = attach_products(operations.fillna(""), barcode_map, products)
-    return attach_cards(described, cards).select(
+    lines = operations.fillna("")
+    described = attach_products(lines, barcode_map, products)
+    return attach_cards(described, cards, counted_on=lines).select(
         *("row_id", "map_row_id", "product_row_id", "card_row_id"),
         *("barcode", "nm_id", "supplier_oper_name", "rr_dt"),
         *("qr", "cost_price", "product_type", "product", "nmid", "updated_at"),

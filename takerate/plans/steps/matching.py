@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from takerate.operators.attributes import PRODUCT_ATTRIBUTES, barcode_listings, barcode_products
+from takerate.operators.attributes import barcode_listings, barcode_products
 from takerate.operators.enrichment import attach_cards, attach_mapping, attach_products
-from takerate.operators.keyed import first_per_key, skew_join, strict_lookup
+from takerate.operators.joins import skew_join, strict_lookup
+from takerate.operators.keyed import first_per_key
 from takerate.operators.mapping import first_rows, product_totals
 from takerate.plans.reports import read_period
-from takerate.sources.tables import read_table, read_tables
+from takerate.sources.tables import PRODUCT_ATTRIBUTES, read_table, read_tables
 
 
 def join_barcode_mapping(spark: SparkSession, source: str) -> DataFrame:

@@ -5,26 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from takerate.functions.commission import TYPES, total_rate
+from takerate.functions.commission import TYPES
 from takerate.operators.keyed import first_per_key
-from takerate.operators.lines import (
-    dated_lines,
-    has_true_rate,
-    has_true_total,
-    report_period,
-    select_lines,
-)
+from takerate.operators.lines import has_true_rate, priced_sales, report_period, select_lines
 from takerate.operators.medians import exact_medians
 from takerate.session import checkpoint
 from takerate.sources.tables import read_table
 
 
-def priced_sales(operations: DataFrame) -> DataFrame:
-    """All dated sales whose amounts can be read, with the ``total`` of rate and discount."""
-    sales = dated_lines(operations, TYPES.sales, having=has_true_total())
-    return sales.withColumn("total", total_rate(F.col("rate"), F.col("spp")))
-
-
 def discount_pass_through(spark: SparkSession, source: str, *, min_lines: int = 10) -> DataFrame:
     """Per category, the least-squares line of commission rate on buyer discount, in one pass.
 
@@ -102,7 +90,7 @@ def listing_day_effects(spark: SparkSession, source: str, *, sweeps: int = 5) ->
     for _ in range(sweeps):
         cells = _with_listing_levels(listings, effects)
         residuals = cells.withColumn("residual", F.col("rk") - F.col("listing_level"))
-        medians = exact_medians(residuals, ["day_no"], "residual")
+        medians = exact_medians(residuals, ["day_no"], "residual", few_groups=True)
         by_day = dict(medians.select("day_no", "median").collect())
         effects = F.lit([by_day.get(n, 0.0) for n in range(period.length)])
     return cells.select(

@@ -15,12 +15,11 @@ from takerate.functions.commission import TYPES, kept_percent, total_rate
 from takerate.operators.edits import usable_edits
 from takerate.operators.lines import dated_lines, has_true_rate, report_period, select_lines
 from takerate.operators.mapping import product_totals
+from takerate.operators.period import WEEK
 from takerate.operators.series import spread_days, values_by_day
 from takerate.operators.totals import TOTALS, line_totals, mean_discount, mean_rate
 from takerate.sources.tables import read_table, read_tables
 
-WEEK = 7
-
 
 def _two_periods(
     operations: DataFrame, type_names: Sequence[str], having: Column | None = None

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.operators.attributes import PRODUCT_ATTRIBUTES
-from takerate.sources.tables import LINE_COLUMNS, read_table
+from takerate.sources.tables import LINE_COLUMNS, PRODUCT_ATTRIBUTES, read_table
 from takerate.sources.workbooks import first_tab_cells, missing_names, repeated_names
 
 # The tabs that a workbook needs for both reports, and the headers that each must have.

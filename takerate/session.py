@@ -62,9 +62,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but through a Parquet table that lasts until the application ends.
 
-    Use it for line-level data, whose readers can then skip columns, and in loops. A checkpoint
-    inherits the optimizer's size estimate, which every join multiplies until planning stalls; a
-    table starts again from its true size.
+    A checkpoint inherits the optimizer's size estimate, which every join multiplies. A table has
+    its true size, so a small one is broadcast before the other side of a join is shuffled, and
+    estimates cannot grow in a loop until planning stalls. Its readers can also skip columns.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "step")

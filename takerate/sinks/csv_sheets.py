@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from takerate import files
 from takerate.session import checkpoint
 from takerate.sources.csv_sheets import DIALECT
 
@@ -14,7 +15,7 @@ def write_sheet(rows: DataFrame, folder: str, name: str, *, header: bool = True)
     The sheet is itself a folder of files, written in parallel, whose names follow the order of the
     rows. With neither a row nor a header to write, the previous sheet is left as it is.
     """
-    path = f"{folder}/{name}.csv"
+    path = files.claim(rows.sparkSession, folder, f"{name}.csv")
     if not header:
         rows = checkpoint(rows)
         if rows.isEmpty():

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from takerate import files
+
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the table ``NAME.parquet`` in a folder and return it as stored."""
-    path = f"{folder}/{name}.parquet"
+    path = files.claim(rows.sparkSession, folder, f"{name}.parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from takerate.operators.keyed import first_per_key, skew_join
+from takerate.operators.joins import salted_join
+from takerate.operators.keyed import first_per_key
 from takerate.operators.ordered import with_row_number
-from takerate.session import checkpoint
+from takerate.session import materialize
 
 
 def missing_names(header: Column, required: Column) -> Column:
@@ -53,7 +54,7 @@ class Tabs:
         self._rows = sheet_rows.where(F.col("tab_name") == tab_name).drop("tab_name")
         positions = [F.array_position("cells", name).cast("int") for name in self._columns]
         required_names = F.lit(list(required)).cast("array<string>")
-        self._headers = checkpoint(
+        self._headers = materialize(
             first_per_key(self._rows, "workbook").select(
                 "workbook",
                 F.lit(tab_name).alias("tab_name"),
@@ -74,7 +75,7 @@ class Tabs:
     def table(self) -> DataFrame:
         """The rows below the accepted headers, as unchanged text in named columns."""
         accepted = self._headers.where(F.col("missing_columns") == "")
-        rows = skew_join(self._rows, accepted, ["workbook"])
+        rows = salted_join(self._rows, accepted, ["workbook"])
         positions = {name: F.col("positions")[n] for n, name in enumerate(self._columns)}
         cells = [F.when(at > 0, _cell(at - 1)).alias(name) for name, at in positions.items()]
         below_header = rows.where(F.col("row_id") > F.col("header_row_id"))
@@ -83,12 +84,12 @@ class Tabs:
 
 def first_tab_cells(sheet_rows: DataFrame) -> DataFrame:
     """Every cell under the header of each workbook's first tab, addressed by row and column."""
-    headers = checkpoint(
+    headers = materialize(
         first_per_key(sheet_rows, "workbook").withColumnsRenamed(
             {"row_id": "header_row_id", "cells": "header_cells"}
         )
     )
-    rows = skew_join(sheet_rows, headers, ["workbook", "tab_name"])
+    rows = salted_join(sheet_rows, headers, ["workbook", "tab_name"])
     below_header = rows.where(F.col("row_id") > F.col("header_row_id"))
     numbered = with_row_number(below_header, ["workbook"], ["row_id"], "row_no")
     return numbered.select("*", F.posexplode("header_cells").alias("index", "header")).select(

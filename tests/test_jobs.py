@@ -7,21 +7,19 @@ from pathlib import Path
 
 import pytest
 
-from takerate.jobs.daily_totals import DailyTotals, update_daily_totals
-from takerate.jobs.export import export_labelled_reports, store_product_report
+from takerate.jobs.daily_totals import report_from_daily_totals, update_daily_totals
+from takerate.jobs.export import cards_csv_round_trip, export_labelled_reports, store_product_report
 from takerate.jobs.history import backfill_period_summaries, record_daily_rates
 from takerate.jobs.ingest import ingest_operations
 from takerate.jobs.ledger import Ledger, merge_into_ledger
 from takerate.jobs.listings import merge_card_feed
 from takerate.jobs.nightly import published_report, run_nightly
 from takerate.operators.layout import IMAGE_FORMULA
-from takerate.operators.period import Period
-from takerate.operators.reports import product_report
-from takerate.plans.reports import period_summary_by_barcode
+from takerate.plans.reports import period_summary_by_barcode, report_by_qr
 from takerate.sinks import snapshots
 from takerate.sinks.csv_sheets import write_sheet
 from takerate.sinks.snapshots import SnapshotTable
-from takerate.sources.tables import MissingColumnsError, read_table, read_tables
+from takerate.sources.tables import MissingColumnsError, read_table
 from tests.building import LOGISTICS, PENALTY, day, line, moment, table
 from tests.comparing import assert_rows, rows_of
 from tests.failing import stopping_at
@@ -101,6 +99,17 @@ def test_missing_column_stops_jobs_before_any_write(spark, tmp_path, target):
     assert not Path(target).exists()
 
 
+def test_source_tables_are_safe_from_a_mistaken_target(spark, make_source):
+    source = make_source(**SHOP)
+    own_export = Path(source, "cards.csv")
+    own_export.write_text("nmID\n1\n")
+
+    for job in (ingest_operations, cards_csv_round_trip):
+        with pytest.raises(FileExistsError, match="not written by takerate"):
+            job(spark, source, source)
+    assert own_export.read_text() == "nmID\n1\n"
+
+
 def test_export_is_ordered_labelled_and_readable_by_other_tools(spark, make_source, target):
     labels = export_labelled_reports(spark, make_source(**SHOP), target)
     header, *rows = csv_rows(f"{target}/report_by_qr.csv")
@@ -207,11 +216,14 @@ def test_totals_take_only_new_loads_and_rewrite_only_their_days(spark, make_sour
         assert_rows(totals, [(day(1), 2, 70.0), (day(2), 1, 20.0)])
     assert data_files(f"{target}/rr_dt={day(2)}") == untouched
 
-    sheets = read_tables(spark, grown, "barcode_map", "products")
-    report = product_report(DailyTotals(spark, target).read(), *sheets, Period(day(1), 7))
+    report = report_from_daily_totals(spark, grown, target, days=7, anchor=day(1))
     assert_rows(report.select("qr", "commission_sum", "rk_avg"), [("Q2", 140.0, 35.0)])
 
 
+def test_report_from_totals_equals_the_report_from_lines(spark, messy_source):
+    assert_rows(report_from_daily_totals(spark, messy_source), report_by_qr(spark, messy_source))
+
+
 def test_feed_merges_are_repeatable_and_all_or_nothing(spark, make_source, target):
     def merge(*edits):
         cards = [(nmid, "", "2024-03-02T03:00:00Z", "sheet") for nmid in "12"]

@@ -96,7 +96,7 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, many_tasks, accuracy
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
 
     spread = frame(spark, "key string, v double", [*rows, ("no values", None)]).repartition(7)
-    medians = exact_medians(spread, ["key"], "v", accuracy)
+    medians = exact_medians(spread, ["key"], "v", accuracy=accuracy)
     expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
     assert sorted(rows_of(medians)) == sorted(expected)
 

@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from takerate.operators.keyed import skew_join
+from takerate.operators.joins import salted_join, skew_join
+from takerate.operators.lines import priced_sales
 from takerate.plans import claims, profitability, reports
 from takerate.session import shared_folder, work_folder
+from tests.comparing import assert_rows
 from tests.plans import assert_native_equi_joins, plan_of
 
 
@@ -24,7 +26,7 @@ def test_period_and_types_reach_the_scan_and_unused_columns_do_not(spark, large_
 
 
 def test_cells_are_parsed_once_even_when_filtered_on(spark, large_source):
-    plan = plan_of(claims.priced_sales(spark.read.parquet(f"{large_source}/operations.parquet")))
+    plan = plan_of(priced_sales(spark.read.parquet(f"{large_source}/operations.parquet")))
     assert len(re.findall(r"replace\(retail_amount", plan)) == 1
 
 
@@ -58,6 +60,27 @@ def test_hot_key_is_split_even_beside_an_aggregate_on_it(spark, spark_settings):
     assert largest_task(skew_join(rows, sizes, ["key"], "left")) < 6_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, spark_settings, how):
+    spark_settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    )
+    key = F.when(F.col("row_id") % 2 == 0, 0).otherwise(F.col("row_id") % 999)
+    lines = spark.range(20_000).toDF("row_id").withColumn("key", key)
+    sheet = spark.range(1_000).withColumn("key", F.col("id") % 800)
+    joined = salted_join(lines, sheet, ["key"], how)
+
+    assert_rows(joined, lines.join(sheet, "key", how))
+    assert "Broadcast" not in plan_of(joined)
+    tasks = joined.select(F.spark_partition_id().alias("task")).toPandas()["task"]
+    assert tasks.value_counts(normalize=True).max() < 0.3
+    assert salted_join(lines.limit(0), sheet, ["key"], how).isEmpty()
+
+
+def test_lines_are_not_shuffled_to_meet_small_sheets(spark, large_source):
+    assert "hashpartitioning" not in plan_of(reports.enrich_operations(spark, large_source))
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = shared_folder(spark)
     assert folder == spark.conf.get("spark.checkpoint.dir", folder)
