@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from takerate.operators.lines import TYPED_LINE_SCHEMA, type_lines
 from takerate.session import materialize
-from takerate.sinks.partitions import MergedTable
+from takerate.sinks.partitions import BatchLog, MergedTable, holds_any
 from takerate.sources.tables import LINE_COLUMNS, read_table, require_columns
 
 LOAD_COLUMNS = ("row_id", "rrd_id", *LINE_COLUMNS, "loaded_at")
@@ -17,21 +17,32 @@ class Ledger:
     """Typed lines stored by day, one per ``rrd_id``, with the number of versions seen.
 
     The version with the highest ``row_id`` wins whole. Lines without an ``rrd_id`` match nothing
-    and all stay. Batches may come in any order but must not share lines.
+    and all stay. Batches may come in any order, repeat or overlap: the ledger keeps the row ids
+    that it has seen, so no line is counted twice.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = MergedTable(spark, path, f"{TYPED_LINE_SCHEMA}, n_versions bigint")
+        self._seen = BatchLog(spark, f"{path}/_seen/row_ids", "row_id bigint")
 
     def merge(self, operations: DataFrame) -> None:
-        """Merge a batch of raw lines. It is known by its row ids, so a repeat changes nothing."""
+        """Merge a batch of raw lines, rewriting only the days that it changes."""
         require_columns(operations, "operations", LOAD_COLUMNS)
-        n_lines, digest = operations.agg(F.count("*"), F.bit_xor(F.xxhash64("row_id"))).first()
-        batch = f"{n_lines}_{digest}"
-        if not n_lines or self._table.has(batch):
+        digest = F.bit_xor(F.xxhash64("row_id"))
+        batch, low, high = operations.agg(digest, F.min("row_id"), F.max("row_id")).first()
+        applied = set(self._table.applied_batches())
+        if batch is None or str(batch) in applied:
             return
-        incoming = type_lines(operations.select(*LOAD_COLUMNS)).withColumn("n_versions", F.lit(1))
-        rivals = materialize(_stored_versions(self._table.read(), operations))
+        # Row ids are noted before the commit, and count only once their batch has been applied.
+        noted = self._seen.read().where(holds_any("batch_id", applied))
+        seen = noted.where(F.col("row_id").between(low, high))
+        unseen = operations.select(*LOAD_COLUMNS)
+        if not seen.isEmpty():
+            unseen = materialize(unseen.join(seen, "row_id", "left_anti"))
+        self._seen.write(batch, unseen)
+
+        incoming = type_lines(unseen).withColumn("n_versions", F.lit(1))
+        rivals = materialize(_stored_versions(self._table.read(), unseen))
         winners = _newest_versions(incoming.unionByName(rivals))
 
         # A correction may move a line, so the days that hold its other versions change too.
@@ -45,7 +56,7 @@ class Ledger:
 
 
 def merge_into_ledger(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Merge one load of settlement lines into the ledger at the target; return the ledger."""
+    """Merge the source's new settlement lines into the ledger at the target; return the ledger."""
     ledger = Ledger(spark, target)
     ledger.merge(read_table(spark, source, "operations"))
     return ledger.read()

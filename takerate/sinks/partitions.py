@@ -6,6 +6,7 @@ writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence, Set
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -56,7 +57,9 @@ class PartitionedTable:
         return _read_or_empty(self.spark, self.path, self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under the usual attempt number 0, a job would also commit what a killed one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
+        self._writer(rows).mode("append").options(**attempt).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace, whole, the partitions for which there are rows. No other is touched."""
@@ -120,9 +123,9 @@ class MergedTable:
         self.commit(batch, combine(incoming))
 
     def commit(self, batch: str | int, rows: DataFrame, vacated: Set = frozenset()) -> None:
-        """Apply a batch that ``has`` denies, by replacing the partitions for which there are rows.
+        """Apply a new batch by replacing the partitions for which there are rows.
 
-        Partitions in ``vacated`` have lost rows, and are emptied if they have none left.
+        Call ``has`` first. Partitions in ``vacated`` have lost rows; those left bare are emptied.
         """
         rows.write.mode("overwrite").parquet(self._staged)
         if vacated:

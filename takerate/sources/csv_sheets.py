@@ -21,17 +21,19 @@ DIALECT = {
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file or folder as an all-text table with ``''`` for blanks, named by its header.
 
-    An empty source gives a table without columns. Files whose headers disagree fail the read
-    instead of mixing up columns. Cells may hold line breaks, so one file is read by one task:
-    deliver a large sheet as many files.
+    An empty source gives a table without columns. Cells may hold line breaks, so one file is read
+    by one task: deliver a large sheet as many files. These must all have the same distinct names
+    in their headers, or the read fails rather than mix up columns.
     """
-    reader = spark.read.options(header=True, multiLine=True, enforceSchema=False, **DIALECT)
+    reader = spark.read.options(header=True, multiLine=True, **DIALECT)
     try:
         cells = reader.csv(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return spark.range(0).select()
+    if len(cells.inputFiles()) > 1:
+        cells = reader.csv(path, cells.schema, enforceSchema=False)
     # Headers are free text; plain names keep dots and backticks in them from being parsed.
     plain_names = [f"c{position}" for position in range(len(cells.columns))]
     return cells.toDF(*plain_names).fillna("").toDF(*cells.columns)

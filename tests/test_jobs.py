@@ -18,6 +18,7 @@ from takerate.operators.layout import IMAGE_FORMULA
 from takerate.plans.reports import period_summary_by_barcode, report_by_qr
 from takerate.sinks import snapshots
 from takerate.sinks.csv_sheets import write_sheet
+from takerate.sinks.partitions import MergedTable
 from takerate.sinks.snapshots import SnapshotTable
 from takerate.sources.tables import MissingColumnsError, read_table
 from tests.building import LOGISTICS, PENALTY, day, line, moment, table
@@ -204,6 +205,18 @@ def test_ledger_keeps_the_newest_version_in_any_batch_order(spark, target, order
     )
 
 
+def test_ledger_counts_a_line_once_across_overlapping_and_stopped_batches(spark, target):
+    lines = [line(rrd_id=number) for number in ("a", "a", "", "a", "b")]
+    ledger = Ledger(spark, target)
+    ledger.merge(table(spark, "operations", lines[:3]))
+    with stopping_at(MergedTable, "commit"):
+        ledger.merge(table(spark, "operations", lines[:4]))
+    ledger.merge(table(spark, "operations", lines))
+
+    stored = ledger.read().select("row_id", "rrd_id", "n_versions")
+    assert_rows(stored, [(3, "", 1), (4, "a", 3), (5, "b", 1)])
+
+
 def test_totals_take_only_new_loads_and_rewrite_only_their_days(spark, make_source, target):
     first = [line(on=1, loaded_at=moment(3)), line(on=2, loaded_at=moment(3))]
     update_daily_totals(spark, make_source(operations=first), target)

@@ -99,6 +99,17 @@ def test_partition_lost_during_the_copy_is_restored_from_the_journal(spark, targ
     assert_rows(stored, [("a", day(1), 11), ("a", day(2), 100)])
 
 
+def test_append_does_not_adopt_the_leftovers_of_a_killed_job(spark, target):
+    rows = frame(spark, COUNTS, [("a", day(1), 1)])
+    finished_task = f"{target}/_temporary/0/task_202403010000_0001_m_000000"
+    rows.write.partitionBy("rr_dt").parquet(finished_task)
+
+    table = PartitionedTable(spark, target, COUNTS)
+    assert table.read().isEmpty()
+    table.append(rows)
+    assert_rows(table.read(), rows)
+
+
 def test_large_partition_is_written_by_several_tasks(spark, spark_settings, target):
     spark_settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
     rows = spark.range(80_000, numPartitions=8).select(

@@ -24,6 +24,12 @@ def test_spreadsheet_export_loads_as_text_in_source_order(spark, tmp_path):
     assert rows_of(cards) == [("007", "", 'x, "y"', 0), ("", "", "", 1), ("#1", " null ", "", 2)]
 
 
+def test_blank_and_repeated_headers_do_not_stop_a_sheet(spark, tmp_path):
+    (tmp_path / "products.csv").write_text("qr,note,,note\nQ1,a,b,c\nQ2\n")
+    assert_rows(read_table(spark, str(tmp_path), "products").select("qr"), [("Q1",), ("Q2",)])
+    assert read_sheet(spark, str(tmp_path / "products.csv")).first() == ("Q1", "a", "b", "c")
+
+
 def test_rows_of_several_files_are_numbered_by_file_name(spark, tmp_path):
     longer = "qr\n" + "".join(f"Q{n}\n" for n in range(3, 40))
     write_files(tmp_path / "products.csv", a="qr\nQ1\nQ2\n", b=longer)
