@@ -8,6 +8,7 @@ one small summary per group and slice crosses between them. ``order`` must have
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,41 +18,35 @@ from takerate.session import checkpoint
 Order = Sequence[Column | str]
 
 CHUNK_ROWS = 50_000
+# The low bits of ``monotonically_increasing_id`` count the rows within a partition.
+IDS_PER_PARTITION = 2**33
+
+
+def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1, without gaps."""
+    sliced = _slice(rows, order)
+    return sliced.select(*rows.columns, _position(sliced).alias(name))
 
 
 def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1, without gaps."""
-    sliced = _slice(rows, group, order)
-    slices = sliced.groupBy(*group, "_slice").agg(
+    sliced = _slice(rows, [*group, *order])
+    parts = sliced.groupBy(*group, "_slice").agg(
         F.count("*").alias("_size"), F.min("_index").alias("_first_index")
     )
     shift = _sum_before("_size", group, "_slice") + 1 - F.col("_first_index")
-    shifts = slices.select(*group, "_slice", shift.alias("_shift"))
-    # Without groups there is one shift per shuffle partition, few enough to broadcast.
-    numbered = sliced.join(shifts if group else F.broadcast(shifts), [*group, "_slice"])
+    shifts = parts.select(*group, "_slice", shift.alias("_shift"))
+    numbered = sliced.join(shifts, [*group, "_slice"])
     return numbered.select(*rows.columns, (F.col("_index") + F.col("_shift")).alias(name))
 
 
 def with_running_share(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     """Rank all rows in ``place`` and give the amount's share held by earlier ones."""
-    sliced = _slice(rows, (), order)
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("_size"), F.sum(amount).alias("_sum"))
-    # There is one row per shuffle partition here, few enough for one task and for a broadcast.
-    carried = slices.select(
-        "_slice",
-        _sum_before("_size", (), "_slice").alias("_rows_before"),
-        _sum_before("_sum", (), "_slice").alias("_sum_before"),
-        F.sum("_sum").over(Window.partitionBy()).alias("_grand_sum"),
-    )
-    place = F.col("_rows_before") + F.row_number().over(
-        Window.partitionBy("_slice").orderBy("_index")
-    )
-    before = F.col("_sum_before") + _sum_before(amount, ["_slice"], "_index")
-    return sliced.join(F.broadcast(carried), "_slice").select(
-        *rows.columns,
-        place.alias("place"),
-        F.try_divide(before, "_grand_sum").alias("share_before"),
-    )
+    sliced = _slice(rows, order)
+    in_earlier_slices, grand_total = _carried(sliced, F.sum(amount))
+    before = in_earlier_slices + _sum_before(amount, ["_slice"], "_index")
+    share = F.try_divide(before, F.lit(grand_total)).alias("share_before")
+    return sliced.select(*rows.columns, _position(sliced).alias("place"), share)
 
 
 def with_look_back(
@@ -67,7 +62,7 @@ def with_look_back(
     The ordered rows are cut into chunks of a fixed size, and the last rows of each chunk are lent
     to the next so that its first rows can see them.
     """
-    numbered = with_row_number(rows, (), [*group, *order], "_position")
+    numbered = with_position(rows, [*group, *order], "_position")
     own_chunk = F.expr(f"_position div {chunk_rows}")
     last_chunk = F.expr(f"(_position + {reach}) div {chunk_rows}")
     lent = numbered.withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
@@ -76,11 +71,25 @@ def with_look_back(
     return looked.where(F.col("_chunk") == own_chunk).drop("_position", "_chunk")
 
 
-def _slice(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+def _slice(rows: DataFrame, order: Order) -> DataFrame:
+    """Give each row its ``_slice`` and its ``_index`` in that slice, both from 0."""
+    arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    index = F.monotonically_increasing_id() % IDS_PER_PARTITION
     # Range bounds come from a sample. The checkpoint fixes them for every reader and every retry.
-    arranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    marks = {"_slice": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
-    return checkpoint(arranged.withColumns(marks))
+    return checkpoint(arranged.withColumns({"_slice": F.spark_partition_id(), "_index": index}))
+
+
+def _position(sliced: DataFrame) -> Column:
+    rows_before, _ = _carried(sliced, F.count("*"))
+    return rows_before + F.col("_index") + 1
+
+
+def _carried(sliced: DataFrame, total: Column) -> tuple[Column, float]:
+    """A total over the slices before each row's own, and over all. One value a slice is fetched."""
+    totals = dict(sliced.groupBy("_slice").agg(total).collect())
+    in_order = (totals.get(n, 0) for n in range(max(totals, default=0) + 1))
+    running = list(accumulate(in_order, initial=0))
+    return F.get(F.lit(running), "_slice"), running[-1]
 
 
 def _sum_before(amount: str, group: Sequence[str], order: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.operators.ordered import with_row_number
+from takerate.operators.ordered import with_position
 
 # The dialect that spreadsheets exchange: UTF-8, with quotes inside a cell doubled.
 DIALECT = {
@@ -46,4 +46,4 @@ def with_source_order(sheet: DataFrame) -> DataFrame:
     if len(sheet.inputFiles()) <= 1:
         return sheet.withColumn("row_id", F.monotonically_increasing_id())
     places = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
-    return with_row_number(sheet.withColumns(places), (), list(places), "row_id").drop(*places)
+    return with_position(sheet.withColumns(places), list(places), "row_id").drop(*places)
