@@ -30,10 +30,10 @@ def ingest_operations(
     operations = with_iso_days(operations, day_format)
     target = target or work_folder(spark, "ingest")
 
-    judged = operations.withColumn("reason", day_fault(F.col("rr_dt")))
+    sifted = operations.withColumn("reason", day_fault(F.col("rr_dt")))
     dated = type_lines(operations).where(F.isnotnull("rr_dt"))
     stored = _add_new(dated, target, "operations", by="rr_dt")
-    refused = _add_new(judged.dropna(subset="reason"), target, "quarantine", by="reason")
+    refused = _add_new(sifted.dropna(subset="reason"), target, "quarantine", by="reason")
 
     shown = ["barcode", "nm_id", "supplier_oper_name", "rr_dt", "retail", "pay", "spp"]
     return stored.select("row_id", F.lit("stored").alias("status"), *shown).union(

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.cells import parse_formatted_day
-from takerate.functions.commission import TYPES
 from takerate.operators.joins import skew_join
 from takerate.operators.lines import AMOUNT_CELLS, dated_lines
 from takerate.operators.mapping import link_totals
@@ -79,7 +78,7 @@ def summary_per_workbook(
 
     lines = dated_lines(tabs["operations"].table(), type_names=None)
     # Lines of other types only move a workbook's anchor. Without a barcode they match no product.
-    barcode = F.when(F.col("supplier_oper_name").isin(*TYPES.reported), F.col("barcode"))
+    barcode = F.when(F.col("is_reported"), F.col("barcode"))
     daily = checkpoint(line_totals(lines, "workbook", barcode.alias("barcode"), "rr_dt"))
     anchors = daily.groupBy("workbook").agg(F.max("rr_dt").alias("anchor_day"))
     kept = skew_join(daily, anchors, ["workbook"]).where(F.datediff("anchor_day", "rr_dt") < days)

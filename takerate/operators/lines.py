@@ -1,7 +1,7 @@
 """Select and type settlement lines.
 
-Every function takes either the raw text table or the typed table that ``jobs.ingest`` stores by
-day. Filters are applied before parsing so that they reach the scan.
+Every function takes the raw text table, the typed table that ``jobs.ingest`` stores by day, or one
+with only some columns typed. Filters are applied before parsing so that they reach the scan.
 """
 
 from __future__ import annotations
@@ -35,13 +35,17 @@ TYPED_LINE_SCHEMA = (
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _is_typed(operations: DataFrame) -> bool:
+def _has_typed_days(operations: DataFrame) -> bool:
     return isinstance(operations.schema["rr_dt"].dataType, DateType)
 
 
+def _day(operations: DataFrame) -> Column:
+    return F.col("rr_dt") if _has_typed_days(operations) else parse_day(F.col("rr_dt"))
+
+
 def with_iso_days(operations: DataFrame, day_format: str | None) -> DataFrame:
     """Rewrite raw date cells of another format as ISO days. The format is never guessed."""
-    if day_format is None or _is_typed(operations):
+    if day_format is None or _has_typed_days(operations):
         return operations
     iso_day = parse_formatted_day(F.col("rr_dt"), day_format).cast("string")
     return operations.withColumn("rr_dt", F.coalesce(iso_day, "rr_dt"))
@@ -56,17 +60,15 @@ def report_period(
     later scans skip older data and lets the wide reports name their columns.
     """
     if anchor is None:
-        day = F.col("rr_dt") if _is_typed(operations) else parse_day(F.col("rr_dt"))
-        anchor = operations.agg(F.max(day)).first()[0]
+        anchor = operations.agg(F.max(_day(operations))).first()[0]
     return Period(anchor, days)
 
 
 def type_lines(operations: DataFrame) -> DataFrame:
     """Turn ``rr_dt`` into a date, the three amount cells into numbers and null text into ``''``."""
-    if _is_typed(operations):
-        return operations
-    amounts = {name: parse_number(F.col(cell)) for name, cell in AMOUNT_CELLS.items()}
-    typed = operations.withColumns({"rr_dt": parse_day(F.col("rr_dt")), **amounts})
+    unparsed = {name: cell for name, cell in AMOUNT_CELLS.items() if name not in operations.columns}
+    amounts = {name: parse_number(F.col(cell).cast("string")) for name, cell in unparsed.items()}
+    typed = operations.withColumns({"rr_dt": _day(operations), **amounts})
     return typed.drop(*AMOUNT_CELLS.values()).fillna("")
 
 
@@ -78,13 +80,13 @@ def select_lines(
     having: Column | None = None,
     types: OperationTypes = TYPES,
 ) -> DataFrame:
-    """Typed lines with their ``rate``, ``contribution`` and a flag for each reported type.
+    """Typed lines with their ``rate``, ``contribution`` and flags for their type.
 
     ``type_names`` and ``period`` narrow the lines; without a period, undated lines stay. Give any
     condition on the parsed day or amounts as ``having``, which is cheaper than filtering later.
     """
     type_name, day = F.col("supplier_oper_name"), F.col("rr_dt")
-    is_typed = _is_typed(operations)
+    is_typed = _has_typed_days(operations)
     if type_names is not None:
         operations = operations.where(type_name.isin(*type_names))
     if period is not None:
@@ -100,6 +102,7 @@ def select_lines(
             "is_sale": type_name == types.sale,
             "is_return": type_name == types.sale_return,
             "is_logistics": type_name == types.logistics,
+            "is_reported": type_name.isin(*types.reported),
             "rate": commission_rate(retail, pay),
             "contribution": contribution(type_name, retail, pay, types),
         }

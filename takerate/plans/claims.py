@@ -17,7 +17,11 @@ from takerate.sources.tables import read_table
 def overcharged_sales(
     spark: SparkSession, source: str, *, excess: float = 5.0, min_peers: int = 5
 ) -> DataFrame:
-    """Sales whose total rate is over ``excess`` points above their category's median that day."""
+    """Sales whose total rate is over ``excess`` points above their category's median that day.
+
+    The total is used because a buyer discount lowers the rate by as much. The median is exact and
+    needs ``min_peers`` readable sales, the sale itself among them.
+    """
     peers = ["subject_name", "rr_dt"]
     sales = materialize(
         priced_sales(read_table(spark, source, "operations")).select(

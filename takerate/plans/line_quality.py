@@ -15,7 +15,6 @@ from takerate.operators.lines import (
     loaded_earlier,
     report_period,
     select_lines,
-    type_lines,
 )
 from takerate.operators.mapping import catalog_coverage, weigh_by_mapping
 from takerate.operators.totals import line_totals, mean_rate
@@ -23,16 +22,20 @@ from takerate.sources.tables import read_table, read_tables
 
 
 def line_funnel(spark: SparkSession, source: str) -> DataFrame:
-    """Count every line, and its money, under the first reason it misses the product report."""
+    """Count every line, and its money, under the first reason it misses the product report.
+
+    In order, the fates are ``undated``, ``malformed_date``, ``before_window``, ``ignored_type``,
+    ``unmapped``, ``unknown_product`` and ``reported``. Their counts add up to all lines.
+    """
     operations, barcode_map, products = read_tables(
         spark, source, "operations", "barcode_map", "products"
     )
     period = report_period(operations)
-    lines = type_lines(operations.withColumn("day_cell", F.col("rr_dt")))
+    lines = select_lines(operations.withColumn("day_cell", F.col("rr_dt")))
     own_fate = (
         F.when(F.isnull("rr_dt"), day_fault(F.col("day_cell")))
         .when(~period.contains(F.col("rr_dt")), "before_window")
-        .when(~F.col("supplier_oper_name").isin(*TYPES.reported), "ignored_type")
+        .when(~F.col("is_reported"), "ignored_type")
     )
     # Only lines whose fate rests on the map keep their barcode. All are summed before the join.
     summed = (
@@ -61,7 +64,11 @@ def line_funnel(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cell_quality_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Per load day and parsed column: blank cells, unreadable cells and the commonest offender."""
+    """Per load day and parsed column: blank cells, unreadable cells and the commonest offender.
+
+    Parsing turns bad cells into nulls without a word, so this is where a changed export format
+    shows. A cell of spaces counts as unreadable. Offenders tie to the lowest.
+    """
     parsers = {"rr_dt": parse_day, **dict.fromkeys(AMOUNT_CELLS.values(), parse_number)}
     lost_cells = [
         F.when(parse(F.col(name)).isNull(), F.col(name)).alias(name)
@@ -111,13 +118,16 @@ def reconcile_reports(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ignored_charges(spark: SparkSession, source: str) -> DataFrame:
-    """Total the period's penalties, fees and misspelt types, which no commission report counts."""
+    """Total the period's penalties, fees and misspelt types, which no commission report counts.
+
+    ``resembles`` names the reported type that a spelling equals but for outer spaces and case.
+    """
     operations = read_table(spark, source, "operations")
     type_name = F.col("supplier_oper_name")
     lines = select_lines(operations, period=report_period(operations))
     resembled = [F.when(loose_spelling(type_name) == name.lower(), name) for name in TYPES.reported]
     return (
-        lines.where(~type_name.isin(*TYPES.reported))
+        lines.where(~F.col("is_reported"))
         .groupBy(type_name)
         .agg(
             F.count("*").alias("n_lines"),
@@ -129,7 +139,11 @@ def ignored_charges(spark: SparkSession, source: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
-    """How many days lines of each type take to arrive, and the share that is in by each delay."""
+    """How many days lines of each type take to arrive, and the share that is in by each delay.
+
+    This tells when a day's figures are complete. The delay runs from the line's day to the UTC date
+    of its load and may be negative.
+    """
     lines = dated_lines(read_table(spark, source, "operations"))
     delay = F.datediff(utc_day(F.col("loaded_at")), "rr_dt").alias("delay_days")
     counted = lines.groupBy("supplier_oper_name", delay).agg(F.count("*").alias("n_lines"))
@@ -139,7 +153,11 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def restated_period_summary(spark: SparkSession, source: str, *, hours_ago: int = 168) -> DataFrame:
-    """How late lines changed the barcode figures as they stood some hours before the last load."""
+    """How late lines changed the barcode figures as they stood some hours before the last load.
+
+    The period is the one reported at that time. Only barcodes with a late line in it are listed,
+    and lines count once per map row, as in the barcode report.
+    """
     operations, barcode_map = read_tables(spark, source, "operations", "barcode_map")
     was_loaded = loaded_earlier(operations, hours_ago)
     lines = kept_lines(operations, report_period(operations.where(was_loaded)))

@@ -23,7 +23,11 @@ from takerate.sources.tables import read_table, read_tables
 
 
 def commission_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Period commission by product type and by assembled or elementary, with all subtotals."""
+    """Period commission by product type and by assembled or elementary, with all subtotals.
+
+    ``grain`` is ``type_se``, ``type`` or ``all``, and columns that are summed over are null.
+    Products that the catalog lacks count under ``''``. Means are over lines at every grain.
+    """
     operations, barcode_map, products = read_tables(
         spark, source, "operations", "barcode_map", "products"
     )
@@ -43,7 +47,11 @@ def commission_rollup(spark: SparkSession, source: str) -> DataFrame:
 
 
 def weighted_rate_gap(spark: SparkSession, source: str) -> DataFrame:
-    """Each product's reported mean rate beside the amount-weighted rate that it really paid."""
+    """Each product's reported mean rate beside the amount-weighted rate that it really paid.
+
+    The two differ because the plain mean weighs cheap and dear lines alike and counts a 0 for each
+    of the ``n_zeroed`` lines without a positive retail.
+    """
     operations, barcode_map = read_tables(spark, source, "operations", "barcode_map")
     by_barcode = (
         select_lines(operations, TYPES.trades, report_period(operations))
@@ -67,7 +75,10 @@ def weighted_rate_gap(spark: SparkSession, source: str) -> DataFrame:
 
 
 def top_commission_products(spark: SparkSession, source: str, *, places: int = 10) -> DataFrame:
-    """The catalog products of each type on which the marketplace kept the most."""
+    """The catalog products of each type on which the marketplace kept the most.
+
+    Amounts are compared to two decimals, and ties go to the lowest qr.
+    """
     operations, barcode_map, products = read_tables(
         spark, source, "operations", "barcode_map", "products"
     )
@@ -118,7 +129,11 @@ def product_margin(spark: SparkSession, source: str) -> DataFrame:
 
 
 def listing_returns_and_logistics(spark: SparkSession, source: str) -> DataFrame:
-    """Each listing's commission split into sales, returns and logistics, with their ratios."""
+    """Each listing's commission split into sales, returns and logistics, with their ratios.
+
+    ``return_ratio`` is returns per sale and ``logistics_share`` is logistics over revenue. Each is
+    null where there is nothing to divide by.
+    """
     is_sale, is_return = F.col("is_sale"), F.col("is_return")
     kept = F.col("retail") - F.col("pay")
     listings = (
@@ -143,7 +158,10 @@ def listing_returns_and_logistics(spark: SparkSession, source: str) -> DataFrame
 
 
 def monthly_category_statement(spark: SparkSession, source: str) -> DataFrame:
-    """Commission per category and calendar month over the whole history, with the year to date."""
+    """Commission per category and calendar month over the whole history, with the year to date.
+
+    Lines count once, whatever the map says. ``n_barcodes`` leaves out the blank barcode.
+    """
     lines = dated_lines(read_table(spark, source, "operations"))
     month_start = F.trunc("rr_dt", "month").alias("month_start")
     months = (
@@ -164,7 +182,11 @@ def monthly_category_statement(spark: SparkSession, source: str) -> DataFrame:
 def revenue_abc_classes(
     spark: SparkSession, source: str, *, a_share: float = 0.8, b_share: float = 0.95
 ) -> DataFrame:
-    """All barcodes ranked by net revenue and classed A, B or C by the share that precedes them."""
+    """All barcodes ranked by net revenue and classed A, B or C by the share that precedes them.
+
+    Class A is where the commission rate matters most. Net revenue is the period's sales less
+    returns, to two decimals; only barcodes where it is positive are ranked, ties to the lowest.
+    """
     operations = read_table(spark, source, "operations")
     signed_retail = F.when(F.col("is_sale"), F.col("retail")).otherwise(-F.col("retail"))
     earning = (
@@ -185,7 +207,11 @@ def revenue_abc_classes(
 
 
 def dormant_products(spark: SparkSession, source: str) -> DataFrame:
-    """Catalog products that the report omits for want of activity, with their last sale."""
+    """Catalog products that the report omits for want of activity, with their last sale.
+
+    The last sale may be from any time, and ``idle_days`` runs from it to the anchor. Both are null
+    for a product that never sold.
+    """
     operations, barcode_map, products = read_tables(
         spark, source, "operations", "barcode_map", "products"
     )

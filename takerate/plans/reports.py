@@ -67,7 +67,10 @@ def report_by_barcode(
     types: OperationTypes = TYPES,
     day_format: str | None = None,
 ) -> DataFrame:
-    """The barcode report: product, listing, period metrics and three columns a day."""
+    """The barcode report: product, listing, period metrics and three columns a day.
+
+    Unlike the product report it loses no kept line: what the sheets do not know is left blank.
+    """
     lines, period = read_period(spark, source, days, anchor, types, day_format)
     barcode_map, products, cards = read_tables(spark, source, "barcode_map", "products", "cards")
     attributes = describe_barcodes(lines, barcode_map, products, cards)
@@ -83,7 +86,10 @@ def prepare_operations(
     types: OperationTypes = TYPES,
     day_format: str | None = None,
 ) -> DataFrame:
-    """The period's typed lines with their rate and signed commission, once per map row."""
+    """The period's typed lines with their rate and signed commission, once per map row.
+
+    An unmapped line stays, once, with a null ``map_row_id`` and ``qr``. Nothing is rounded.
+    """
     lines, _ = read_period(spark, source, days, anchor, types, day_format)
     return attach_mapping(lines, read_table(spark, source, "barcode_map")).select(
         "row_id",
@@ -138,7 +144,10 @@ def daily_panel(
     days: int = REPORT_DAYS,
     anchor: date | None = None,
 ) -> DataFrame:
-    """Rate, discount and total for each active key on every day, by default per listing."""
+    """Rate, discount and total for each active key on every day, by default per listing.
+
+    A key is active even if it has only logistics. Days without a sale or a return are all 0.
+    """
     lines, period = read_period(spark, source, days, anchor)
     return dense_panel(_totals_by(lines, source, key, "rr_dt"), key, period)
 
@@ -156,7 +165,10 @@ def daily_panel_by_barcode(spark: SparkSession, source: str) -> DataFrame:
 def category_rate_matrix(
     spark: SparkSession, source: str, *, key: str = "subject_name", metric: str = "rk"
 ) -> DataFrame:
-    """A key by day heat map of the rate (``rk``), the discount (``spp``) or their ``total``."""
+    """A key by day heat map of the rate (``rk``), the discount (``spp``) or their ``total``.
+
+    Columns run from ``d01``, the oldest day, to the anchor. A cell without a value is 0.
+    """
     lines, period = read_period(spark, source)
     return metric_matrix(_totals_by(lines, source, key, "rr_dt"), key, metric, period)
 

@@ -21,7 +21,10 @@ FREQUENCY_COUNTERS = 3_000
 
 
 def approx_rate_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """The spread of commission rates behind each category's mean."""
+    """The spread of commission rates behind each category's mean.
+
+    It covers all dated sales and returns with a true rate. ``n_lines`` is exact.
+    """
     operations = read_table(spark, source, "operations")
     quantiles = F.percentile_approx("rate", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
@@ -35,7 +38,11 @@ def approx_rate_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_active_barcodes(spark: SparkSession, source: str) -> DataFrame:
-    """How many barcodes were active on each day and in the 30 days ending on it."""
+    """How many barcodes were active on each day and in the 30 days ending on it.
+
+    The second is the size of that day's barcode report. Each day is sketched once, and windows are
+    unions of those sketches. ``n_lines`` is exact.
+    """
     lines = dated_lines(read_table(spark, source, "operations"))
     # The sketch skips empty text, so it is fed hashes: the blank barcode has a report row too.
     days = lines.groupBy("rr_dt").agg(

@@ -39,7 +39,10 @@ def _before(value: Column) -> Column:
 
 
 def period_over_period(spark: SparkSession, source: str) -> DataFrame:
-    """Each product's commission and rate now and in the period before, new and lost ones too."""
+    """Each product's commission and rate now and in the period before, new and lost ones too.
+
+    The figures of a period in which the product has no line are null rather than 0.
+    """
     operations, barcode_map = read_tables(spark, source, "operations", "barcode_map")
     totals = product_totals(_two_periods(operations, TYPES.reported), barcode_map, "is_now")
     amount, rate = F.col("commission_sum"), F.coalesce(mean_rate(), F.lit(0.0))
@@ -81,7 +84,11 @@ def rate_mix_decomposition(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rolling_week_rates(spark: SparkSession, source: str) -> DataFrame:
-    """Each trading product's mean rate and discount over the week ending on every report day."""
+    """Each trading product's mean rate and discount over the week ending on every report day.
+
+    This smooths sparse daily rates. Means are over lines, weeks reach back before the period, and a
+    week without a value is null.
+    """
     operations, barcode_map = read_tables(spark, source, "operations", "barcode_map")
     period = report_period(operations)
     with_lead_in = period.extended(WEEK - 1)
@@ -107,7 +114,11 @@ def rolling_week_rates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def daily_rate_jumps(spark: SparkSession, source: str, *, min_jump: float = 5.0) -> DataFrame:
-    """Days on which a barcode's total rate jumped against its previous trading day."""
+    """Days on which a barcode's total rate jumped against its previous trading day.
+
+    The whole history is searched. Days that lack either mean are passed over, and the previous day
+    may be any time ago.
+    """
     trades = dated_lines(read_table(spark, source, "operations"), TYPES.trades)
     by_day = Window.partitionBy("barcode").orderBy("rr_dt")
     return (
@@ -125,7 +136,10 @@ def daily_rate_jumps(spark: SparkSession, source: str, *, min_jump: float = 5.0)
 
 
 def sales_gaps(spark: SparkSession, source: str, *, min_days: int = WEEK) -> DataFrame:
-    """Long runs of days without a sale after a barcode's first one, such as stock-outs."""
+    """Long runs of days without a sale after a barcode's first one, such as stock-outs.
+
+    They explain the zeros in the daily reports. A gap that lasts to the anchor ``is_open``.
+    """
     operations = read_table(spark, source, "operations")
     latest_day = report_period(operations).last_day()
     sales = dated_lines(operations, TYPES.sales).where(F.col("barcode") != "")
@@ -147,7 +161,11 @@ def sales_gaps(spark: SparkSession, source: str, *, min_days: int = WEEK) -> Dat
 
 
 def card_edit_effect(spark: SparkSession, source: str) -> DataFrame:
-    """A listing's sales and mean rate in the weeks before and after each day it was edited."""
+    """A listing's sales and mean rate in the weeks before and after each day it was edited.
+
+    The edit's UTC day belongs to neither week, and a sale may count for several edits. Edits
+    without sales around them are listed too.
+    """
     operations, card_feed = read_tables(spark, source, "operations", "card_feed")
     sales = dated_lines(operations, TYPES.sales).select(
         F.col("nm_id").alias("nmid"), F.col("rr_dt").alias("day"), "rate", "is_sale"

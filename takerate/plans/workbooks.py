@@ -18,12 +18,20 @@ EXPECTED_TABS = {
 
 
 def load_default_sheet(spark: SparkSession, source: str) -> DataFrame:
-    """Each workbook's first tab, whatever its columns are, as addressed text cells."""
+    """Each workbook's first tab, whatever its columns are, as addressed text cells.
+
+    Rows and columns count from 1 below the header. Short rows are padded with ``''`` and cells
+    beyond the header are dropped.
+    """
     return first_tab_cells(read_table(spark, source, "sheet_rows"))
 
 
 def validate_sheet_headers(spark: SparkSession, source: str) -> DataFrame:
-    """Whether every workbook has each expected tab, with the right columns and some rows."""
+    """Whether every workbook has each expected tab, with the right columns and some rows.
+
+    ``status`` is the first that applies of ``no_tab``, ``missing_columns``, ``repeated_columns``,
+    ``no_rows`` and ``ok``. ``n_ragged`` counts the rows that are not as wide as the header.
+    """
     tab_name = F.col("tab_name")
     # Counting rows by width finds the ragged ones without joining the header back to them.
     # Other tabs share one name: they only show that a workbook exists.

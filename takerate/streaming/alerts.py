@@ -43,7 +43,7 @@ class RateAlerts(LiveTable):
 
     The mean covers the last ``memory`` sales and needs ``min_sales`` of them. A per-key state
     function would put all of a busy barcode's batch in one task, so the recent rates are kept as
-    a table and each batch is judged by a moving window that is split across tasks.
+    a table and each batch is checked in a moving window that is split across tasks.
     """
 
     SCHEMA = "row_id bigint, barcode string, rate double, baseline double"
@@ -76,19 +76,19 @@ class RateAlerts(LiveTable):
         with cached(batch) as sales:
             recent = self.recent.read()
             # The state goes last: until it is stored, a restart works the batch out again.
-            self.alerts.write(batch_id, self._judge(sales, recent))
+            self.alerts.write(batch_id, self._find_alerts(sales, recent))
             self.recent.publish(self._remember(sales, recent), batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")
 
-    def _judge(self, sales: DataFrame, recent: DataFrame) -> DataFrame:
+    def _find_alerts(self, sales: DataFrame, recent: DataFrame) -> DataFrame:
         active = recent.join(sales.select("barcode").distinct(), "barcode", "left_semi")
         earlier = active.select("barcode", F.posexplode("rates"), F.lit(False))
         in_line = sales.withColumn("is_new", F.lit(True)).union(earlier)
         history = {"baseline": F.avg("rate"), "n_before": F.count("rate")}
-        judged = with_look_back(in_line, ["barcode"], ["is_new", "row_id"], self.memory, history)
-        return judged.where(
+        compared = with_look_back(in_line, ["barcode"], ["is_new", "row_id"], self.memory, history)
+        return compared.where(
             F.col("is_new")
             & (F.col("n_before") >= self.min_sales)
             & (F.round(F.col("rate") - F.col("baseline"), 6) > self.excess)

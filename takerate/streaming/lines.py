@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.cells import day_fault
-from takerate.functions.commission import TYPES
 from takerate.operators.enrichment import attach_mapping
 from takerate.operators.keyed import first_per_key
 from takerate.operators.lines import dated_lines, report_period, type_lines
@@ -96,9 +95,9 @@ class MissedLines(LiveTable):
         self._calendar = SnapshotTable(spark, f"{target}/calendar", self.STATE_SCHEMA)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        is_reported = F.col("supplier_oper_name").isin(*TYPES.reported).alias("is_reported")
-        dated = dated_lines(arrivals, type_names=None)
-        return dated.select("row_id", "barcode", "rr_dt", "contribution", "loaded_at", is_reported)
+        return dated_lines(arrivals, type_names=None).select(
+            "row_id", "barcode", "rr_dt", "contribution", "loaded_at", "is_reported"
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as lines:

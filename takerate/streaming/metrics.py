@@ -69,7 +69,7 @@ class PeriodSummary(LiveTable):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         # Lines of other types move the anchor but belong to no barcode.
-        barcode = F.when(F.col("supplier_oper_name").isin(*TYPES.reported), F.col("barcode"))
+        barcode = F.when(F.col("is_reported"), F.col("barcode"))
         dated = dated_lines(arrivals, type_names=None)
         return dated.select(barcode.alias("barcode"), "rr_dt", *TOTALLED_COLUMNS)
 

@@ -8,13 +8,14 @@ from pyspark.errors import SparkRuntimeException
 from takerate.crosscheck import sql_for
 from takerate.functions.commission import OperationTypes
 from takerate.operators.layout import BARCODE_REPORT_LABELS, IMAGE_FORMULA, PRODUCT_REPORT_LABELS
+from takerate.operators.lines import kept_lines
 from takerate.operators.reports import product_report
 from takerate.operators.totals import line_totals
 from takerate.plans import reports
 from takerate.plans.key_quality import UnknownProductsError, unknown_product_keys
 from takerate.plans.steps import assembly, matching
 from takerate.sources.tables import read_tables
-from tests.building import LOGISTICS, PENALTY, RETURN, SALE, day, line
+from tests.building import LOGISTICS, PENALTY, RETURN, SALE, day, line, table
 from tests.comparing import assert_rows, rows_of, run_sql
 
 
@@ -188,6 +189,14 @@ def test_day_first_dates_count_only_when_their_format_is_given(spark, make_sourc
     assert_rows(reports.prepare_operations(spark, source).select("rr_dt"), [(day(1),)])
 
 
+def test_columns_that_are_already_typed_are_accepted(spark):
+    lines = table(spark, "operations", [line(pay="80.5"), line(pay="NaN")])
+    partly_typed = lines.withColumns(
+        {"rr_dt": lines.rr_dt.cast("date"), "ppvz_for_pay": lines.ppvz_for_pay.cast("double")}
+    )
+    assert_rows(kept_lines(partly_typed).select("rr_dt", "rate"), [(day(1), 19.5), (day(1), None)])
+
+
 def test_matrix_key_and_metric_are_arguments(spark, make_source):
     source = make_source(**SHOP)
     matrix = reports.category_rate_matrix(spark, source, key="qr", metric="spp")

@@ -90,7 +90,7 @@ def test_repeats_are_dropped_and_corrections_pass(spark, landing, target):
     assert_rows(live.read().select("row_id"), [(n,) for n in (100, 102, 103, 104, 201, 203)])
 
 
-def test_missed_lines_are_judged_by_the_anchor_of_their_own_load(spark, landing, target):
+def test_missed_lines_go_by_the_anchor_of_their_own_load(spark, landing, target):
     def loaded(load, on, **cells):
         return line(on=on, loaded_at=moment(load), **cells)
 
