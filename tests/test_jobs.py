@@ -5,6 +5,7 @@ import itertools
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from takerate.jobs.daily_totals import report_from_daily_totals, update_daily_totals
@@ -133,9 +134,18 @@ def test_export_without_lines_still_has_headers(spark, make_source, target):
     assert_rows(labels.groupBy("report").count(), [("qr", 11), ("barcode", 20)])
 
 
-def test_stored_report_reads_back_in_key_order(spark, make_source, target):
-    stored = store_product_report(spark, make_source(**SHOP), target)
-    assert rows_of(stored.select("qr", "commission_sum")) == [("Q10", 20.0), ("Q2", 40.0)]
+def test_file_names_follow_key_order_when_a_report_spans_files(
+    spark, spark_settings, messy_source, target
+):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored = store_product_report(spark, messy_source, target)
+    export_labelled_reports(spark, messy_source, target, header=False)
+    assert_rows(stored, report_by_qr(spark, messy_source))
+
+    parts = sorted(data_files(f"{target}/report_by_qr.parquet"))
+    keys = [qr for part in parts for qr in pq.read_table(part)["qr"].to_pylist()]
+    assert len(parts) > 1 and keys == sorted(keys)
+    assert [row[0] for row in csv_rows(f"{target}/report_by_qr.csv")] == keys
 
 
 def test_rate_history_replaces_only_the_days_that_a_run_has(spark, make_source, target):
