@@ -18,6 +18,8 @@ QUANTILE_ACCURACY = 500
 DISTINCT_PRECISION = 14
 # With this many counters a count is off by less than 0.1% of all lines.
 FREQUENCY_COUNTERS = 3_000
+# There are only three types, so the tasks' sketches are first merged in this many parts each.
+SKETCH_MERGERS = 256
 
 
 def approx_rate_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -70,11 +72,15 @@ def approx_busiest_barcodes(spark: SparkSession, source: str) -> DataFrame:
     """
     min_share = 0.00375
     lines = select_lines(read_table(spark, source, "operations"), TYPES.reported)
+    sketch = F.expr(f"approx_top_k_accumulate(barcode, {FREQUENCY_COUNTERS})").alias("sketch")
+    parts = lines.withColumn("part", F.spark_partition_id() % SKETCH_MERGERS)
     # No more than 400 barcodes can each hold 0.25% of the lines, so this list loses none.
-    busiest = F.call_function("approx_top_k", "barcode", F.lit(400), F.lit(FREQUENCY_COUNTERS))
+    busiest = F.expr("approx_top_k_estimate(approx_top_k_combine(sketch), 400)").alias("busiest")
     return (
-        lines.groupBy("supplier_oper_name")
-        .agg(busiest.alias("busiest"), F.count("*").alias("type_lines"))
+        parts.groupBy("supplier_oper_name", "part")
+        .agg(sketch, F.count("*").alias("n_lines"))
+        .groupBy("supplier_oper_name")
+        .agg(busiest, F.sum("n_lines").alias("type_lines"))
         .select("supplier_oper_name", F.inline("busiest"), "type_lines")
         .withColumnsRenamed({"item": "barcode", "count": "est_lines"})
         .where(F.col("est_lines") >= min_share * F.col("type_lines"))
