@@ -22,4 +22,7 @@ def sql_for(query: Callable) -> str | None:
 
 def with_typed_tables(statement: str) -> str:
     """A statement with the common expressions put in front of it."""
-    return f"{COMMON_EXPRESSIONS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement}\n)"
+    common = COMMON_EXPRESSIONS.read_text(encoding="utf-8").rstrip()
+    if statement.startswith("WITH "):
+        return f"{common},\n{statement.removeprefix('WITH ')}"
+    return f"{common}\n{statement}"

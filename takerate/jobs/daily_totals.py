@@ -67,4 +67,5 @@ def report_from_daily_totals(
     totals = DailyTotals(spark, target or work_folder(spark, "daily-totals"))
     totals.refresh(operations)
     period = report_period(operations, days, anchor)
-    return product_report(totals.read(), barcode_map, products, period)
+    in_period = totals.read().where(period.contains(F.col("rr_dt")))
+    return product_report(in_period, barcode_map, products, period)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takerate.operators.joins import skew_join
@@ -27,30 +27,32 @@ def product_links(barcode_map: DataFrame, scope: Sequence[str] = ()) -> DataFram
     return links.agg(F.count("*").alias("n_copies"))
 
 
-def link_totals(totals: DataFrame, barcode_map: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def link_totals(
+    totals: DataFrame,
+    barcode_map: DataFrame,
+    *,
+    scope: Sequence[str] = (),
+    amounts: Sequence[str] = TOTALS,
+) -> DataFrame:
     """Barcode totals under each ``qr`` that lists the barcode. Unmapped barcodes drop out.
 
     ``scope`` names further columns that must agree, such as the account that owns both rows.
     """
     linked = skew_join(totals, product_links(barcode_map, scope), [*scope, "barcode"])
-    return _multiplied(linked, F.col("n_copies")).drop("n_copies")
+    return _times_copies(linked, amounts)
 
 
 def weigh_by_mapping(totals: DataFrame, barcode_map: DataFrame) -> DataFrame:
     """Barcode totals counted once per map row, and once if the barcode is unmapped."""
     copies = barcode_map.fillna("").groupBy("barcode").agg(F.count("*").alias("n_copies"))
-    weighed = totals.join(copies, "barcode", "left")
-    return _multiplied(weighed, F.coalesce("n_copies", F.lit(1))).drop("n_copies")
+    return _times_copies(totals.join(copies, "barcode", "left").fillna(1, "n_copies"), TOTALS)
 
 
 def sum_by_product(sums: DataFrame, barcode_map: DataFrame, *keys: str) -> DataFrame:
     """Regroup sums and counts from ``barcode`` and further keys to ``qr`` and the same keys."""
     amounts = [name for name in sums.columns if name not in ("barcode", *keys)]
-    return (
-        skew_join(sums, product_links(barcode_map), ["barcode"])
-        .groupBy("qr", *keys)
-        .agg(*(F.sum(F.col(name) * F.col("n_copies")).alias(name) for name in amounts))
-    )
+    linked = link_totals(sums, barcode_map, amounts=amounts)
+    return linked.groupBy("qr", *keys).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
 def product_totals(lines: DataFrame, barcode_map: DataFrame, *keys: str) -> DataFrame:
@@ -68,5 +70,6 @@ def catalog_coverage(barcode_map: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _multiplied(totals: DataFrame, factor: Column) -> DataFrame:
-    return totals.withColumns({name: F.col(name) * factor for name in TOTALS})
+def _times_copies(totals: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    n_copies = F.col("n_copies")
+    return totals.withColumns({name: F.col(name) * n_copies for name in amounts}).drop("n_copies")

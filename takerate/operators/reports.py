@@ -1,22 +1,21 @@
 """Assemble the two wide reports.
 
-Both start from totals per barcode and day. Those may be computed from the lines or read from the
-table that ``jobs.daily_totals`` maintains; days outside the period are ignored.
+Both start from the period's totals per barcode and day. Those may be computed from the lines or
+read from the table that ``jobs.daily_totals`` maintains.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from takerate.operators.attributes import describe_barcodes
 from takerate.operators.joins import strict_lookup
 from takerate.operators.layout import REPORT_LABELS, laid_out, with_sheet_constants
 from takerate.operators.lines import kept_lines
-from takerate.operators.mapping import first_rows, link_totals, weigh_by_mapping
+from takerate.operators.mapping import first_rows, sum_by_product, weigh_by_mapping
 from takerate.operators.period import Period
 from takerate.operators.series import gather_days, widen_days
-from takerate.operators.totals import line_totals, merge_totals, period_metrics
+from takerate.operators.totals import line_totals, period_metrics
 from takerate.session import checkpoint
 from takerate.sources.tables import PRODUCT_ATTRIBUTES
 
@@ -34,8 +33,7 @@ def product_report(
     A reported qr that the catalog lacks is left out, or fails the query if ``strict``. Attribute
     columns that the catalog lacks are left out.
     """
-    in_period = daily_totals.where(period.contains(F.col("rr_dt")))
-    by_product = merge_totals(link_totals(in_period, barcode_map), "qr", "rr_dt")
+    by_product = sum_by_product(daily_totals, barcode_map, "rr_dt")
     figures = gather_days(by_product, "qr").select("qr", *period_metrics(), "by_day")
     catalog = first_rows(products, "qr", *(a for a in PRODUCT_ATTRIBUTES if a in products.columns))
     if strict:
@@ -52,8 +50,7 @@ def barcode_report(
 
     ``attributes`` is what ``describe_barcodes`` gives for the lines of the same period.
     """
-    in_period = daily_totals.where(period.contains(F.col("rr_dt")))
-    weighed = weigh_by_mapping(gather_days(in_period, "barcode"), barcode_map)
+    weighed = weigh_by_mapping(gather_days(daily_totals, "barcode"), barcode_map)
     figures = weighed.select("barcode", *period_metrics(), "by_day")
     described = figures.join(attributes, "barcode", "left")
     return _finish(described, "barcode", period)

@@ -76,6 +76,6 @@ def into_trailing_windows(
     """
     earliest = F.greatest("rr_dt", day_literal(first_end))
     latest = F.least(F.date_add("rr_dt", days - 1), day_literal(last_end))
-    steps = F.explode(F.sequence(F.lit(0), F.datediff(latest, earliest)))
-    copies = daily.where(earliest <= latest).withColumn("_step", steps)
+    steps = F.when(earliest <= latest, F.sequence(F.lit(0), F.datediff(latest, earliest)))
+    copies = daily.withColumn("_step", F.explode(steps))
     return copies.withColumn("window_end", F.date_add(earliest, "_step")).drop("_step")

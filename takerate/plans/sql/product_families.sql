@@ -1,4 +1,4 @@
-WITH RECURSIVE ties AS (
+WITH ties AS (
     SELECT barcode, 'qr' AS kind, qr AS tie FROM map_rows WHERE barcode <> ''
     UNION
     SELECT barcode, 'nm_id', nm_id FROM text_lines WHERE barcode <> ''

@@ -1,5 +1,5 @@
 -- The tables with '' for null text, and the lines typed, windowed and mapped.
-WITH text_lines AS (
+WITH RECURSIVE text_lines AS (
     SELECT row_id, coalesce(COLUMNS(* EXCLUDE (row_id, loaded_at)), ''), loaded_at FROM operations
 ),
 map_rows AS (SELECT row_id, coalesce(COLUMNS(* EXCLUDE (row_id)), '') FROM barcode_map),

@@ -20,6 +20,7 @@ def test_period_and_types_reach_the_scan_and_unused_columns_do_not(spark, large_
 
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(rr_dt,\d{4}-\d\d-\d\d\)", plan)
     assert re.search(r"PushedFilters:.*In\(supplier_oper_name", plan)
+    assert not re.search(r"Condition :.*RLIKE", plan)
     for unused in ("description", "rrd_id", "loaded_at", "cost_price"):
         assert unused not in plan
     assert_native_equi_joins(report)
