@@ -1,12 +1,14 @@
-"""Stop a job at a chosen point, as a lost machine would."""
+"""Disturb a running job as a lost machine would."""
 
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 @contextmanager
@@ -23,3 +25,23 @@ def stopping_at(owner: object, function: str, call_no: int = 1) -> Iterator[None
         patch.setattr(owner, function, stop_or_run)
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, times: int = 3) -> Iterator[None]:
+    """Make Spark forget all shuffle output a few times, as it does when an executor is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not finished.wait(0.5):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

@@ -1,4 +1,4 @@
-"""Properties of the physical plans that small results cannot show."""
+"""What matters on a cluster and does not show in results: plans, hot keys and lost work."""
 
 import re
 from types import SimpleNamespace
@@ -6,11 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from takerate.crosscheck import sql_for
+from takerate.jobs.listings import card_version_history
 from takerate.operators.joins import salted_join, skew_join
 from takerate.operators.lines import priced_sales
 from takerate.plans import claims, profitability, reports
 from takerate.session import shared_folder, work_folder
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same_table, run_sql
+from tests.failing import losing_shuffle_output
 from tests.plans import assert_native_equi_joins, plan_of
 
 
@@ -82,6 +85,16 @@ def test_lines_are_not_shuffled_to_meet_small_sheets(spark, large_source):
     assert "hashpartitioning" not in plan_of(reports.enrich_operations(spark, large_source))
 
 
+@pytest.mark.parametrize(
+    "query", [profitability.revenue_abc_classes, claims.overcharged_sales, card_version_history]
+)
+def test_results_survive_the_loss_of_shuffle_output(spark, spark_settings, messy_source, query):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    expected = run_sql(messy_source, sql_for(query))
+    with losing_shuffle_output(spark):
+        assert_same_table(query(spark, messy_source), expected)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = shared_folder(spark)
     assert folder == spark.conf.get("spark.checkpoint.dir", folder)

@@ -25,10 +25,14 @@ class Landing:
         self.folder = folder
         self.first_row_ids = itertools.count(100, 100)
 
-    def deliver(self, live, *rows):
+    def put(self, live, *rows):
         first = next(self.first_row_ids)
-        delivery = arrow_table(live.arrival_table, rows, first)
-        pq.write_table(delivery, self.folder / f"{first}.parquet")
+        hidden = self.folder / f"_{first}.parquet"
+        pq.write_table(arrow_table(live.arrival_table, rows, first), hidden)
+        hidden.rename(self.folder / f"{first}.parquet")
+
+    def deliver(self, live, *rows):
+        self.put(live, *rows)
         self.resume(live)
 
     def resume(self, live):
@@ -154,6 +158,19 @@ def test_unmapped_barcode_alerts_once_in_the_batch_of_its_first_line(
     assert_rows(alerts, [("B9", 103, 0), ("B8", 201, 1)])
 
 
+def test_running_stream_picks_up_each_delivery(spark, landing, target, barcode_map):
+    live = UnmappedAlerts(spark, target, barcode_map)
+    running = live.start(read_arrivals(spark, str(landing.folder)), every="200 milliseconds")
+    try:
+        for barcode in ("B8", "B9"):
+            landing.put(live, line(barcode))
+            running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(live.read().select("barcode"), [("B8",), ("B9",)])
+
+
 def test_rate_alerts_remember_only_the_latest_sales(spark, landing, target):
     def sales(*rates, barcode="B1"):
         return [line(barcode, pay=str(100 - rate)) for rate in rates]
