@@ -14,7 +14,7 @@ from takerate.functions.cells import day_fault
 from takerate.operators.lines import type_lines, with_iso_days
 from takerate.session import work_folder
 from takerate.sinks.partitions import PartitionedTable
-from takerate.sources.tables import LINE_COLUMNS, read_table, require_columns
+from takerate.sources.tables import LINE_COLUMNS, check_table, read_table
 
 
 def ingest_operations(
@@ -25,9 +25,8 @@ def ingest_operations(
     Lines whose ``row_id`` is already stored are skipped, so a rerun, also after a failure, adds no
     duplicates. Returns all lines of both tables with their ``status``.
     """
-    operations = read_table(spark, source, "operations")
-    require_columns(operations, "operations", ("row_id", *LINE_COLUMNS))
-    operations = with_iso_days(operations, day_format)
+    check_table(spark, source, "operations", LINE_COLUMNS)
+    operations = with_iso_days(read_table(spark, source, "operations"), day_format)
     target = target or work_folder(spark, "ingest")
 
     sifted = operations.withColumn("reason", day_fault(F.col("rr_dt")))

@@ -21,7 +21,7 @@ from takerate.operators.reports import ReportPair
 from takerate.operators.stages import STAGE_SCHEMA, stage_counts
 from takerate.sinks.partitions import BatchLog
 from takerate.sinks.snapshots import SnapshotTable
-from takerate.sources.tables import REPORT_SHEETS, read_table, require_columns
+from takerate.sources.tables import REPORT_SHEETS, check_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -39,18 +39,20 @@ def run_nightly(
     run_no: int | None = None,
     days: int = REPORT_DAYS,
     strict: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Publish both reports for the same period and return the run's log.
 
     Run numbers must rise; the default is today's UTC date as ``YYYYMMDD``. Starting a run again
     does only what it has not yet finished, from the input that it froze, and readers see the
-    previous reports until then.
+    previous reports until then. Turn ``line_breaks`` off if no cell of the operations export holds
+    one: even a single huge file is then read in parallel.
     """
     if run_no is None:
         run_no = int(datetime.now(UTC).strftime("%Y%m%d"))
     run_log = BatchLog(spark, f"{target}/run_log", STAGE_SCHEMA, by="run_no")
     if not run_log.has(run_no):
-        sheets = _freeze_sheets(spark, source, target, run_no)
+        sheets = _freeze_sheets(spark, source, target, run_no, line_breaks)
         period = report_period(sheets["operations"], days)
         pair = ReportPair(**sheets, period=period, strict=strict)
         counts = {}
@@ -64,17 +66,16 @@ def run_nightly(
 
 
 def _freeze_sheets(
-    spark: SparkSession, source: str, target: str, run_no: int
+    spark: SparkSession, source: str, target: str, run_no: int, line_breaks: bool
 ) -> dict[str, DataFrame]:
     frozen = {name: SnapshotTable(spark, f"{target}/sheets/{name}") for name in REPORT_SHEETS}
     latest_run = max(table.version() for table in frozen.values())
     if latest_run > run_no:
         raise ValueError(f"run {run_no} cannot go on: run {latest_run} has started since")
-    pending = {
-        name: read_table(spark, source, name) for name in frozen if not frozen[name].has(run_no)
-    }
-    for name, sheet in pending.items():
-        require_columns(sheet, name, REPORT_SHEETS[name])
-    for name, sheet in pending.items():
+    pending = [name for name, table in frozen.items() if not table.has(run_no)]
+    for name in pending:
+        check_table(spark, source, name, REPORT_SHEETS[name])
+    for name in pending:
+        sheet = read_table(spark, source, name, line_breaks=line_breaks or name != "operations")
         frozen[name].publish(sheet, run_no)
     return {name: table.read() for name, table in frozen.items()}

@@ -22,10 +22,11 @@ CHUNK_ROWS = 50_000
 IDS_PER_PARTITION = 2**33
 
 
-def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1, without gaps."""
+def with_sum_before(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+    """Give each row the sum of an amount over all earlier rows."""
     sliced = _slice(rows, order)
-    return sliced.select(*rows.columns, _position(sliced).alias(name))
+    before, _ = _running_sum(sliced, amount)
+    return sliced.select(*rows.columns, before.alias(name))
 
 
 def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -43,8 +44,7 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: s
 def with_running_share(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     """Rank all rows in ``place`` and give the amount's share held by earlier ones."""
     sliced = _slice(rows, order)
-    in_earlier_slices, grand_total = _carried(sliced, F.sum(amount))
-    before = in_earlier_slices + _sum_before(amount, ["_slice"], "_index")
+    before, grand_total = _running_sum(sliced, amount)
     share = F.try_divide(before, F.lit(grand_total)).alias("share_before")
     return sliced.select(*rows.columns, _position(sliced).alias("place"), share)
 
@@ -62,7 +62,8 @@ def with_look_back(
     The ordered rows are cut into chunks of a fixed size, and the last rows of each chunk are lent
     to the next so that its first rows can see them.
     """
-    numbered = with_position(rows, [*group, *order], "_position")
+    sliced = _slice(rows, [*group, *order])
+    numbered = sliced.select(*rows.columns, _position(sliced).alias("_position"))
     own_chunk = F.expr(f"_position div {chunk_rows}")
     last_chunk = F.expr(f"(_position + {reach}) div {chunk_rows}")
     lent = numbered.withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
@@ -84,6 +85,11 @@ def _position(sliced: DataFrame) -> Column:
     return rows_before + F.col("_index") + 1
 
 
+def _running_sum(sliced: DataFrame, amount: str) -> tuple[Column, float]:
+    in_earlier_slices, grand_total = _carried(sliced, F.sum(amount))
+    return in_earlier_slices + _sum_before(amount, ["_slice"], "_index"), grand_total
+
+
 def _carried(sliced: DataFrame, total: Column) -> tuple[Column, float]:
     """A total over the slices before each row's own, and over all. One value a slice is fetched."""
     totals = dict(sliced.groupBy("_slice").agg(total).collect())

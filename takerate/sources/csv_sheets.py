@@ -6,7 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.operators.ordered import with_position
+from takerate.operators.ordered import with_sum_before
+from takerate.session import materialize
 
 # The dialect that spreadsheets exchange: UTF-8, with quotes inside a cell doubled.
 DIALECT = {
@@ -18,14 +19,15 @@ DIALECT = {
 }
 
 
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
     """A CSV file or folder as an all-text table with ``''`` for blanks, named by its header.
 
-    An empty source gives a table without columns. Cells may hold line breaks, so one file is read
-    by one task: deliver a large sheet as many files. These must all have the same distinct names
-    in their headers, or the read fails rather than mix up columns.
+    A file whose cells may hold ``line_breaks`` cannot be split between tasks, so a large sheet
+    should either have none or come as many files. Such files must all have the same distinct names
+    in their headers, or the read fails rather than mix up columns. An empty source gives a table
+    without columns.
     """
-    reader = spark.read.options(header=True, multiLine=True, **DIALECT)
+    reader = spark.read.options(header=True, multiLine=line_breaks, **DIALECT)
     try:
         cells = reader.csv(path)
     except AnalysisException as error:
@@ -43,7 +45,15 @@ def with_source_order(sheet: DataFrame) -> DataFrame:
     """Give a sheet just read a numeric ``row_id``: its own, or the rows' order in its files."""
     if "row_id" in sheet.columns:
         return sheet.withColumn("row_id", F.col("row_id").cast("bigint"))
-    if len(sheet.inputFiles()) <= 1:
-        return sheet.withColumn("row_id", F.monotonically_increasing_id())
-    places = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
-    return with_position(sheet.withColumns(places), list(places), "row_id").drop(*places)
+    places = {
+        "_file": F.input_file_name(),
+        "_block": F.input_file_block_start(),
+        "_line": F.monotonically_increasing_id(),
+    }
+    # Ids are consecutive within a block of a file, so shifting each block spares sorting the rows.
+    rows, block = materialize(sheet.withColumns(places)), ["_file", "_block"]
+    sizes = rows.groupBy(*block).agg(F.count("*").alias("size"), F.min("_line").alias("first"))
+    shift = (F.col("rows_before") + 1 - F.col("first")).alias("_shift")
+    shifts = materialize(with_sum_before(sizes, block, "size", "rows_before").select(*block, shift))
+    numbered = rows.join(shifts, block).withColumn("row_id", F.col("_line") + F.col("_shift"))
+    return numbered.drop(*places, "_shift")

@@ -71,19 +71,27 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 
 
-def read_table(spark: SparkSession, source: str, name: str = "operations") -> DataFrame:
+def read_table(
+    spark: SparkSession, source: str, name: str = "operations", *, line_breaks: bool = True
+) -> DataFrame:
     """One table of a collection, by default the settlement lines.
 
     ``source`` is a folder that holds ``NAME.parquet`` or the sheet export ``NAME.csv``, each a
     file or a folder of files, or it is ``catalog:DATABASE`` for tables in Spark's catalog.
+    ``line_breaks`` says whether the cells of an export may hold any.
     """
-    if source.startswith(CATALOG_PREFIX):
-        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-    if files.exists(spark, f"{source}/{name}.parquet"):
-        return spark.read.parquet(f"{source}/{name}.parquet")
-    if files.exists(spark, f"{source}/{name}.csv"):
-        return _as_table(read_sheet(spark, f"{source}/{name}.csv"))
-    raise FileNotFoundError(f"{source} holds neither {name}.parquet nor {name}.csv")
+    table, is_export = _open(spark, source, name, line_breaks)
+    if is_export:
+        table = with_source_order(table)
+        if "loaded_at" in table.columns:
+            table = table.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+    return table
+
+
+def check_table(spark: SparkSession, source: str, name: str, required: Iterable[str]) -> None:
+    """Raise unless a table exists and has the required columns. None of its rows is read."""
+    table, is_export = _open(spark, source, name)
+    require_columns(table, name, required if is_export else ("row_id", *required))
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -109,8 +117,15 @@ def require_columns(table: DataFrame, name: str, required: Iterable[str]) -> Non
         raise MissingColumnsError(f"{name} lacks the columns {', '.join(missing)}")
 
 
-def _as_table(sheet: DataFrame) -> DataFrame:
-    table = with_source_order(sheet).withColumnsRenamed(SHEET_HEADERS)
-    if "loaded_at" in table.columns:
-        table = table.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
-    return table
+def _open(
+    spark: SparkSession, source: str, name: str, line_breaks: bool = True
+) -> tuple[DataFrame, bool]:
+    """A table as it is stored, and whether it is a sheet export."""
+    if source.startswith(CATALOG_PREFIX):
+        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), False
+    if files.exists(spark, f"{source}/{name}.parquet"):
+        return spark.read.parquet(f"{source}/{name}.parquet"), False
+    if files.exists(spark, f"{source}/{name}.csv"):
+        sheet = read_sheet(spark, f"{source}/{name}.csv", line_breaks=line_breaks)
+        return sheet.withColumnsRenamed(SHEET_HEADERS), True
+    raise FileNotFoundError(f"{source} holds neither {name}.parquet nor {name}.csv")

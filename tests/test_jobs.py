@@ -21,8 +21,8 @@ from takerate.sinks import snapshots
 from takerate.sinks.csv_sheets import write_sheet
 from takerate.sinks.partitions import MergedTable
 from takerate.sinks.snapshots import SnapshotTable
-from takerate.sources.tables import MissingColumnsError, read_table
-from tests.building import LOGISTICS, PENALTY, day, line, moment, table
+from takerate.sources.tables import LINE_COLUMNS, REPORT_SHEETS, MissingColumnsError, read_table
+from tests.building import LOGISTICS, PENALTY, SALE, day, line, moment, table
 from tests.comparing import assert_rows, rows_of
 from tests.failing import stopping_at
 from tests.plans import plan_of
@@ -87,6 +87,27 @@ def test_restarted_night_finishes_from_the_input_that_it_froze(spark, make_sourc
         run_nightly(spark, later_source, target, run_no=0)
 
 
+def test_night_runs_from_bare_spreadsheet_exports(spark, tmp_path, target):
+    exports = {
+        "operations": [
+            LINE_COLUMNS,
+            ("B1", "N1", "first", "Mugs", SALE, day(1), "100", "80,5", "5"),
+            ("B1", "N1", "second", "Mugs", SALE, day(1), "100", "80", "5"),
+        ],
+        "barcode_map": [("barcode", "qr", "costPrice"), ("B1", "Q1", "")],
+        "products": [REPORT_SHEETS["products"], ("Q1", "", "", "", AWKWARD_NAME, "")],
+        "cards": [("nmID", "createdAt", "updatedAt", "photos"), ("N1", "", "", '[{"big":"b"}]')],
+    }
+    for name, rows in exports.items():
+        with open(tmp_path / f"{name}.csv", "w", encoding="utf-8", newline="") as export:
+            csv.writer(export).writerows(rows)
+
+    run_nightly(spark, str(tmp_path), target, strict=True, line_breaks=False)
+    report = published_report(spark, target, "barcode").read()
+    shown = report.select("product", "sa_name", "photo_link", "commission_sum")
+    assert_rows(shown, [(AWKWARD_NAME, "first", "b", 39.5)])
+
+
 def test_missing_column_stops_jobs_before_any_write(spark, tmp_path, target):
     exports = str(tmp_path / "exports")
     for name, rows in SHOP.items():

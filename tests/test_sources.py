@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from takerate.jobs.workbooks import load_named_sheet, load_product_sheets, summary_per_workbook
 from takerate.sources.csv_sheets import read_sheet
@@ -21,7 +22,7 @@ def test_spreadsheet_export_loads_as_text_in_source_order(spark, tmp_path):
     cards = read_table(spark, str(tmp_path), "cards")
 
     assert cards.columns == ["nmid", "created_at", "a.b", "row_id"]
-    assert rows_of(cards) == [("007", "", 'x, "y"', 0), ("", "", "", 1), ("#1", " null ", "", 2)]
+    assert rows_of(cards) == [("007", "", 'x, "y"', 1), ("", "", "", 2), ("#1", " null ", "", 3)]
 
 
 def test_blank_and_repeated_headers_do_not_stop_a_sheet(spark, tmp_path):
@@ -36,6 +37,19 @@ def test_rows_of_several_files_are_numbered_by_file_name(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "products"), [(f"Q{n}", n) for n in range(1, 40)])
 
 
+def test_one_large_file_without_line_breaks_is_split_and_keeps_its_order(
+    spark, spark_settings, tmp_path
+):
+    spark_settings({"spark.sql.files.maxPartitionBytes": "3k"})
+    export = tmp_path / "products.csv"
+    export.write_text("qr,product\n" + "".join(f'Q{n},"a, ""b"""\n' for n in range(1, 2001)))
+
+    sheet = read_sheet(spark, str(export), line_breaks=False)
+    assert sheet.select(F.spark_partition_id()).distinct().count() > 8
+    products = read_table(spark, str(tmp_path), "products", line_breaks=False)
+    assert_rows(products, [(f"Q{n}", 'a, "b"', n) for n in range(1, 2001)])
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     write_files(tmp_path / "sheet", a="barcode,qr\n1,Q1\n", b="qr,barcode\nQ2,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -44,9 +58,10 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("contents", [{}, {"a": ""}])
 def test_empty_source_loads_as_an_empty_table(spark, tmp_path, contents):
-    write_files(tmp_path / "sheet", **contents)
-    sheet = read_sheet(spark, str(tmp_path / "sheet"))
+    write_files(tmp_path / "cards.csv", **contents)
+    sheet = read_sheet(spark, str(tmp_path / "cards.csv"))
     assert (sheet.columns, sheet.count()) == ([], 0)
+    assert read_table(spark, str(tmp_path), "cards").isEmpty()
 
 
 def test_tables_can_come_from_the_catalog(spark):
