@@ -33,6 +33,11 @@ def parse_day(cell: Column) -> Column:
     return F.when(cell.rlike(ISO_DAY), cell.try_cast("date"))
 
 
+def without_time(cell: Column) -> Column:
+    """A date cell up to the separator after its day. ``parse_day`` reads the two alike."""
+    return F.substring(cell, 1, len("YYYY-MM-DDT"))
+
+
 def parse_formatted_day(cell: Column, day_format: str) -> Column:
     """The date of text that is exactly in a Spark datetime format, such as ``dd.MM.yyyy``."""
     day = F.try_to_date(cell, day_format)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from takerate.functions.cells import parse_day, parse_formatted_day, parse_number
+from takerate.functions.cells import parse_day, parse_formatted_day, parse_number, without_time
 from takerate.functions.commission import (
     TYPES,
     OperationTypes,
@@ -60,10 +60,21 @@ def report_period(
     later scans skip older data and lets the wide reports name their columns.
     """
     if anchor is None:
-        anchor = operations.agg(F.max(_day(operations))).first()[0]
+        anchor = latest_day(operations).first().anchor_day
     return Period(anchor, days)
 
 
+def latest_day(operations: DataFrame) -> DataFrame:
+    """One row whose ``anchor_day`` is the latest day of any line; null if none has a day."""
+    cells = operations.select("rr_dt")
+    if not _has_typed_days(operations):
+        cells = cells.select(without_time(F.col("rr_dt")).alias("rr_dt"))
+    # Days repeat, and parsing each distinct one once saves over a third of this pass. Directly
+    # under ``max`` Spark would drop the ``distinct`` as redundant, hence the limit.
+    days = cells.distinct().select(_day(operations).alias("day"))
+    return days.orderBy(F.desc("day")).limit(1).agg(F.max("day").alias("anchor_day"))
+
+
 def type_lines(operations: DataFrame) -> DataFrame:
     """Turn ``rr_dt`` into a date, the three amount cells into numbers and null text into ``''``."""
     unparsed = {name: cell for name, cell in AMOUNT_CELLS.items() if name not in operations.columns}

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from takerate.functions import cells
 from takerate.functions.commission import TYPES
 from takerate.functions.photos import photo_link_from_json, photo_link_from_list
-from takerate.operators.lines import AMOUNT_CELLS, report_period, select_lines, type_lines
+from takerate.operators.lines import (
+    AMOUNT_CELLS,
+    latest_day,
+    report_period,
+    select_lines,
+    type_lines,
+)
 from takerate.operators.period import REPORT_DAYS
 from takerate.sources.tables import LINE_COLUMNS, read_table, read_tables, require_columns
 
@@ -49,8 +55,7 @@ def parse_day(spark: SparkSession, source: str) -> DataFrame:
 
 def agg_anchor_date(spark: SparkSession, source: str) -> DataFrame:
     """The day on which the reports end: the latest of any line, whatever its type."""
-    lines = type_lines(read_table(spark, source, "operations"))
-    return lines.agg(F.max("rr_dt").alias("anchor_day"))
+    return latest_day(read_table(spark, source, "operations"))
 
 
 def window_bounds(spark: SparkSession, source: str, *, days: int = REPORT_DAYS) -> DataFrame:

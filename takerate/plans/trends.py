@@ -141,10 +141,10 @@ def sales_gaps(spark: SparkSession, source: str, *, min_days: int = WEEK) -> Dat
     They explain the zeros in the daily reports. A gap that lasts to the anchor ``is_open``.
     """
     operations = read_table(spark, source, "operations")
-    latest_day = report_period(operations).last_day()
+    anchor = report_period(operations).last_day()
     sales = dated_lines(operations, TYPES.sales).where(F.col("barcode") != "")
     next_sale = F.lead("rr_dt").over(Window.partitionBy("barcode").orderBy("rr_dt"))
-    gap_end = F.coalesce(F.date_sub("next_sale", 1), latest_day)
+    gap_end = F.coalesce(F.date_sub("next_sale", 1), anchor)
     return (
         sales.select("barcode", "rr_dt")
         .distinct()

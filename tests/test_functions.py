@@ -47,6 +47,7 @@ def test_days_ignore_time_and_offset(spark):
     no_day += [" 2024-01-05", "2024-01-05\n", "2024-01-055", "2024-01-05x", "0000-01-01"]
     expected = dict.fromkeys(same_day, date(2024, 1, 5)) | dict.fromkeys(no_day)
     assert_reads(spark, cells.parse_day, expected)
+    assert_reads(spark, lambda cell: cells.parse_day(cells.without_time(cell)), expected)
 
 
 def test_day_faults(spark):
