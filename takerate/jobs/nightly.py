@@ -43,13 +43,15 @@ def run_nightly(
 ) -> DataFrame:
     """Publish both reports for the same period and return the run's log.
 
-    Run numbers must rise; the default is today's UTC date as ``YYYYMMDD``. Starting a run again
-    does only what it has not yet finished, from the input that it froze, and readers see the
-    previous reports until then. Turn ``line_breaks`` off if no cell of the operations export holds
-    one: even a single huge file is then read in parallel.
+    Starting a run again does only what it has not yet finished, from the input that it froze, and
+    readers see the previous reports until then. To take in corrected input, give a higher
+    ``run_no``. The default, today's UTC date as ``YYYYMMDD00``, leaves room for that.
+
+    Turn ``line_breaks`` off if no cell of the operations export holds one: even a single huge file
+    is then read in parallel.
     """
     if run_no is None:
-        run_no = int(datetime.now(UTC).strftime("%Y%m%d"))
+        run_no = int(datetime.now(UTC).strftime("%Y%m%d00"))
     run_log = BatchLog(spark, f"{target}/run_log", STAGE_SCHEMA, by="run_no")
     if not run_log.has(run_no):
         sheets = _freeze_sheets(spark, source, target, run_no, line_breaks)

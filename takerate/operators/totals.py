@@ -18,7 +18,6 @@ TOTALS_SCHEMA = (
     "n_lines bigint, commission_sum double, rate_sum double, rate_n bigint,"
     " spp_sum double, spp_n bigint"
 )
-PERIOD_METRICS = ("commission_sum", "rk_avg", "spp_avg", "kvv")
 DAY_METRICS = ("rk", "spp", "total")
 
 

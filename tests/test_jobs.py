@@ -108,6 +108,16 @@ def test_night_runs_from_bare_spreadsheet_exports(spark, tmp_path, target):
     assert_rows(shown, [(AWKWARD_NAME, "first", "b", 39.5)])
 
 
+def test_strict_night_publishes_nothing_until_the_catalog_is_corrected(spark, make_source, target):
+    with pytest.raises(Exception, match="qr 'unknown' is not in products"):
+        run_nightly(spark, make_source(**SHOP), target, run_no=1, strict=True)
+    assert not any(published_report(spark, target, key).has(0) for key in ("qr", "barcode"))
+
+    corrected = make_source(**SHOP | {"products": [*SHOP["products"], ("unknown",)]})
+    run_nightly(spark, corrected, target, run_no=2, strict=True)
+    assert published_report(spark, target, "qr").read().count() == 3
+
+
 def test_missing_column_stops_jobs_before_any_write(spark, tmp_path, target):
     exports = str(tmp_path / "exports")
     for name, rows in SHOP.items():
