@@ -17,8 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into whichever of itself and its neighbours has the lowest hash.
     The graph shrinks by a constant factor on average, so even a long chain takes a logarithmic
-    number of passes, and finished components cost nothing further. Nodes whose only edges are
-    loops are left out.
+    number of passes, and finished components cost nothing further. The first pass goes by the
+    nodes' own order instead, which finishes every star around its smallest node at once. Nodes
+    whose only edges are loops are left out.
     """
     merges: list[DataFrame] = []
     edges = _simplified(edges)
@@ -41,9 +42,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+    ranks = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ("a", "b")}
     ranked_ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
+        F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items()
     ]
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("offer")

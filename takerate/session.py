@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Intermediate tables may have rows of megabytes, so their row groups are small and checked often.
+STEP_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -65,10 +74,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the optimizer's size estimate, which every join multiplies. A table has
     its true size, so a small one is broadcast before the other side of a join is shuffled, and
     estimates cannot grow in a loop until planning stalls. Its readers can also skip columns.
+    The shuffles that led to the table are freed at once, as nothing can need them again.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "step")
-    rows.write.parquet(path)
+    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.options(**STEP_OPTIONS).parquet(path)
     file_system, location = files.locate(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from takerate.crosscheck import with_typed_tables
-from takerate.sources.tables import SCHEMAS
 
 
 def run_sql(source: str, statement: str) -> pa.Table:
     """The result of a complete statement."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.read_parquet(f"{source}/{name}.parquet").create_view(name)
+        for path in Path(source).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
