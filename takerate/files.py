@@ -32,6 +32,19 @@ def marks(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [entry.getPath().getName().removeprefix(prefix) for entry in entries]
 
 
+def marks_below(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The ``marks`` of all the folders in a folder."""
+    names = marks(spark, folder, "")
+    return [mark for name in names for mark in marks(spark, f"{folder}/{name}", prefix)]
+
+
+def sizes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under a path, and their bytes."""
+    file_system, location = locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def claim(spark: SparkSession, folder: str, name: str) -> str:
     """The path of an output in a folder, refusing one that holds data written by someone else.
 

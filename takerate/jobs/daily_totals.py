@@ -7,44 +7,105 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.operators.lines import dated_lines, latest_load, report_period
-from takerate.operators.period import REPORT_DAYS
+from takerate import files
+from takerate.functions.digests import row_digest, table_digest
+from takerate.operators.joins import skew_join
+from takerate.operators.lines import dated_lines, report_period, type_lines, with_iso_days
+from takerate.operators.period import REPORT_DAYS, Period
 from takerate.operators.reports import product_report
 from takerate.operators.totals import TOTALS_SCHEMA, line_totals, merge_totals
 from takerate.session import work_folder
+from takerate.sinks.deliveries import AmbiguousLinesError
 from takerate.sinks.partitions import MergedTable
-from takerate.sources.tables import read_table, read_tables
+from takerate.sources.csv_sheets import is_numbered_by_position
+from takerate.sources.tables import empty_table, read_table, read_tables
 
 KEYS = ("barcode", "rr_dt")
+LOADS_SCHEMA = "loaded_at timestamp, last_row_id bigint, digest decimal(38, 0), last_day date"
+BATCH_MARK = "_batch_"
 
 
 class DailyTotals:
-    """Additive totals stored by day. Loads must show up whole and in ``loaded_at`` order."""
+    """Additive totals stored by day, with a record of the loads that they hold.
+
+    Loads may show up in any order, and a load may grow by lines with higher row ids. Lines without
+    a readable ``loaded_at`` form one more load.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._table = MergedTable(spark, path, f"barcode string, rr_dt date, {TOTALS_SCHEMA}")
+        # A refresh notes its loads before it commits, so the record before it must stay intact.
+        self._records = [f"{path}/_loads/even", f"{path}/_loads/odd"]
 
     def refresh(self, operations: DataFrame) -> None:
-        """Add the loads that are not yet applied, rewriting only the days that they touch."""
-        loaded_at = F.col("loaded_at")
-        # A batch is named after its latest load, so the highest name says how far the table is.
-        applied = max(map(int, self._table.applied_batches()), default=None)
-        if applied is not None:
-            operations = operations.where(loaded_at > F.timestamp_micros(F.lit(applied)))
-        latest = latest_load(operations)
-        if latest is not None:
-            lines = dated_lines(operations.where(loaded_at <= F.timestamp_micros(F.lit(latest))))
-            totals = line_totals(lines, *KEYS)
-            self._table.merge(latest, totals, lambda rows: merge_totals(rows, *KEYS))
+        """Add the lines that are not yet applied, rewriting only the days that they touch.
+
+        Raises before any write if the applied part of a load is present but no longer the same.
+        """
+        if is_numbered_by_position(operations):
+            by_content = row_digest(operations.drop("row_id").columns)
+            operations = operations.withColumn("row_id", by_content)
+        batch, applied = self._applied_loads()
+        fresh = _not_applied(operations, applied)
+        if fresh is None:
+            return
+        added = type_lines(fresh).select("loaded_at", "row_id", F.xxhash64("row_id"), "rr_dt")
+        loads = applied.union(added).groupBy("loaded_at")
+        record = loads.agg(F.max("last_row_id"), table_digest(F.col("digest")), F.max("last_day"))
+        folder = self._records[(batch + 1) % 2]
+        record.toDF(*applied.columns).write.mode("overwrite").parquet(folder)
+        files.touch(self._spark, f"{folder}/{BATCH_MARK}{batch + 1}")
+        totals = line_totals(dated_lines(fresh), *KEYS)
+        self._table.merge(batch + 1, totals, lambda rows: merge_totals(rows, *KEYS))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def period(self, days: int = REPORT_DAYS, anchor: date | None = None) -> Period:
+        """The period ending on ``anchor``, by default the latest day of any line applied."""
+        _, applied = self._applied_loads()
+        return report_period(applied.select(F.col("last_day").alias("rr_dt")), days, anchor)
+
+    def _applied_loads(self) -> tuple[int, DataFrame]:
+        """The number of the last refresh that was committed, and its record of all loads."""
+        marks = (files.marks(self._spark, folder, BATCH_MARK) for folder in self._records)
+        batch = max((int(n) for found in marks for n in found if self._table.has(n)), default=-1)
+        if batch < 0:
+            return batch, empty_table(self._spark, LOADS_SCHEMA)
+        return batch, self._spark.read.schema(LOADS_SCHEMA).parquet(self._records[batch % 2])
+
 
-def update_daily_totals(spark: SparkSession, source: str, target: str) -> DataFrame:
+def _not_applied(operations: DataFrame, applied: DataFrame) -> DataFrame | None:
+    """The lines beyond the record, if any. Finding them reads only ``loaded_at`` and ``row_id``."""
+    load = F.struct("loaded_at")
+    record = applied.select(load.alias("load"), "last_row_id", "digest")
+    marked = skew_join(operations.withColumn("load", load), record, ["load"], "left")
+    is_new = F.isnull("last_row_id") | (F.col("row_id") > F.col("last_row_id"))
+    found = table_digest(F.when(~is_new, F.xxhash64("row_id")))
+    loads = marked.groupBy("loaded_at", "digest").agg(
+        F.bool_or(is_new).alias("has_new"),
+        ((found != 0) & (found != F.col("digest"))).alias("has_changed"),
+    )
+    n_new, earliest, n_changed, changed = loads.agg(
+        F.count_if("has_new"),
+        F.min(F.when(F.col("has_new"), F.unix_micros("loaded_at"))),
+        F.count_if("has_changed"),
+        F.min(F.when(F.col("has_changed"), F.col("loaded_at"))).cast("string"),
+    ).first()
+    if n_changed:
+        raise AmbiguousLinesError(f"the load of {changed} has changed since it was applied")
+    # Spelt out, the earliest new load lets Parquet skip the history.
+    since = F.col("loaded_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+    return marked.where((since | F.isnull("loaded_at")) & is_new) if n_new else None
+
+
+def update_daily_totals(
+    spark: SparkSession, source: str, target: str, *, day_format: str | None = None
+) -> DataFrame:
     """Bring the totals at the target up to date with the source's loads; return the totals."""
     totals = DailyTotals(spark, target)
-    totals.refresh(read_table(spark, source, "operations"))
+    totals.refresh(with_iso_days(read_table(spark, source), day_format))
     return totals.read()
 
 
@@ -55,6 +116,7 @@ def report_from_daily_totals(
     *,
     days: int = REPORT_DAYS,
     anchor: date | None = None,
+    day_format: str | None = None,
 ) -> DataFrame:
     """The product report for any period, from the totals at the target once they are up to date.
 
@@ -65,7 +127,7 @@ def report_from_daily_totals(
         spark, source, "operations", "barcode_map", "products"
     )
     totals = DailyTotals(spark, target or work_folder(spark, "daily-totals"))
-    totals.refresh(operations)
-    period = report_period(operations, days, anchor)
+    totals.refresh(with_iso_days(operations, day_format))
+    period = totals.period(days, anchor)
     in_period = totals.read().where(period.contains(F.col("rr_dt")))
     return product_report(in_period, barcode_map, products, period)

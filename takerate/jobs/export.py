@@ -5,23 +5,24 @@ A job that is given no target writes to a new folder under ``spark.checkpoint.di
 
 from __future__ import annotations
 
+import logging
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from takerate.operators.layout import REPORT_LABELS, with_labels
-from takerate.operators.lines import report_period
+from takerate.operators.lines import report_period, with_iso_days
 from takerate.operators.period import REPORT_DAYS
 from takerate.operators.reports import ReportPair
 from takerate.plans.reports import report_by_qr
 from takerate.session import work_folder
 from takerate.sinks.csv_sheets import write_sheet
+from takerate.sinks.exports import ReportExport
 from takerate.sinks.tables import write_table
 from takerate.sources.csv_sheets import read_sheet, with_source_order
 from takerate.sources.tables import REPORT_SHEETS, read_table
 
+log = logging.getLogger(__name__)
+
 
 def export_labelled_reports(
     spark: SparkSession,
@@ -30,35 +31,38 @@ def export_labelled_reports(
     *,
     days: int = REPORT_DAYS,
     anchor: date | None = None,
+    day_format: str | None = None,
+    strict: bool = False,
     header: bool = True,
 ) -> DataFrame:
     """Write ``report_by_qr.csv`` and ``report_by_barcode.csv`` under their spreadsheet labels.
 
+    Both replace the previous export together, or neither does; ``ReportExport.path`` says where the
+    current ones are. If ``strict``, a reported qr that the catalog lacks stops the export.
+
     Returns the label of each report's every column, as read back from the header if there is one.
     Sheets that take the rows without a header can keep their own in step with it.
     """
-    target = target or work_folder(spark, "export")
+    export = ReportExport(spark, target or work_folder(spark, "export"))
     sheets = {name: read_table(spark, source, name) for name in REPORT_SHEETS}
-    pair = ReportPair(**sheets, period=report_period(sheets["operations"], days, anchor))
-    layouts = []
-    for key, report in pair.by_key.items():
-        labelled = with_labels(report, REPORT_LABELS[key])
-        path = write_sheet(labelled, target, f"report_by_{key}", header=header)
-        labels = (read_sheet(spark, path) if header else labelled).columns
-        layouts.append(
-            spark.tvf.posexplode(F.lit(labels)).select(
-                F.lit(key).alias("report"),
-                (F.col("pos") + 1).alias("col_no"),
-                F.col("col").alias("label"),
-            )
-        )
-    return reduce(DataFrame.union, layouts)
+    sheets["operations"] = with_iso_days(sheets["operations"], day_format)
+    period = report_period(sheets["operations"], days, anchor)
+    export.publish(ReportPair(**sheets, period=period, strict=strict).by_key, header=header)
+    log.info("the reports are in %s and %s", export.path("qr"), export.path("barcode"))
+    return export.labels()
 
 
-def store_product_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def store_product_report(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    day_format: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """Write the product report as Parquet, in key order, and return what was stored."""
-    target = target or work_folder(spark, "report")
-    return write_table(report_by_qr(spark, source), target, "report_by_qr")
+    report = report_by_qr(spark, source, day_format=day_format, strict=strict)
+    return write_table(report, target or work_folder(spark, "report"), "report_by_qr").orderBy("qr")
 
 
 def cards_csv_round_trip(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

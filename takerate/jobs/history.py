@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.commission import TYPES
-from takerate.operators.lines import dated_lines, kept_lines, report_period, select_lines
+from takerate.operators.lines import (
+    dated_lines,
+    kept_lines,
+    report_period,
+    select_lines,
+    with_iso_days,
+)
 from takerate.operators.mapping import product_totals
 from takerate.operators.period import REPORT_DAYS, Period, day_literal
 from takerate.operators.series import into_trailing_windows
@@ -40,10 +46,12 @@ class RateHistory:
         return self._table.read()
 
 
-def record_daily_rates(spark: SparkSession, source: str, target: str, *, run_no: int) -> DataFrame:
+def record_daily_rates(
+    spark: SparkSession, source: str, target: str, *, run_no: int, day_format: str | None = None
+) -> DataFrame:
     """Add the current report period to a history of daily barcode rates; return the history."""
     history = RateHistory(spark, target)
-    history.record(read_table(spark, source, "operations"), run_no)
+    history.record(with_iso_days(read_table(spark, source), day_format), run_no)
     return history.read()
 
 
@@ -54,9 +62,10 @@ def store_daily_panel(
     *,
     key: str = "qr",
     anchor: date | None = None,
+    day_format: str | None = None,
 ) -> DataFrame:
     """Write one period's gap-filled daily series over those days of a table; return the table."""
-    panel = daily_panel(spark, source, key=key, anchor=anchor)
+    panel = daily_panel(spark, source, key=key, anchor=anchor, day_format=day_format)
     table = PartitionedTable(spark, target or work_folder(spark, "daily-panel"), panel.schema)
     table.replace(panel)
     return table.read()
@@ -70,6 +79,7 @@ def backfill_period_summaries(
     first_anchor: date | None = None,
     last_anchor: date | None = None,
     days: int = REPORT_DAYS,
+    day_format: str | None = None,
 ) -> DataFrame:
     """Store the product summary as of every anchor day in a range; return the stored table.
 
@@ -77,6 +87,7 @@ def backfill_period_summaries(
     are added into the windows that hold them. Anchors outside the range are left as they are.
     """
     operations, barcode_map = read_tables(spark, source, "operations", "barcode_map")
+    operations = with_iso_days(operations, day_format)
     target = target or work_folder(spark, "summaries")
     table = PartitionedTable(spark, target, SUMMARIES_SCHEMA, ["anchor_day"])
     last_anchor = last_anchor or report_period(operations).last

@@ -11,42 +11,66 @@ from pyspark.sql import functions as F
 
 from takerate import files
 from takerate.functions.cells import day_fault
+from takerate.functions.digests import row_digest
 from takerate.operators.lines import type_lines, with_iso_days
-from takerate.session import work_folder
+from takerate.session import materialize, work_folder
+from takerate.sinks.deliveries import refuse_reused_row_ids, with_lasting_row_ids
 from takerate.sinks.partitions import PartitionedTable
 from takerate.sources.tables import LINE_COLUMNS, check_table, read_table
 
+SHOWN_COLUMNS = ("barcode", "nm_id", "supplier_oper_name", "rr_dt", "retail", "pay", "spp")
+
 
 def ingest_operations(
-    spark: SparkSession, source: str, target: str | None = None, *, day_format: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    day_format: str | None = None,
+    all_new: bool = False,
 ) -> DataFrame:
     """Store the dated lines typed, and quarantine the others with their raw cells and a reason.
 
     Lines whose ``row_id`` is already stored are skipped, so a rerun, also after a failure, adds no
     duplicates. Returns all lines of both tables with their ``status``.
+
+    The job stops before any write if a stored ``row_id`` comes with other cells, or if a further
+    CSV export has no ``row_id`` and its lines are not declared ``all_new``.
     """
     check_table(spark, source, "operations", LINE_COLUMNS)
-    operations = with_iso_days(read_table(spark, source, "operations"), day_format)
     target = target or work_folder(spark, "ingest")
+    operations = with_lasting_row_ids(read_table(spark, source), target, all_new=all_new)
+    operations = with_iso_days(operations, day_format)
+
+    def dated(lines: DataFrame) -> DataFrame:
+        return type_lines(lines).where(F.isnotnull("rr_dt"))
+
+    def undated(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("reason", day_fault(F.col("rr_dt"))).dropna(subset="reason")
 
-    sifted = operations.withColumn("reason", day_fault(F.col("rr_dt")))
-    dated = type_lines(operations).where(F.isnotnull("rr_dt"))
-    stored = _add_new(dated, target, "operations", by="rr_dt")
-    refused = _add_new(sifted.dropna(subset="reason"), target, "quarantine", by="reason")
+    stored = _table(dated(operations), target, "operations", by="rr_dt")
+    refused = _table(undated(operations), target, "quarantine", by="reason")
 
-    shown = ["barcode", "nm_id", "supplier_oper_name", "rr_dt", "retail", "pay", "spp"]
-    return stored.select("row_id", F.lit("stored").alias("status"), *shown).union(
-        type_lines(refused).select("row_id", "reason", *shown)
-    )
+    def everything() -> DataFrame:
+        lines = stored.read().withColumn("reason", F.lit("stored"))
+        return lines.unionByName(type_lines(refused.read()))
 
+    if stored.exists() or refused.exists():
+        operations = _unseen(operations, everything())
+    stored.append(dated(operations))
+    refused.append(undated(operations))
+    return everything().select("row_id", F.col("reason").alias("status"), *SHOWN_COLUMNS)
 
-def _add_new(lines: DataFrame, target: str, name: str, by: str) -> DataFrame:
+
+def _table(lines: DataFrame, target: str, name: str, by: str) -> PartitionedTable:
     path = files.claim(lines.sparkSession, target, f"{name}.parquet")
-    table = PartitionedTable(lines.sparkSession, path, lines.schema, [by])
-    if table.exists():
-        # Row ids rise with each load, so their range lets Parquet skip nearly all stored lines.
-        low, high = lines.agg(F.min("row_id"), F.max("row_id")).first()
-        seen = table.read().where(F.col("row_id").between(low, high))
-        lines = lines.join(seen.select("row_id"), "row_id", "left_anti")
-    table.append(lines)
-    return table.read()
+    return PartitionedTable(lines.sparkSession, path, lines.schema, [by])
+
+
+def _unseen(operations: DataFrame, stored: DataFrame) -> DataFrame:
+    # Row ids rise with each load, so their range lets Parquet skip nearly all stored lines.
+    low, high = operations.agg(F.min("row_id"), F.max("row_id")).first()
+    digest = row_digest(SHOWN_COLUMNS).alias("digest")
+    seen = materialize(stored.where(F.col("row_id").between(low, high)).select("row_id", digest))
+    refuse_reused_row_ids(type_lines(operations).select("row_id", digest), seen)
+    return operations.join(seen, "row_id", "left_anti")

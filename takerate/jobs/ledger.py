@@ -5,76 +5,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.operators.lines import TYPED_LINE_SCHEMA, type_lines
-from takerate.session import materialize
-from takerate.sinks.partitions import BatchLog, MergedTable, holds_any
+from takerate.functions.digests import row_digest
+from takerate.operators.joins import skew_join
+from takerate.operators.lines import TYPED_LINE_SCHEMA, type_lines, with_iso_days
+from takerate.sinks.deliveries import refuse_reused_row_ids, with_lasting_row_ids
+from takerate.sinks.layers import LayeredTable
 from takerate.sources.tables import LINE_COLUMNS, read_table, require_columns
 
 LOAD_COLUMNS = ("row_id", "rrd_id", *LINE_COLUMNS, "loaded_at")
+# What remains of a version that has been superseded and compacted.
+STUB_COLUMNS = ("row_id", "rrd_id", "digest")
 
 
 class Ledger:
-    """Typed lines stored by day, one per ``rrd_id``, with the number of versions seen.
+    """Typed lines, one per ``rrd_id``, with the number of versions seen.
 
     The version with the highest ``row_id`` wins whole. Lines without an ``rrd_id`` match nothing
     and all stay. Batches may come in any order, repeat or overlap: the ledger keeps the row ids
     that it has seen, so no line is counted twice.
+
+    A batch writes only its own new lines. Superseded versions are left out when reading, and
+    shrink to stubs when layers are merged.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, f"{TYPED_LINE_SCHEMA}, n_versions bigint")
-        self._seen = BatchLog(spark, f"{path}/_seen/row_ids", "row_id bigint")
+        schema = f"{TYPED_LINE_SCHEMA}, digest bigint"
+        self._table = LayeredTable(spark, path, schema, ["rr_dt", "row_id"], _with_stubs)
 
-    def merge(self, operations: DataFrame) -> None:
-        """Merge a batch of raw lines, rewriting only the days that it changes."""
+    def merge(self, operations: DataFrame, *, all_new: bool = False) -> None:
+        """Merge a batch of raw lines. ``all_new`` is as in ``with_lasting_row_ids``."""
         require_columns(operations, "operations", LOAD_COLUMNS)
-        digest = F.bit_xor(F.xxhash64("row_id"))
-        batch, low, high = operations.agg(digest, F.min("row_id"), F.max("row_id")).first()
-        applied = set(self._table.applied_batches())
-        if batch is None or str(batch) in applied:
-            return
-        # Row ids are noted before the commit, and count only once their batch has been applied.
-        noted = self._seen.read().where(holds_any("batch_id", applied))
-        seen = noted.where(F.col("row_id").between(low, high))
-        unseen = operations.select(*LOAD_COLUMNS)
+        batch = with_lasting_row_ids(operations, self._table.path, all_new=all_new)
+        lines = type_lines(batch.select(*LOAD_COLUMNS))
+        lines = lines.withColumn("digest", row_digest(lines.drop("loaded_at").columns))
+        # Row ids rise with each load, so their range lets Parquet skip nearly all stored lines.
+        low, high = lines.agg(F.min("row_id"), F.max("row_id")).first()
+        seen = self._table.read().where(F.col("row_id").between(low, high))
         if not seen.isEmpty():
-            unseen = materialize(unseen.join(seen, "row_id", "left_anti"))
-        self._seen.write(batch, unseen)
-
-        incoming = type_lines(unseen).withColumn("n_versions", F.lit(1))
-        rivals = materialize(_stored_versions(self._table.read(), unseen))
-        winners = _newest_versions(incoming.unionByName(rivals))
-
-        # A correction may move a line, so the days that hold its other versions change too.
-        vacated = self._table.partitions_of(rivals)
-        touched = self._table.read(vacated | self._table.partitions_of(incoming))
-        bystanders = touched.join(rivals.select("row_id"), "row_id", "left_anti")
-        self._table.commit(batch, winners.unionByName(bystanders), vacated)
+            refuse_reused_row_ids(lines, seen)
+            lines = lines.join(seen, "row_id", "left_anti")
+        if not lines.isEmpty():
+            self._table.append(self._table.last_batch() + 1, lines)
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-
-def merge_into_ledger(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Merge the source's new settlement lines into the ledger at the target; return the ledger."""
+        """The winners. A filter on the day reaches the scan of all but the two id columns."""
+        marked = _marked(self._table.read())
+        return marked.where("is_newest").drop("is_newest", "digest")
+
+
+def merge_into_ledger(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    day_format: str | None = None,
+    all_new: bool = False,
+) -> DataFrame:
+    """Merge the source's new settlement lines into the ledger at the target; return the ledger.
+
+    A further CSV export without ``row_id`` is refused unless its lines are declared ``all_new``.
+    """
     ledger = Ledger(spark, target)
-    ledger.merge(read_table(spark, source, "operations"))
+    ledger.merge(with_iso_days(read_table(spark, source), day_format), all_new=all_new)
     return ledger.read()
 
 
-def _newest_versions(versions: DataFrame) -> DataFrame:
-    own_group = F.when(F.col("rrd_id") == "", F.col("row_id"))
-    line = F.struct(*versions.drop("rrd_id", "n_versions").columns)
-    newest = versions.groupBy("rrd_id", own_group).agg(
-        F.max_by(line, "row_id").alias("line"), F.sum("n_versions").alias("n_versions")
+def _marked(versions: DataFrame) -> DataFrame:
+    """Add ``n_versions`` and ``is_newest``. Only the few corrected numbers have to be joined."""
+    corrected = (
+        versions.where(F.col("rrd_id") != "")
+        .groupBy("rrd_id")
+        .agg(F.count("*").alias("n_versions"), F.max("row_id").alias("newest"))
+        .where(F.col("n_versions") > 1)
+    )
+    return skew_join(versions, corrected, ["rrd_id"], "left").select(
+        *versions.columns,
+        F.coalesce("n_versions", F.lit(1)).alias("n_versions"),
+        (F.coalesce("newest", "row_id") == F.col("row_id")).alias("is_newest"),
     )
-    return newest.select("rrd_id", "line.*", "n_versions")
 
 
-def _stored_versions(stored: DataFrame, operations: DataFrame) -> DataFrame:
-    """The stored lines that have the same number as a line of the batch."""
-    numbers = operations.select("rrd_id").where(F.col("rrd_id") != "")
-    # Numbers rise over time, so their range lets Parquet skip most of the ledger.
-    low, high = numbers.agg(F.min("rrd_id"), F.max("rrd_id")).first()
-    nearby = stored.where(F.col("rrd_id").between(low, high))
-    return nearby.join(numbers.distinct(), "rrd_id", "left_semi")
+def _with_stubs(versions: DataFrame) -> DataFrame:
+    cells = versions.drop(*STUB_COLUMNS).columns
+    kept = {name: F.when(F.col("is_newest"), F.col(name)) for name in cells}
+    return _marked(versions).withColumns(kept).select(*versions.columns)

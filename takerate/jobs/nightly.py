@@ -4,6 +4,7 @@ Under the target it keeps::
 
     sheets/NAME/     the run's input, parsed once and frozen
     reports/KEY/     the reports by qr and by barcode
+    export/          the same as labelled CSV, if asked for
     run_log/         the stage counts of every run
 """
 
@@ -15,10 +16,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.operators.lines import report_period
+from takerate.operators.lines import report_period, with_iso_days
 from takerate.operators.period import REPORT_DAYS
 from takerate.operators.reports import ReportPair
 from takerate.operators.stages import STAGE_SCHEMA, stage_counts
+from takerate.sinks.exports import ReportExport
 from takerate.sinks.partitions import BatchLog
 from takerate.sinks.snapshots import SnapshotTable
 from takerate.sources.tables import REPORT_SHEETS, check_table, read_table
@@ -31,6 +33,11 @@ def published_report(spark: SparkSession, target: str, key: str) -> SnapshotTabl
     return SnapshotTable(spark, f"{target}/reports/{key}")
 
 
+def published_export(spark: SparkSession, target: str) -> ReportExport:
+    """The labelled CSV of the last run that was asked for one."""
+    return ReportExport(spark, f"{target}/export")
+
+
 def run_nightly(
     spark: SparkSession,
     source: str,
@@ -38,8 +45,10 @@ def run_nightly(
     *,
     run_no: int | None = None,
     days: int = REPORT_DAYS,
+    day_format: str | None = None,
     strict: bool = False,
-    line_breaks: bool = True,
+    export: bool = False,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Publish both reports for the same period and return the run's log.
 
@@ -47,28 +56,32 @@ def run_nightly(
     readers see the previous reports until then. To take in corrected input, give a higher
     ``run_no``. The default, today's UTC date as ``YYYYMMDD00``, leaves room for that.
 
-    Turn ``line_breaks`` off if no cell of the operations export holds one: even a single huge file
-    is then read in parallel.
+    With ``export``, the published reports are also written as labelled CSV. Saying whether the
+    operations export has ``line_breaks`` in its cells saves the pass that would find out.
     """
     if run_no is None:
         run_no = int(datetime.now(UTC).strftime("%Y%m%d00"))
     run_log = BatchLog(spark, f"{target}/run_log", STAGE_SCHEMA, by="run_no")
     if not run_log.has(run_no):
         sheets = _freeze_sheets(spark, source, target, run_no, line_breaks)
+        sheets["operations"] = with_iso_days(sheets["operations"], day_format)
         period = report_period(sheets["operations"], days)
         pair = ReportPair(**sheets, period=period, strict=strict)
-        counts = {}
+        counts, stored = {}, {}
         for key, report in pair.by_key.items():
             table = published_report(spark, target, key)
             table.publish(report, run_no)
             log.info("run %d: the report by %s up to %s is published", run_no, key, period.last)
+            stored[key] = table.read().orderBy(key)
             counts[key] = stage_counts(key, sheets, pair.daily_totals, table.read())
+        if export:
+            published_export(spark, target).publish(stored, version=run_no)
         run_log.write(run_no, counts["qr"].union(counts["barcode"]).coalesce(1))
     return run_log.read().where(F.col("run_no") == run_no)
 
 
 def _freeze_sheets(
-    spark: SparkSession, source: str, target: str, run_no: int, line_breaks: bool
+    spark: SparkSession, source: str, target: str, run_no: int, line_breaks: bool | None
 ) -> dict[str, DataFrame]:
     frozen = {name: SnapshotTable(spark, f"{target}/sheets/{name}") for name in REPORT_SHEETS}
     latest_run = max(table.version() for table in frozen.values())
@@ -78,6 +91,6 @@ def _freeze_sheets(
     for name in pending:
         check_table(spark, source, name, REPORT_SHEETS[name])
     for name in pending:
-        sheet = read_table(spark, source, name, line_breaks=line_breaks or name != "operations")
-        frozen[name].publish(sheet, run_no)
+        has_breaks = line_breaks if name == "operations" else None
+        frozen[name].publish(read_table(spark, source, name, line_breaks=has_breaks), run_no)
     return {name: table.read() for name, table in frozen.items()}

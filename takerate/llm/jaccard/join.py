@@ -25,7 +25,7 @@ from takerate.llm.jaccard.tiles import Tile
 from takerate.llm.words import shingle_sets
 from takerate.operators.components import connected_components
 from takerate.operators.joins import skew_join
-from takerate.session import materialize
+from takerate.session import materialize, materialized
 
 BAND = ["leader", "band"]
 BLOCK_ROWS = 1024
@@ -53,11 +53,11 @@ class JaccardJoin:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         self._docs, self._block_rows = docs, block_rows
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._texts = _distinct_texts(docs)
-        profiles = routing.profile(self._texts, width)
-        self._sizes = profiles.select("node", "size")
-        self._seats = self._in_bands(routing.routes(self._texts, profiles, width, self._threshold))
-        self._sets = _sorted_sets(self._texts.join(self._seats, "node", "left_semi"), width)
+        with materialized(_distinct_texts(docs)) as texts:
+            profiles = routing.profile(texts, width)
+            self._nodes = profiles.select("node", "digest", "copy_of", "size")
+            self._seats = self._in_bands(routing.routes(texts, profiles, width, self._threshold))
+            self._sets = _sorted_sets(texts.join(self._seats, "node", "left_semi"), width)
 
     def groups(self) -> DataFrame:
         """A row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``copy_of``.
@@ -95,7 +95,7 @@ class JaccardJoin:
         tiles = skew_join(seats, self._sets, ["node"]).groupBy(*BAND, "tile")
         links = tiles.applyInArrow(compare, "a long, b long, similarity double").distinct()
         for end in ("a", "b"):
-            ids = self._texts.select(F.col("node").alias(end), F.col("copy_of").alias(f"{end}_id"))
+            ids = self._nodes.select(F.col("node").alias(end), F.col("copy_of").alias(f"{end}_id"))
             links = skew_join(links, ids, [end])
         return links.select(
             F.array_sort(F.array("a_id", "b_id")).alias("ids"), "similarity"
@@ -103,12 +103,8 @@ class JaccardJoin:
 
     def _placed(self) -> DataFrame:
         labels = connected_components(self._spanning_links())
-        nodes = materialize(
-            self._texts.drop("text")
-            .join(self._sizes, "node")
-            .join(labels, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
+        labelled = self._nodes.join(labels, "node", "left")
+        nodes = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
         ids_first = F.struct(F.col("copy_of").isNull(), "copy_of", "digest")
         heads = nodes.groupBy("component").agg(F.min(ids_first).alias("head"))
         rows = self._docs.select("doc_id", digest(whole_text()).alias("digest"))
@@ -203,11 +199,8 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", whole_text().alias("text"))
     # On one long, xxhash64 is a bijection: nodes are unique, and spread evenly over all longs.
     node = F.xxhash64(F.monotonically_increasing_id())
-    return materialize(
-        texts.groupBy("text")
-        .agg(F.min("doc_id").alias("copy_of"))
-        .withColumns({"node": node, "digest": digest(F.col("text"))})
-    )
+    distinct = texts.groupBy("text").agg(F.min("doc_id").alias("copy_of"))
+    return distinct.withColumns({"node": node, "digest": digest(F.col("text"))})
 
 
 def _sorted_sets(texts: DataFrame, width: int) -> DataFrame:

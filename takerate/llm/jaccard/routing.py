@@ -35,20 +35,18 @@ CommonShingles = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def profile(texts: DataFrame, width: int) -> DataFrame:
-    """The ``size`` of each ``node``'s set, and the shingles that repeat within chunks of texts."""
+    """Replace each text by the ``size`` of its set, and note the shingles repeated in a chunk."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, CHUNK_BYTES):
             shingles, holders, sizes = _postings(batch, width)
             repeated = _repeated(shingles, holders)
             on_first_row = pa.array([0] + [len(repeated)] * len(batch), pa.int32())
-            yield pa.record_batch(
-                [batch["node"], sizes, pa.ListArray.from_arrays(on_first_row, repeated)],
-                ["node", "size", "repeated"],
-            )
+            sized = batch.drop_columns("text").append_column("size", pa.array(sizes))
+            yield sized.append_column("repeated", pa.ListArray.from_arrays(on_first_row, repeated))
 
-    schema = "node long, size long, repeated array<struct<shingle: long, n: long, leader: long>>"
-    return materialize(texts.select("node", "text").mapInArrow(measure, schema))
+    added = "size long, repeated array<struct<shingle: long, n: long, leader: long>>"
+    return materialize(texts.mapInArrow(measure, f"{texts.drop('text').schema.toDDL()}, {added}"))
 
 
 def routes(texts: DataFrame, profiles: DataFrame, width: int, threshold: Fraction) -> DataFrame:

@@ -58,14 +58,19 @@ def salted_join(
     return skew_join(dealt, copied, [*on, "_salt"], how).drop("_salt")
 
 
+def flagged_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Attach a table's columns by key, keeping every row and saying whether it was ``found``."""
+    return rows.join(table.withColumn("found", F.lit(True)), key, "left").fillna(False, "found")
+
+
 def strict_lookup(rows: DataFrame, table: DataFrame, key: str, table_name: str) -> DataFrame:
     """Attach a table's columns by key, and fail the query, naming the key, where one is missing.
 
     The check is a filter because Spark would prune an assertion held in an unused column.
     """
-    joined = rows.join(table.withColumn("_found", F.lit(True)), key, "left")
+    joined = flagged_lookup(rows, table, key)
     problem = F.format_string(f"{key} '%s' is not in {table_name}", key)
-    return joined.where(F.assert_true(F.col("_found").isNotNull(), problem).isNull()).drop("_found")
+    return joined.where(F.assert_true("found", problem).isNull()).drop("found")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

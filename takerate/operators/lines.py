@@ -22,6 +22,7 @@ from takerate.functions.commission import (
     total_rate,
 )
 from takerate.operators.period import REPORT_DAYS, Period
+from takerate.sources.tables import LATEST_PARTITIONS
 
 # The amounts of a typed line and the text columns that they are read from.
 AMOUNT_CELLS = {"retail": "retail_amount", "pay": "ppvz_for_pay", "spp": "ppvz_spp_prc"}
@@ -65,8 +66,15 @@ def report_period(
 
 
 def latest_day(operations: DataFrame) -> DataFrame:
-    """One row whose ``anchor_day`` is the latest day of any line; null if none has a day."""
+    """One row whose ``anchor_day`` is the latest day of any line; null if none has a day.
+
+    Of a table stored by day, only the latest partition that has rows is opened.
+    """
     cells = operations.select("rr_dt")
+    for day in operations.schema["rr_dt"].metadata.get(LATEST_PARTITIONS, ()):
+        recent = cells.where(F.col("rr_dt") >= day)
+        if not recent.isEmpty():
+            return recent.agg(F.max("rr_dt").alias("anchor_day"))
     if not _has_typed_days(operations):
         cells = cells.select(without_time(F.col("rr_dt")).alias("rr_dt"))
     # Days repeat, and parsing each distinct one once saves over a third of this pass. Directly

@@ -16,9 +16,10 @@ from takerate.operators.keyed import first_per_key
 from takerate.operators.totals import TOTALS, line_totals
 
 
-def first_rows(sheet: DataFrame, key: str, *columns: str) -> DataFrame:
+def first_rows(sheet: DataFrame, key: str, *columns: str, scope: Sequence[str] = ()) -> DataFrame:
     """A sheet made unique: some columns of the first row of each key, with ``''`` for null."""
-    return first_per_key(sheet.select(key, "row_id", *columns).fillna(""), key).drop("row_id")
+    rows = sheet.select(*scope, key, "row_id", *columns).fillna("")
+    return first_per_key(rows, *scope, key).drop("row_id")
 
 
 def product_links(barcode_map: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -42,10 +43,13 @@ def link_totals(
     return _times_copies(linked, amounts)
 
 
-def weigh_by_mapping(totals: DataFrame, barcode_map: DataFrame) -> DataFrame:
+def weigh_by_mapping(
+    totals: DataFrame, barcode_map: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """Barcode totals counted once per map row, and once if the barcode is unmapped."""
-    copies = barcode_map.fillna("").groupBy("barcode").agg(F.count("*").alias("n_copies"))
-    return _times_copies(totals.join(copies, "barcode", "left").fillna(1, "n_copies"), TOTALS)
+    keys = [*scope, "barcode"]
+    copies = barcode_map.fillna("").groupBy(*keys).agg(F.count("*").alias("n_copies"))
+    return _times_copies(totals.join(copies, keys, "left").fillna(1, "n_copies"), TOTALS)
 
 
 def sum_by_product(sums: DataFrame, barcode_map: DataFrame, *keys: str) -> DataFrame:

@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from takerate.operators.attributes import describe_barcodes
+from takerate.operators.attributes import describe_barcodes, spelt_totals
 from takerate.operators.joins import strict_lookup
 from takerate.operators.layout import REPORT_LABELS, laid_out, with_sheet_constants
 from takerate.operators.lines import kept_lines
 from takerate.operators.mapping import first_rows, sum_by_product, weigh_by_mapping
 from takerate.operators.period import Period
 from takerate.operators.series import gather_days, widen_days
-from takerate.operators.totals import line_totals, period_metrics
-from takerate.session import checkpoint
+from takerate.operators.totals import merge_totals, period_metrics
 from takerate.sources.tables import PRODUCT_ATTRIBUTES
 
 
@@ -57,7 +56,7 @@ def barcode_report(
 
 
 class ReportPair:
-    """Both reports for one period, sharing a single pass over the lines' amounts."""
+    """Both reports for one period, sharing a single pass over its lines."""
 
     def __init__(
         self,
@@ -69,9 +68,9 @@ class ReportPair:
         *,
         strict: bool = False,
     ) -> None:
-        lines = kept_lines(operations, period)
-        attributes = describe_barcodes(lines, barcode_map, products, cards)
-        self.daily_totals = checkpoint(line_totals(lines, "barcode", "rr_dt"))
+        totals = spelt_totals(kept_lines(operations, period))
+        attributes = describe_barcodes(totals, barcode_map, products, cards)
+        self.daily_totals = merge_totals(totals, "barcode", "rr_dt")
         self.by_key = {
             "qr": product_report(self.daily_totals, barcode_map, products, period, strict=strict),
             "barcode": barcode_report(self.daily_totals, barcode_map, attributes, period),

@@ -22,9 +22,9 @@ def values_by_day(values: Sequence[Column | str]) -> Column:
     return F.map_from_entries(entries).alias("by_day")
 
 
-def gather_days(daily_totals: DataFrame, key: str) -> DataFrame:
+def gather_days(daily_totals: DataFrame, *keys: str) -> DataFrame:
     """One row per key, with its totals over all days and each day's metrics in ``by_day``."""
-    return daily_totals.groupBy(key).agg(*sums_of_totals(), values_by_day(day_metrics()))
+    return daily_totals.groupBy(*keys).agg(*sums_of_totals(), values_by_day(day_metrics()))
 
 
 def spread_days(gathered: DataFrame, key: str, period: Period) -> DataFrame:

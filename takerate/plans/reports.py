@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from takerate.functions.commission import TYPES, OperationTypes
 from takerate.functions.photos import photo_link_from_json
-from takerate.operators.attributes import describe_barcodes
+from takerate.operators.attributes import describe_barcodes, spelt_totals
 from takerate.operators.enrichment import attach_cards, attach_mapping, attach_products
 from takerate.operators.lines import kept_lines, report_period, with_iso_days
 from takerate.operators.mapping import product_totals, weigh_by_mapping
 from takerate.operators.period import REPORT_DAYS, Period
 from takerate.operators.reports import barcode_report, product_report
 from takerate.operators.series import dense_panel, metric_matrix
-from takerate.operators.totals import line_totals, period_metrics
+from takerate.operators.totals import line_totals, merge_totals, period_metrics
 from takerate.sources.tables import REPORT_SHEETS, read_table, read_tables
 
 
@@ -73,8 +73,9 @@ def report_by_barcode(
     """
     lines, period = read_period(spark, source, days, anchor, types, day_format)
     barcode_map, products, cards = read_tables(spark, source, "barcode_map", "products", "cards")
-    attributes = describe_barcodes(lines, barcode_map, products, cards)
-    return barcode_report(line_totals(lines, "barcode", "rr_dt"), barcode_map, attributes, period)
+    totals = spelt_totals(lines)
+    attributes = describe_barcodes(totals, barcode_map, products, cards)
+    return barcode_report(merge_totals(totals, "barcode", "rr_dt"), barcode_map, attributes, period)
 
 
 def prepare_operations(
@@ -113,13 +114,14 @@ def period_summary(
     key: str = "nm_id",
     days: int = REPORT_DAYS,
     anchor: date | None = None,
+    day_format: str | None = None,
 ) -> DataFrame:
     """Commission amount, mean rate, mean discount and their total per key, by default per listing.
 
     The key is ``qr`` or any text column of the lines. By ``qr`` and ``barcode`` a line counts once
     per map row, as in the wide reports; by any other key it counts once.
     """
-    lines, _ = read_period(spark, source, days, anchor)
+    lines, _ = read_period(spark, source, days, anchor, day_format=day_format)
     totals = _totals_by(lines, source, key)
     if key == "barcode":
         totals = weigh_by_mapping(totals, read_table(spark, source, "barcode_map"))
@@ -143,12 +145,13 @@ def daily_panel(
     key: str = "nm_id",
     days: int = REPORT_DAYS,
     anchor: date | None = None,
+    day_format: str | None = None,
 ) -> DataFrame:
     """Rate, discount and total for each active key on every day, by default per listing.
 
     A key is active even if it has only logistics. Days without a sale or a return are all 0.
     """
-    lines, period = read_period(spark, source, days, anchor)
+    lines, period = read_period(spark, source, days, anchor, day_format=day_format)
     return dense_panel(_totals_by(lines, source, key, "rr_dt"), key, period)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from takerate.operators.attributes import barcode_listings, barcode_products
 from takerate.operators.enrichment import attach_cards, attach_mapping, attach_products
-from takerate.operators.joins import skew_join, strict_lookup
+from takerate.operators.joins import flagged_lookup, skew_join, strict_lookup
 from takerate.operators.keyed import first_per_key
 from takerate.operators.mapping import first_rows, product_totals
 from takerate.plans.reports import read_period
@@ -50,16 +50,16 @@ def join_semi_reported_keys(spark: SparkSession, source: str) -> DataFrame:
     return reported.select(*products.columns)
 
 
-def join_strict_lookup(spark: SparkSession, source: str, *, skip_unknown: bool = True) -> DataFrame:
-    """The catalog row that the product report shows for each of its keys.
+def join_strict_lookup(spark: SparkSession, source: str) -> DataFrame:
+    """The catalog row of each active product. A key that the catalog lacks fails, and is named."""
+    catalog = first_rows(read_table(spark, source, "products"), "qr", *PRODUCT_ATTRIBUTES)
+    return strict_lookup(agg_distinct_keys(spark, source), catalog, "qr", "products")
+
 
-    Without ``skip_unknown``, an active key that the catalog lacks fails the query and is named.
-    """
+def flag_unknown_products(spark: SparkSession, source: str) -> DataFrame:
+    """The strict lookup without the failure: every active product, and whether it was ``found``."""
     catalog = first_rows(read_table(spark, source, "products"), "qr", *PRODUCT_ATTRIBUTES)
-    keys = agg_distinct_keys(spark, source)
-    if skip_unknown:
-        keys = keys.join(catalog, "qr", "left_semi")
-    return strict_lookup(keys, catalog, "qr", "products")
+    return flagged_lookup(agg_distinct_keys(spark, source), catalog, "qr")
 
 
 def agg_first_per_key(spark: SparkSession, source: str) -> DataFrame:

@@ -76,8 +76,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     estimates cannot grow in a loop until planning stalls. Its readers can also skip columns.
     The shuffles that led to the table are freed at once, as nothing can need them again.
     """
+    return _write_step(rows, work_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, for a large table that later steps do not read."""
+    path = work_folder(rows.sparkSession, "step")
+    try:
+        yield _write_step(rows, path)
+    finally:
+        file_system, location = files.locate(rows.sparkSession, path)
+        file_system.delete(location, True)
+
+
+def _write_step(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = work_folder(spark, "step")
     with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.options(**STEP_OPTIONS).parquet(path)
     file_system, location = files.locate(spark, path)

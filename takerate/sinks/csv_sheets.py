@@ -9,14 +9,16 @@ from takerate.session import checkpoint
 from takerate.sources.csv_sheets import DIALECT
 
 
-def write_sheet(rows: DataFrame, folder: str, name: str, *, header: bool = True) -> str:
-    """Replace the sheet ``NAME.csv`` in a folder and return its path.
+def write_sheet(
+    rows: DataFrame, folder: str, name: str, *, header: bool = True, skip_empty: bool = False
+) -> str:
+    """Replace the sheet ``NAME.csv`` in a folder, in place, and return its path.
 
     The sheet is itself a folder of files, written in parallel, whose names follow the order of the
-    rows. With neither a row nor a header to write, the previous sheet is left as it is.
+    rows. With ``skip_empty`` and neither a row nor a header to write, the previous sheet stays.
     """
     path = files.claim(rows.sparkSession, folder, f"{name}.csv")
-    if not header:
+    if skip_empty and not header:
         rows = checkpoint(rows)
         if rows.isEmpty():
             return path

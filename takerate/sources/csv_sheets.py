@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takerate import files
+from takerate.functions.digests import row_digest
 from takerate.operators.ordered import with_sum_before
 from takerate.session import materialize
 
@@ -17,16 +19,21 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+WHOLE_ROW = rf"\A{CELL}(?:,{CELL})*+\z"
+BY_POSITION = {"numbered_by": "position"}
 
 
-def read_sheet(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str, *, line_breaks: bool | None = None) -> DataFrame:
     """A CSV file or folder as an all-text table with ``''`` for blanks, named by its header.
 
-    A file whose cells may hold ``line_breaks`` cannot be split between tasks, so a large sheet
-    should either have none or come as many files. Such files must all have the same distinct names
-    in their headers, or the read fails rather than mix up columns. An empty source gives a table
-    without columns.
+    A file whose cells hold ``line_breaks`` cannot be split between tasks. Unless told, a parallel
+    pass finds out whether large files have any. Of columns with the same header, the leftmost gets
+    the name. Several files must all have the same distinct headers, or the read fails rather than
+    mix up columns. An empty source gives a table without columns.
     """
+    if line_breaks is None:
+        line_breaks = not (_is_worth_splitting(spark, path) and _has_a_row_per_line(spark, path))
     reader = spark.read.options(header=True, multiLine=line_breaks, **DIALECT)
     try:
         cells = reader.csv(path)
@@ -34,17 +41,35 @@ def read_sheet(spark: SparkSession, path: str, *, line_breaks: bool = True) -> D
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return spark.range(0).select()
+    names = cells.columns
     if len(cells.inputFiles()) > 1:
         cells = reader.csv(path, cells.schema, enforceSchema=False)
+    elif any(name.endswith(str(position)) for position, name in enumerate(names)):
+        # Spark appends its position to every column of a repeated name.
+        headers = [cell or "" for cell in reader.csv(path, cells.schema, header=False).first()]
+        folded = [header.lower() for header in headers]
+        names = [
+            header if header and folded.index(header.lower()) == position else names[position]
+            for position, header in enumerate(headers)
+        ]
     # Headers are free text; plain names keep dots and backticks in them from being parsed.
-    plain_names = [f"c{position}" for position in range(len(cells.columns))]
-    return cells.toDF(*plain_names).fillna("").toDF(*cells.columns)
+    plain_names = [f"c{position}" for position in range(len(names))]
+    return cells.toDF(*plain_names).fillna("").toDF(*names)
+
+
+def is_numbered_by_position(table: DataFrame) -> bool:
+    """Whether ``row_id`` only counts the rows of one export, and so identifies none beyond it."""
+    return BY_POSITION.items() <= table.schema["row_id"].metadata.items()
 
 
 def with_source_order(sheet: DataFrame) -> DataFrame:
-    """Give a sheet just read a numeric ``row_id``: its own, or the rows' order in its files."""
+    """Give a sheet just read a numeric ``row_id``: its own, or the rows' order in its files.
+
+    A row whose own id is unreadable, such as an empty one, gets one from its cells and sorts last.
+    """
     if "row_id" in sheet.columns:
-        return sheet.withColumn("row_id", F.col("row_id").cast("bigint"))
+        from_cells = F.shiftrightunsigned(row_digest(sheet.columns), 3) + 2**62
+        return sheet.withColumn("row_id", F.coalesce(F.col("row_id").try_cast("long"), from_cells))
     places = {
         "_file": F.input_file_name(),
         "_block": F.input_file_block_start(),
@@ -56,4 +81,17 @@ def with_source_order(sheet: DataFrame) -> DataFrame:
     shift = (F.col("rows_before") + 1 - F.col("first")).alias("_shift")
     shifts = materialize(with_sum_before(sizes, block, "size", "rows_before").select(*block, shift))
     numbered = rows.join(shifts, block).withColumn("row_id", F.col("_line") + F.col("_shift"))
-    return numbered.drop(*places, "_shift")
+    return numbered.drop(*places, "_shift").withMetadata("row_id", BY_POSITION)
+
+
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether Spark would cut the average file into several splits."""
+    n_files, n_bytes = files.sizes(spark, path)
+    settings, n_cores = spark._jconf, spark.sparkContext.defaultParallelism
+    per_core = max(settings.filesOpenCostInBytes(), n_bytes / n_cores)
+    return n_bytes > n_files * min(settings.filesMaxPartitionBytes(), per_core)
+
+
+def _has_a_row_per_line(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    return spark.read.text(path).where(line.contains('"') & ~line.rlike(WHOLE_ROW)).isEmpty()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,26 +66,38 @@ SHEET_HEADERS = {
 }
 
 CATALOG_PREFIX = "catalog:"
+# Under this key, the day column of a table stored by day names its last few days, latest first.
+LATEST_PARTITIONS = "latest_partitions"
 
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 
 
+def with_tables(source: str, **locations: str) -> str:
+    """A source in which some tables lie elsewhere or have another name.
+
+    A location is a path that ends in ``.parquet`` or ``.csv``, or ``catalog:DATABASE.TABLE``. The
+    result is plain text, such as ``/data/shop;products=/data/catalog/goods.csv``, so it can be
+    given to any job, on the command line too.
+    """
+    return ";".join([source, *(f"{name}={location}" for name, location in locations.items())])
+
+
 def read_table(
-    spark: SparkSession, source: str, name: str = "operations", *, line_breaks: bool = True
+    spark: SparkSession, source: str, name: str = "operations", *, line_breaks: bool | None = None
 ) -> DataFrame:
     """One table of a collection, by default the settlement lines.
 
     ``source`` is a folder that holds ``NAME.parquet`` or the sheet export ``NAME.csv``, each a
-    file or a folder of files, or it is ``catalog:DATABASE`` for tables in Spark's catalog.
-    ``line_breaks`` says whether the cells of an export may hold any.
+    file or a folder of files, or it is ``catalog:DATABASE`` for tables in Spark's catalog. Single
+    tables may be moved ``with_tables``. ``line_breaks`` is as in ``read_sheet``.
     """
     table, is_export = _open(spark, source, name, line_breaks)
     if is_export:
         table = with_source_order(table)
         if "loaded_at" in table.columns:
-            table = table.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+            table = table.withColumn("loaded_at", F.col("loaded_at").try_cast("timestamp"))
     return table
 
 
@@ -118,14 +131,29 @@ def require_columns(table: DataFrame, name: str, required: Iterable[str]) -> Non
 
 
 def _open(
-    spark: SparkSession, source: str, name: str, line_breaks: bool = True
+    spark: SparkSession, source: str, name: str, line_breaks: bool | None = True
 ) -> tuple[DataFrame, bool]:
     """A table as it is stored, and whether it is a sheet export."""
-    if source.startswith(CATALOG_PREFIX):
-        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), False
-    if files.exists(spark, f"{source}/{name}.parquet"):
-        return spark.read.parquet(f"{source}/{name}.parquet"), False
-    if files.exists(spark, f"{source}/{name}.csv"):
-        sheet = read_sheet(spark, f"{source}/{name}.csv", line_breaks=line_breaks)
+    location = _location(spark, source, name)
+    if location.startswith(CATALOG_PREFIX):
+        return spark.table(location.removeprefix(CATALOG_PREFIX)), False
+    if location.endswith(".csv"):
+        sheet = read_sheet(spark, location, line_breaks=line_breaks)
         return sheet.withColumnsRenamed(SHEET_HEADERS), True
-    raise FileNotFoundError(f"{source} holds neither {name}.parquet nor {name}.csv")
+    table = spark.read.parquet(location)
+    if ("rr_dt", "date") in table.dtypes:
+        days = sorted(day for day in files.marks(spark, location, "rr_dt=") if day[0].isdigit())
+        table = table.withMetadata("rr_dt", {LATEST_PARTITIONS: days[::-1][:3]})
+    return table, False
+
+
+def _location(spark: SparkSession, source: str, name: str) -> str:
+    collection, *moved = re.split(r";(\w+)=", source)
+    if location := dict(zip(moved[::2], moved[1::2], strict=True)).get(name):
+        return location
+    if collection.startswith(CATALOG_PREFIX):
+        return f"{collection}.{name}"
+    for path in (f"{collection}/{name}.parquet", f"{collection}/{name}.csv"):
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"{collection} holds neither {name}.parquet nor {name}.csv")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerate.operators.joins import salted_join
-from takerate.operators.keyed import first_per_key
 from takerate.operators.ordered import with_row_number
 from takerate.session import materialize
 
@@ -36,6 +35,12 @@ def _cell(index: Column) -> Column:
     return F.coalesce(F.get("cells", index), F.lit(""))
 
 
+def _first_rows(rows: DataFrame) -> DataFrame:
+    """Each workbook's first row. It is found by id, so that no row's cells have to be sorted."""
+    firsts = rows.groupBy("workbook").agg(F.min("row_id").alias("row_id"))
+    return rows.join(firsts.select("row_id"), "row_id", "left_semi")
+
+
 class Tabs:
     """The tabs of one name across all workbooks.
 
@@ -55,7 +60,7 @@ class Tabs:
         positions = [F.array_position("cells", name).cast("int") for name in self._columns]
         required_names = F.lit(list(required)).cast("array<string>")
         self._headers = materialize(
-            first_per_key(self._rows, "workbook").select(
+            _first_rows(self._rows).select(
                 "workbook",
                 F.lit(tab_name).alias("tab_name"),
                 F.col("row_id").alias("header_row_id"),
@@ -72,6 +77,11 @@ class Tabs:
         """The tabs that lack a required column."""
         return self.found().where(F.col("missing_columns") != "")
 
+    def lacking(self, names: Sequence[str]) -> DataFrame:
+        """Every tab's workbook, with the array of those of its columns ``names`` that it lacks."""
+        absent = (F.when(F.col("positions")[self._columns.index(n)] == 0, n) for n in names)
+        return self._headers.select("workbook", F.array_compact(F.array(*absent)).alias("lacking"))
+
     def table(self) -> DataFrame:
         """The rows below the accepted headers, as unchanged text in named columns."""
         accepted = self._headers.where(F.col("missing_columns") == "")
@@ -84,15 +94,13 @@ class Tabs:
 
 def first_tab_cells(sheet_rows: DataFrame) -> DataFrame:
     """Every cell under the header of each workbook's first tab, addressed by row and column."""
-    headers = materialize(
-        first_per_key(sheet_rows, "workbook").withColumnsRenamed(
-            {"row_id": "header_row_id", "cells": "header_cells"}
-        )
-    )
-    rows = salted_join(sheet_rows, headers, ["workbook", "tab_name"])
+    renamed = {"row_id": "header_row_id", "cells": "header_cells"}
+    headers = materialize(_first_rows(sheet_rows).withColumnsRenamed(renamed))
+    rows = salted_join(sheet_rows, headers.drop("header_cells"), ["workbook", "tab_name"])
     below_header = rows.where(F.col("row_id") > F.col("header_row_id"))
     numbered = with_row_number(below_header, ["workbook"], ["row_id"], "row_no")
-    return numbered.select("*", F.posexplode("header_cells").alias("index", "header")).select(
+    headed = salted_join(numbered, headers.select("workbook", "header_cells"), ["workbook"])
+    return headed.select("*", F.posexplode("header_cells").alias("index", "header")).select(
         "workbook",
         "tab_name",
         "row_no",

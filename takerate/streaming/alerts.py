@@ -9,9 +9,9 @@ from takerate.functions.commission import TYPES
 from takerate.operators.keyed import first_per_key, top_per_key
 from takerate.operators.lines import has_true_rate, select_lines
 from takerate.operators.ordered import with_look_back
+from takerate.sinks.layers import LayeredTable
 from takerate.sinks.partitions import BatchLog
-from takerate.sinks.snapshots import SnapshotTable
-from takerate.streaming.live_table import LiveTable, cached
+from takerate.streaming.live_table import LiveTable, cached, latest_per_barcode, met_in
 
 
 class UnmappedAlerts(LiveTable):
@@ -23,16 +23,20 @@ class UnmappedAlerts(LiveTable):
         super().__init__(target)
         self.barcode_map = barcode_map
         self.alerts = BatchLog(spark, f"{target}/alerts", self.SCHEMA)
+        self._alerted = LayeredTable(spark, f"{target}/alerted", "barcode string", ["barcode"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         lines = select_lines(arrivals, TYPES.reported).where(F.col("barcode") != "")
         return lines.select("barcode", "row_id", "nm_id", "sa_name", "loaded_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        alerted = self.alerts.read().where(F.col("batch_id") < batch_id)
-        known = self.barcode_map.select("barcode").union(alerted.select("barcode")).distinct()
-        first_lines = first_per_key(batch, "barcode")
-        self.alerts.write(batch_id, first_lines.join(known, "barcode", "left_anti"))
+        if self._alerted.has(batch_id):
+            return
+        with cached(first_per_key(batch, "barcode")) as first_lines:
+            known = self.barcode_map.select("barcode").union(self._alerted.read())
+            alerts = first_lines.join(met_in(first_lines, known, "barcode"), "barcode", "left_anti")
+            self.alerts.write(batch_id, alerts)
+            self._alerted.append(batch_id, alerts)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")
@@ -43,11 +47,12 @@ class RateAlerts(LiveTable):
 
     The mean covers the last ``memory`` sales and needs ``min_sales`` of them. A per-key state
     function would put all of a busy barcode's batch in one task, so the recent rates are kept as
-    a table and each batch is checked in a moving window that is split across tasks.
+    a table and each batch is checked in a moving window that is split across tasks. A batch
+    stores the rates of its own barcodes only.
     """
 
     SCHEMA = "row_id bigint, barcode string, rate double, baseline double"
-    STATE_SCHEMA = "barcode string, rates array<double>"
+    STATE_SCHEMA = "barcode string, rates array<double>, batch_id bigint"
 
     def __init__(
         self,
@@ -63,7 +68,9 @@ class RateAlerts(LiveTable):
         self.memory = memory
         self.min_sales = min_sales
         self.alerts = BatchLog(spark, f"{target}/alerts", self.SCHEMA)
-        self.recent = SnapshotTable(spark, f"{target}/recent", self.STATE_SCHEMA)
+        self._recent = LayeredTable(
+            spark, f"{target}/recent", self.STATE_SCHEMA, ["barcode"], latest_per_barcode
+        )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         named = arrivals.where(F.col("barcode") != "")
@@ -71,20 +78,24 @@ class RateAlerts(LiveTable):
         return sales.select("barcode", "row_id", "rate")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.recent.has(batch_id):
+        if self._recent.has(batch_id):
             return
         with cached(batch) as sales:
-            recent = self.recent.read()
+            recent = latest_per_barcode(met_in(sales, self._recent.read(), "barcode"))
             # The state goes last: until it is stored, a restart works the batch out again.
             self.alerts.write(batch_id, self._find_alerts(sales, recent))
-            self.recent.publish(self._remember(sales, recent), batch_id)
+            remembered = self._remember(sales, recent).withColumn("batch_id", F.lit(batch_id))
+            self._recent.append(batch_id, remembered)
+
+    def recent_rates(self) -> DataFrame:
+        """Each barcode's latest ``rates``, oldest first."""
+        return latest_per_barcode(self._recent.read()).drop("batch_id")
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")
 
     def _find_alerts(self, sales: DataFrame, recent: DataFrame) -> DataFrame:
-        active = recent.join(sales.select("barcode").distinct(), "barcode", "left_semi")
-        earlier = active.select("barcode", F.posexplode("rates"), F.lit(False))
+        earlier = recent.select("barcode", F.posexplode("rates"), F.lit(False))
         in_line = sales.withColumn("is_new", F.lit(True)).union(earlier)
         history = {"baseline": F.avg("rate"), "n_before": F.count("rate")}
         compared = with_look_back(in_line, ["barcode"], ["is_new", "row_id"], self.memory, history)
@@ -98,6 +109,6 @@ class RateAlerts(LiveTable):
         oldest_first = F.sort_array(F.collect_list(F.struct("row_id", "rate")))["rate"]
         latest = top_per_key(sales, "barcode", [F.desc("row_id")], self.memory)
         added = latest.groupBy("barcode").agg(oldest_first.alias("added"))
-        rates = F.concat(F.coalesce("rates", F.array()), F.coalesce("added", F.array()))
+        rates = F.concat(F.coalesce("rates", F.array()), "added")
         last_rates = F.reverse(F.slice(F.reverse(rates), 1, self.memory))
-        return recent.join(added, "barcode", "full").select("barcode", last_rates.alias("rates"))
+        return added.join(recent, "barcode", "left").select("barcode", last_rates.alias("rates"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.operators.edits import EDIT_SCHEMA, edit_fault, newest_edits, usable_edits
-from takerate.sinks.partitions import BatchLog, MergedTable
+from takerate.sinks.layers import LayeredTable
+from takerate.sinks.partitions import BatchLog
 from takerate.sources.tables import SCHEMAS
 from takerate.streaming.live_table import LiveTable
 
@@ -14,26 +15,22 @@ from takerate.streaming.live_table import LiveTable
 class LatestCards(LiveTable):
     """The newest text and main photo of every listing, whatever order its edits arrive in.
 
-    Listings are stored in hash buckets and a batch rewrites only those that it touches. The number
-    of ``buckets`` must stay the same for the life of a table. Edits without a listing or a time go
-    to ``quarantine``.
+    A batch stores only its own newest edits, and older ones are dropped when layers are merged.
+    Edits without a listing or a time go to ``quarantine``.
     """
 
-    SCHEMA = f"{EDIT_SCHEMA}, bucket int"
     QUARANTINE_SCHEMA = f"{SCHEMAS['card_feed']}, reason string"
     arrival_table = "card_feed"
 
-    def __init__(self, spark: SparkSession, target: str, *, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(target)
-        self.buckets = buckets
         self.quarantine = BatchLog(spark, f"{target}/quarantine", self.QUARANTINE_SCHEMA)
-        self._cards = MergedTable(spark, f"{target}/cards", self.SCHEMA, by="bucket")
+        self._edits = LayeredTable(spark, f"{target}/cards", EDIT_SCHEMA, ["nmid"], newest_edits)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        edits = usable_edits(batch).withColumn("bucket", F.pmod(F.hash("nmid"), self.buckets))
-        self._cards.merge(batch_id, edits, newest_edits)
+        self._edits.append(batch_id, newest_edits(usable_edits(batch)))
         refused = batch.withColumn("reason", edit_fault()).where(F.isnotnull("reason"))
         self.quarantine.write(batch_id, refused)
 
     def read(self) -> DataFrame:
-        return self._cards.read().drop("bucket")
+        return newest_edits(self._edits.read())

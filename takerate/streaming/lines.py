@@ -10,10 +10,11 @@ from takerate.operators.enrichment import attach_mapping
 from takerate.operators.keyed import first_per_key
 from takerate.operators.lines import dated_lines, report_period, type_lines
 from takerate.operators.period import REPORT_DAYS
+from takerate.sinks.layers import LayeredTable
 from takerate.sinks.partitions import BatchLog, PartitionedTable, holds_any
 from takerate.sinks.snapshots import SnapshotTable
 from takerate.sources.tables import SCHEMAS
-from takerate.streaming.live_table import LiveTable, cached
+from takerate.streaming.live_table import LiveTable, cached, met_in
 
 
 class PreparedLines(LiveTable):
@@ -48,6 +49,7 @@ class FreshLines(LiveTable):
     A line is a repeat if an earlier one has its ``rrd_id``, day, retail and pay; a correction
     changes one of these and passes. Repeats may come at any distance, so the passed lines
     themselves serve as the memory: a state store would have to hold a second copy of all history.
+    They are stored in day order, so a batch skips the days that it does not touch.
     """
 
     SCHEMA = "row_id bigint, rrd_id string, barcode string, rr_dt date, retail double, pay double"
@@ -55,7 +57,7 @@ class FreshLines(LiveTable):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(target)
-        self._passed = BatchLog(spark, f"{target}/lines", self.SCHEMA)
+        self._passed = LayeredTable(spark, f"{target}/lines", self.SCHEMA, ["rr_dt", "rrd_id"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return type_lines(arrivals).select("row_id", "barcode", *self.IDENTITY)
@@ -66,16 +68,14 @@ class FreshLines(LiveTable):
             own_group = F.when(~is_numbered, F.col("row_id"))
             fresh = first_per_key(lines.withColumn("alone", own_group), *self.IDENTITY, "alone")
             days = {row.rr_dt for row in lines.select("rr_dt").distinct().collect()}
-            earlier = self._passed.read().where(
-                (F.col("batch_id") < batch_id) & holds_any("rr_dt", days) & is_numbered
-            )
-            is_same = [fresh[name].eqNullSafe(earlier[name]) for name in self.IDENTITY]
-            # Stored in day order, so that later batches can skip the days they do not need.
-            passed = fresh.join(earlier, is_same, "left_anti").sortWithinPartitions("rr_dt")
-            self._passed.write(batch_id, passed)
+            of_these_days = self._passed.read().where(holds_any("rr_dt", days) & is_numbered)
+            identity = F.struct(*self.IDENTITY).alias("identity")
+            earlier = met_in(lines, of_these_days, "rrd_id").select(identity)
+            passed = fresh.select("*", identity).join(earlier, "identity", "left_anti")
+            self._passed.append(batch_id, passed)
 
     def read(self) -> DataFrame:
-        return self._passed.read().drop("batch_id")
+        return self._passed.read()
 
 
 class MissedLines(LiveTable):

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from takerate.operators.joins import skew_join
+from takerate.operators.keyed import last_per_key
+
 
 class LiveTable(ABC):
     """A result under ``target`` that a stream of arriving rows keeps current.
@@ -59,3 +62,13 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
+
+
+def met_in(batch: DataFrame, state: DataFrame, key: str) -> DataFrame:
+    """The state of the keys that a batch has. For a small batch, the rest is never shuffled."""
+    return skew_join(state, batch.select(key).distinct(), [key], "left_semi")
+
+
+def latest_per_barcode(state: DataFrame) -> DataFrame:
+    """Each barcode's row from the last batch that stored one."""
+    return last_per_key(state, "barcode", order=["batch_id"])

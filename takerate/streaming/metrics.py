@@ -10,7 +10,7 @@ from takerate.functions.commission import TYPES
 from takerate.operators.keyed import last_per_key
 from takerate.operators.lines import dated_lines, report_period
 from takerate.operators.mapping import product_totals, weigh_by_mapping
-from takerate.operators.period import REPORT_DAYS
+from takerate.operators.period import REPORT_DAYS, Period
 from takerate.operators.totals import (
     TOTALLED_COLUMNS,
     TOTALS_SCHEMA,
@@ -20,9 +20,9 @@ from takerate.operators.totals import (
     period_metrics,
 )
 from takerate.session import checkpoint
+from takerate.sinks.layers import LayeredTable
 from takerate.sinks.partitions import BatchLog, MergedTable
-from takerate.sinks.snapshots import SnapshotTable
-from takerate.streaming.live_table import LiveTable
+from takerate.streaming.live_table import LiveTable, latest_per_barcode, met_in
 
 
 class DailyMetrics(LiveTable):
@@ -53,10 +53,16 @@ class DailyMetrics(LiveTable):
 class PeriodSummary(LiveTable):
     """The barcode summary for the period that ends on the latest day seen so far.
 
-    The state is the totals per barcode and day of that period; older days are dropped from it.
+    The state is the totals per barcode and day of that period, in a ring of one folder per day. A
+    batch rewrites the days that it touches and empties those that expire. It publishes its own
+    barcodes, or all of them if it moves the period.
     """
 
-    STATE_SCHEMA = f"barcode string, rr_dt date, {TOTALS_SCHEMA}"
+    STATE_SCHEMA = f"barcode string, rr_dt date, {TOTALS_SCHEMA}, slot int"
+    SUMMARY_SCHEMA = (
+        "barcode string, anchor_day date, commission_sum double, rk_avg double, spp_avg double,"
+        " kvv double, batch_id bigint"
+    )
 
     def __init__(
         self, spark: SparkSession, target: str, barcode_map: DataFrame, *, days: int = REPORT_DAYS
@@ -64,8 +70,10 @@ class PeriodSummary(LiveTable):
         super().__init__(target)
         self.barcode_map = barcode_map
         self.days = days
-        self.state = SnapshotTable(spark, f"{target}/state", self.STATE_SCHEMA)
-        self._summary = SnapshotTable(spark, f"{target}/summary")
+        self.state = MergedTable(spark, f"{target}/state", self.STATE_SCHEMA, by="slot")
+        self._summary = LayeredTable(
+            spark, f"{target}/summary", self.SUMMARY_SCHEMA, ["barcode"], _current
+        )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         # Lines of other types move the anchor but belong to no barcode.
@@ -74,21 +82,39 @@ class PeriodSummary(LiveTable):
         return dated.select(barcode.alias("barcode"), "rr_dt", *TOTALLED_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self._summary.has(batch_id):
+            return
+        added = checkpoint(line_totals(batch, "barcode", "rr_dt"))
+        published = self._summary.read().select(F.col("anchor_day").alias("rr_dt"))
+        before = report_period(published, self.days)
+        anchors = filter(None, [before.last, report_period(added).last])
+        period = Period(max(anchors, default=None), self.days)
         if not self.state.has(batch_id):
-            parts = self.state.read().union(line_totals(batch, "barcode", "rr_dt"))
-            totals = checkpoint(merge_totals(parts, "barcode", "rr_dt"))
-            period = report_period(totals, self.days)
-            current = totals.where(period.contains(F.col("rr_dt")))
-            by_barcode = merge_totals(current.where(F.isnotnull("barcode")), "barcode")
-            summary = weigh_by_mapping(by_barcode, self.barcode_map).select(
-                "barcode", period.last_day().alias("anchor_day"), *period_metrics()
-            )
-            # The state goes last: until it is stored, a restart works the batch out again.
-            self._summary.publish(summary, batch_id)
-            self.state.publish(current, batch_id)
+            self._update_state(added, period, batch_id)
+
+        totals = self.state.read()
+        changed = met_in(added, totals, "barcode") if period == before else totals
+        summary = weigh_by_mapping(merge_totals(changed, "barcode"), self.barcode_map).select(
+            "barcode", period.last_day().alias("anchor_day"), *period_metrics()
+        )
+        self._summary.append(batch_id, summary.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
-        return self._summary.read()
+        return _current(self._summary.read()).where(F.isnotnull("barcode")).drop("batch_id")
+
+    def _update_state(self, added: DataFrame, period: Period, batch_id: int) -> None:
+        in_period = period.contains(F.col("rr_dt"))
+        added = added.where(in_period).withColumn("slot", F.pmod(F.unix_date("rr_dt"), self.days))
+        expired = self.state.partitions_of(self.state.read().where(~in_period))
+        touched = self.state.read(expired | self.state.partitions_of(added)).where(in_period)
+        totals = merge_totals(touched.unionByName(added), "barcode", "rr_dt", "slot")
+        self.state.commit(batch_id, totals, expired)
+
+
+def _current(summaries: DataFrame) -> DataFrame:
+    """Each barcode's latest summary for the latest anchor."""
+    anchor = summaries.agg(F.max("anchor_day")).scalar()
+    return latest_per_barcode(summaries.where(F.col("anchor_day") == anchor))
 
 
 class CategoryWeeks(LiveTable):

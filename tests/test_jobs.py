@@ -17,15 +17,16 @@ from takerate.jobs.listings import merge_card_feed
 from takerate.jobs.nightly import published_report, run_nightly
 from takerate.operators.layout import IMAGE_FORMULA
 from takerate.plans.reports import period_summary_by_barcode, report_by_qr
-from takerate.sinks import snapshots
+from takerate.sinks import layers, snapshots
 from takerate.sinks.csv_sheets import write_sheet
-from takerate.sinks.partitions import MergedTable
+from takerate.sinks.exports import ReportExport
 from takerate.sinks.snapshots import SnapshotTable
 from takerate.sources.tables import LINE_COLUMNS, REPORT_SHEETS, MissingColumnsError, read_table
 from tests.building import LOGISTICS, PENALTY, SALE, day, line, moment, table
 from tests.comparing import assert_rows, rows_of
 from tests.failing import stopping_at
 from tests.plans import plan_of
+from tests.stored import csv_rows, data_files
 
 AWKWARD_NAME = 'Mug, "large"\nblue'
 SHOP = {
@@ -36,18 +37,6 @@ SHOP = {
 }
 
 
-def data_files(folder: str) -> set[Path]:
-    """Spark names files anew on every write, so equal names mean that nothing was rewritten."""
-    found = set(Path(folder).rglob("part-*"))
-    assert found
-    return found
-
-
-def csv_rows(folder: str) -> list[list[str]]:
-    texts = [path.read_bytes().decode() for path in sorted(data_files(folder))]
-    return [row for text in texts for row in csv.reader(text.splitlines(keepends=True))]
-
-
 def test_restarted_night_finishes_from_the_input_that_it_froze(spark, make_source, target):
     night_before = make_source(**SHOP | {"operations": [line("B2", pay="0")]})
     run_nightly(spark, night_before, target, run_no=1)
@@ -145,19 +134,19 @@ def test_source_tables_are_safe_from_a_mistaken_target(spark, make_source):
 
 def test_export_is_ordered_labelled_and_readable_by_other_tools(spark, make_source, target):
     labels = export_labelled_reports(spark, make_source(**SHOP), target)
-    header, *rows = csv_rows(f"{target}/report_by_qr.csv")
+    header, *rows = csv_rows(ReportExport(spark, target).path("qr"))
 
     assert header == [label for report, _, label in sorted(rows_of(labels)) if report == "qr"]
     assert [(row[0], row[4], row[6], row[7]) for row in rows] == [
         ("Q10", "", IMAGE_FORMULA, "20.0"),
         ("Q2", AWKWARD_NAME, IMAGE_FORMULA, "40.0"),
     ]
-    barcodes = [row[10] for row in csv_rows(f"{target}/report_by_barcode.csv")]
+    barcodes = [row[10] for row in csv_rows(ReportExport(spark, target).path("barcode"))]
     assert barcodes == ["#Баркод", "B1", "B2", "B3", "B4"]
 
     smaller = make_source(**SHOP | {"operations": [line("B2")]})
     export_labelled_reports(spark, smaller, target, header=False)
-    assert [row[0] for row in csv_rows(f"{target}/report_by_qr.csv")] == ["Q10"]
+    assert [row[0] for row in csv_rows(ReportExport(spark, target).path("qr"))] == ["Q10"]
 
 
 def test_export_without_lines_still_has_headers(spark, make_source, target):
@@ -176,7 +165,8 @@ def test_file_names_follow_key_order_when_a_report_spans_files(
     parts = sorted(data_files(f"{target}/report_by_qr.parquet"))
     keys = [qr for part in parts for qr in pq.read_table(part)["qr"].to_pylist()]
     assert len(parts) > 1 and keys == sorted(keys)
-    assert [row[0] for row in csv_rows(f"{target}/report_by_qr.csv")] == keys
+    assert [row[0] for row in rows_of(stored)] == keys
+    assert [row[0] for row in csv_rows(ReportExport(spark, target).path("qr"))] == keys
 
 
 def test_rate_history_replaces_only_the_days_that_a_run_has(spark, make_source, target):
@@ -225,7 +215,8 @@ def test_ingest_adds_only_new_lines_and_feeds_the_reports(spark, make_source, ta
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 0, 1)])
-def test_ledger_keeps_the_newest_version_in_any_batch_order(spark, target, order):
+def test_ledger_keeps_the_newest_version_in_any_batch_order(spark, target, order, monkeypatch):
+    monkeypatch.setattr(layers, "FAN_IN", 2)
     loads = [
         [line(rrd_id="a", on=1), line(rrd_id="b", on=""), line(rrd_id="", on=2)],
         [line(rrd_id="a", on=2), line(rrd_id="b", on=2), line(rrd_id=None, on=2)],
@@ -234,7 +225,7 @@ def test_ledger_keeps_the_newest_version_in_any_batch_order(spark, target, order
     for n in order:
         Ledger(spark, target).merge(table(spark, "operations", loads[n], first_row_id=10 * n))
 
-    stored = spark.read.parquet(target).select("row_id", "rrd_id", "rr_dt", "pay", "n_versions")
+    stored = Ledger(spark, target).read().select("row_id", "rrd_id", "rr_dt", "pay", "n_versions")
     assert_rows(
         stored,
         [
@@ -250,7 +241,7 @@ def test_ledger_counts_a_line_once_across_overlapping_and_stopped_batches(spark,
     lines = [line(rrd_id=number) for number in ("a", "a", "", "a", "b")]
     ledger = Ledger(spark, target)
     ledger.merge(table(spark, "operations", lines[:3]))
-    with stopping_at(MergedTable, "commit"):
+    with stopping_at(layers.files, "touch"):
         ledger.merge(table(spark, "operations", lines[:4]))
     ledger.merge(table(spark, "operations", lines))
 

@@ -143,7 +143,7 @@ def test_product_missing_from_catalog_is_dropped_or_named(spark, make_source):
     with pytest.raises(SparkRuntimeException, match="qr 'Q2' is not in products"):
         reports.report_by_qr(spark, source, strict=True).select("kvv").collect()
     with pytest.raises(SparkRuntimeException, match="qr 'Q2' is not in products"):
-        matching.join_strict_lookup(spark, source, skip_unknown=False).count()
+        matching.join_strict_lookup(spark, source).count()
     with pytest.raises(UnknownProductsError, match="products lacks the keys 'Q2'$"):
         unknown_product_keys(spark, source, strict=True)
 
@@ -219,7 +219,8 @@ def days_by_key(source, panel_query) -> dict[str, tuple]:
 
 
 def test_wide_product_rows_are_the_long_results_side_by_side(spark, messy_source):
-    catalog = blocks_by_key(messy_source, matching.join_strict_lookup)
+    flagged = blocks_by_key(messy_source, matching.flag_unknown_products)
+    catalog = {qr: cells[:-1] for qr, cells in flagged.items() if cells[-1]}
     figures = blocks_by_key(messy_source, reports.period_summary_by_qr)
     days = days_by_key(messy_source, reports.daily_panel_by_qr)
     report = rows_of(reports.report_by_qr(spark, messy_source))

@@ -36,7 +36,7 @@ def test_any_text_survives_two_csv_round_trips(spark, target):
 def test_sheet_is_replaced_whole_unless_there_is_nothing_to_write(spark, target):
     write_sheet(spark.range(50), target, "numbers")
     path = write_sheet(spark.range(1), target, "numbers")
-    write_sheet(spark.range(0), target, "numbers", header=False)
+    write_sheet(spark.range(0), target, "numbers", header=False, skip_empty=True)
     assert_rows(read_sheet(spark, path), [("0",)])
 
     header_only = read_sheet(spark, write_sheet(spark.range(0), target, "numbers"))

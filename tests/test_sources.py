@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from takerate.jobs.workbooks import load_named_sheet, load_product_sheets, summary_per_workbook
 from takerate.sources.csv_sheets import read_sheet
 from takerate.sources.tables import MissingColumnsError, read_table, require_columns
-from tests.building import SALE, day, table
+from tests.building import SALE, day, moment, table
 from tests.comparing import assert_rows, rows_of
 
 
@@ -44,12 +44,33 @@ def test_one_large_file_without_line_breaks_is_split_and_keeps_its_order(
     export = tmp_path / "products.csv"
     export.write_text("qr,product\n" + "".join(f'Q{n},"a, ""b"""\n' for n in range(1, 2001)))
 
-    sheet = read_sheet(spark, str(export), line_breaks=False)
+    sheet = read_sheet(spark, str(export))
     assert sheet.select(F.spark_partition_id()).distinct().count() > 8
-    products = read_table(spark, str(tmp_path), "products", line_breaks=False)
+    products = read_table(spark, str(tmp_path), "products")
     assert_rows(products, [(f"Q{n}", 'a, "b"', n) for n in range(1, 2001)])
 
 
+def test_one_large_file_with_a_line_break_in_a_cell_is_not_split(spark, spark_settings, tmp_path):
+    spark_settings({"spark.sql.files.maxPartitionBytes": "3k"})
+    (tmp_path / "products.csv").write_text("qr,product\n" + "Q1,a\n" * 2000 + 'Q2,"b\nc"\n')
+    products = read_table(spark, str(tmp_path), "products")
+    assert_rows(products.where("row_id > 2000"), [("Q2", "b\nc", 2001)])
+
+
+def test_the_leftmost_of_a_repeated_key_column_wins(spark, tmp_path):
+    (tmp_path / "barcode_map.csv").write_text("barcode,qr,qr,a3\nB1,Q1,Q2,x\n")
+    barcode_map = read_table(spark, str(tmp_path), "barcode_map")
+    assert_rows(barcode_map.select("barcode", "qr", "a3"), [("B1", "Q1", "x")])
+
+
+def test_empty_rows_and_pasted_headers_load_and_sort_last(spark, tmp_path):
+    header = "row_id,barcode,loaded_at\n"
+    (tmp_path / "operations.csv").write_text(f"{header},,\n{header}7,B1,2024-03-01T03:00:00Z\n")
+    first, *others = rows_of(read_table(spark, str(tmp_path)).orderBy("row_id"))
+    assert first == (7, "B1", moment(1))
+    assert {row[1:] for row in others} == {("", None), ("barcode", None)}
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     write_files(tmp_path / "sheet", a="barcode,qr\n1,Q1\n", b="qr,barcode\nQ2,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

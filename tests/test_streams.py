@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from takerate.sinks.snapshots import SnapshotTable
+from takerate.sinks.layers import LayeredTable
 from takerate.sources.tables import read_arrivals
 from takerate.streaming.alerts import RateAlerts, UnmappedAlerts
 from takerate.streaming.cards import LatestCards
@@ -123,7 +123,7 @@ def test_period_summary_moves_on_and_forgets_old_days(spark, landing, target, ba
     landing.deliver(live, line("B1", on=2), line("B9", on=1))
     assert_rows(summary(), [("B1", day(2), 40.0), ("B9", day(2), 20.0)])
 
-    with stopping_at(SnapshotTable, "publish", call_no=2):
+    with stopping_at(LayeredTable, "append"):
         landing.deliver(live, line(kind=PENALTY, on=31), line("B1", on=3))
     landing.resume(live)
     landing.deliver_twice_over(live, line("B1", on=2), line("B9", on=1))
@@ -177,18 +177,18 @@ def test_rate_alerts_remember_only_the_latest_sales(spark, landing, target):
 
     live = RateAlerts(spark, target, memory=3, min_sales=2)
     landing.deliver(live, *sales(90, 10, 10, 10), *sales(0, 50, barcode="B2"))
-    with stopping_at(SnapshotTable, "publish"):
+    with stopping_at(LayeredTable, "append"):
         landing.deliver(live, *sales(40, 30), line(retail="0"))
     landing.resume(live)
     landing.deliver_twice_over(live, *sales(36, barcode="B2"))
 
     assert_rows(live.read(), [(200, "B1", 40.0, 10.0), (300, "B2", 36.0, 25.0)])
-    remembered = dict(live.recent.read().collect())
+    remembered = dict(live.recent_rates().collect())
     assert remembered == {"B1": pytest.approx([10, 40, 30]), "B2": pytest.approx([0, 50, 36])}
 
 
 def test_latest_cards_ignore_older_edits(spark, landing, target):
-    live = LatestCards(spark, target, buckets=2)
+    live = LatestCards(spark, target)
     landing.deliver(live, ("1", moment(5), "new", [{"url": "u"}]), ("2", moment(1)), ("",))
     landing.deliver_twice_over(live, ("1", moment(4), "old"), ("2", moment(1), "tie"), ("3", None))
 
