@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,12 @@ OPTION_FORMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    run(build_parser("takerate", batch_commands(), live_tables()), arguments)
+
+
+def run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Start a session and run the command that the arguments name."""
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("takerate").setLevel(logging.INFO)
     options.pop("run")(build_session(), **options)
@@ -65,20 +70,25 @@ def _run_stream(
     kind(spark, **options).start(arrivals, every).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="takerate", description=__doc__)
+def build_parser(
+    program: str,
+    batches: Mapping[str, Callable[..., DataFrame]],
+    streams: Mapping[str, type[LiveTable]],
+) -> argparse.ArgumentParser:
+    """A command line with a subcommand for each batch function and each stream."""
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    for name, command in batch_commands().items():
+    for name, command in batches.items():
         sub = _add_command(commands, name, command)
-        sub.add_argument("source", help="folder of the tables, or catalog:DATABASE")
+        sub.add_argument("source", help="FOLDER or catalog:DATABASE, then any ;TABLE=LOCATION")
         if "target" in inspect.signature(command).parameters:
             sub.add_argument("target", help="folder that the job writes to")
         sub.add_argument("--save-to", metavar="FOLDER", help="store the result, do not preview it")
         sub.add_argument("--save-as", choices=WRITERS, default="parquet")
         sub.set_defaults(run=_run_batch, command=command)
 
-    for name, kind in live_tables().items():
+    for name, kind in streams.items():
         sub = _add_command(commands, name, kind)
         sub.add_argument("landing", help=f"folder in which {kind.arrival_table} files arrive")
         sub.add_argument("target", help="folder for the result and the stream's checkpoint")
