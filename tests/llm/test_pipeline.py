@@ -9,27 +9,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from takerate import cli
 from takerate.crosscheck import sql_for
 from takerate.llm import queries
+from takerate.llm.__main__ import COMMANDS, main
 from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpora import prose, table
 from tests.llm.test_packing import ids_of, tokenizer_file
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 TABLES = ("documents", "benchmark", "pages", "embeddings", "conversations")
-QUERIES = [
-    queries.chat_transcripts,
-    queries.near_duplicate_groups,
-    queries.benchmark_overlap,
-    queries.page_texts,
-    queries.language_model_scores,
-    queries.secret_findings,
-    queries.nearest_embeddings,
-    queries.predicted_languages,
-    queries.packed_pieces,
-    queries.personal_data_findings,
-    corpus_pipeline.run,
-]
+QUERIES = [*COMMANDS, corpus_pipeline.run]
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, make_docs, tmp_path, monkeypatch):
@@ -83,3 +73,13 @@ def test_held_out_languages_are_predicted(spark, data_dir):
     held_out = queries.predicted_languages(spark, source).where("held_out").join(labels, "doc_id")
     is_right = (F.col("lang") == F.col("lang_pred")).cast("int")
     assert held_out.agg(F.avg(is_right)).first()[0] > 0.97
+
+
+def test_an_operator_runs_from_the_command_line(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    page = (1, "https://example.com/a", "<nav>Home</nav><article><p>Fish &amp; chips</p></article>")
+    pages = table(spark, [page], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    main(["page_texts", str(tmp_path), "--save-to", target])
+
+    assert spark.read.parquet(f"{target}/page_texts.parquet").first().text == "Fish & chips"
