@@ -44,6 +44,34 @@ def unpack(cells: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.nda
     return values, (ends - ends[0]) // values.itemsize
 
 
+def pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Like ``pack`` for counts, most of which are small: seven bits to a byte, as in LEB128."""
+    _, n_bits = np.frexp(counts | 1)
+    byte_offsets = offsets_of((n_bits + 6) // 7)
+    data = np.empty(byte_offsets[-1], np.uint8)
+    places, rest = byte_offsets[:-1], counts
+    while len(rest):
+        data[places] = rest.astype(np.uint8)
+        longer = np.flatnonzero(rest > 0x7F)
+        data[places[longer]] |= 0x80
+        places, rest = places[longer] + 1, rest[longer] >> 7
+    return pack(data, byte_offsets[offsets])
+
+
+def unpack_counts(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All the counts in cells that ``pack_counts`` made."""
+    data, _ = unpack(cells, np.uint8)
+    # Each count is read backwards from its last byte, the only one without the top bit.
+    places = np.flatnonzero(data <= 0x7F)
+    counts = data[places].astype(np.int64)
+    longer = np.flatnonzero(data[places - 1] > 0x7F)
+    while len(longer):
+        places[longer] -= 1
+        counts[longer] = counts[longer] << 7 | data[places[longer]] & 0x7F
+        longer = longer[data[places[longer] - 1] > 0x7F]
+    return counts
+
+
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of texts of up to ``n_bytes`` in all. A longer text is a run by itself."""
     _, offsets = unpack(texts, np.uint8)

@@ -23,7 +23,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from takerate.llm.batches import count_cells, owners, pack, sort_by_cell, text_batches, unpack
+from takerate.llm.batches import (
+    count_cells,
+    owners,
+    pack,
+    pack_counts,
+    sort_by_cell,
+    text_batches,
+    unpack,
+    unpack_counts,
+)
 from takerate.llm.columns import whole_text
 from takerate.llm.mixture_weights import MAX_ORDER, bucket_of, event_keys, fit_weights
 from takerate.llm.words import ngram_hashes, split_words
@@ -149,7 +158,7 @@ def _corpus_counts(chunks: DataFrame, order: int, n_cells: int) -> DataFrame:
                     "chunk": pa.repeat(chunk["chunk"][0], len(cells)),
                     "role": pa.repeat(chunk["role"][0], len(cells)),
                     "ngrams": pack(ngrams[by_cell], offsets),
-                    "counts": pack(np.bincount(indices).astype(np.int32)[by_cell], offsets),
+                    "counts": pack_counts(np.bincount(indices)[by_cell], offsets),
                 }
             )
 
@@ -166,7 +175,7 @@ def _reply(requests: pa.Table) -> pa.Table:
     ngrams, offsets = unpack(requests["ngrams"], np.uint64)
     indices, _ = pd.factorize(ngrams)
     roles = requests["role"].to_numpy()[owners(offsets)]
-    seen = unpack(requests["counts"], np.int32)[0]
+    seen = unpack_counts(requests["counts"])
     trained, retained = (
         np.bincount(indices, seen * counted).astype(np.int64)
         for counted in (roles != HELD_OUT, roles == RETAINED)
@@ -176,8 +185,8 @@ def _reply(requests: pa.Table) -> pa.Table:
         {
             "cell": requests["cell"],
             "chunk": requests["chunk"],
-            "counts": pack(trained[indices], offsets),
-            "retained": pc.if_else(is_deleted, pack(retained[indices], offsets), None),
+            "counts": pack_counts(trained[indices], offsets),
+            "retained": pc.if_else(is_deleted, pack_counts(retained[indices], offsets), None),
             "n_types": np.where(np.arange(len(requests)) == 0, np.count_nonzero(trained), 0),
         }
     )
@@ -190,7 +199,7 @@ def _per_token(chunk: pa.Table, replies: pa.Table, order: int, n_cells: int) ->
         indices, ngrams, (by_cell, _, _) = _distinct_ngrams(chunk, n, n_cells)
         answers = replies.filter(pc.field("order") == n).sort_by("cell")
         of_ngram = np.empty(len(ngrams), np.int64)
-        of_ngram[by_cell] = unpack(answers["counts"], np.int64)[0]
+        of_ngram[by_cell] = unpack_counts(answers["counts"])
         counts.append(of_ngram[indices])
     return counts
 
