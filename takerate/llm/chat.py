@@ -24,6 +24,7 @@ PART_TURNS = 1024
 UNKNOWN_ROLE = "unknown"
 # The rolling hash has 128 bits, in two columns.
 HALVES = ["hash_a", "hash_b"]
+PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -65,14 +66,23 @@ def format_conversations(
     order = [F.asc_nulls_last("turn"), "role", "digest"]
     numbered = with_row_number(logged.drop("text").distinct(), ["conv_id"], order, "place")
     placed = materialize(numbered.withColumn("part", F.expr(f"(place - 1) div {part_turns}")))
+    return _rendered(_gathered(logged, placed).join(_maximal(placed), PART), template)
 
-    texts = logged.groupBy("digest").agg(F.first("text").alias("text"))
-    kept = skew_join(placed, _maximal(placed), ["conv_id"])
-    return _rendered(skew_join(kept, texts, ["digest"]), template)
+
+def _gathered(logged: DataFrame, placed: DataFrame) -> DataFrame:
+    """The ordered ``turns`` of each part. Only those beyond a first part need to look theirs up.
+
+    While they are few Spark broadcasts them, and the texts cross the network once.
+    """
+    key = F.struct("conv_id", "turn", "role", "digest").alias("key")
+    overflow = materialize(placed.where(F.col("part") > 0).select(key, "part"))
+    in_parts = skew_join(logged.select("*", key), overflow, ["key"], "left").fillna(0, "part")
+    turn = F.struct(F.isnull("turn"), "turn", "role", "digest", "text")
+    return in_parts.groupBy(*PART).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
 
 
 def _maximal(placed: DataFrame) -> DataFrame:
-    """``conv_id`` and ``n_copies`` of the conversations that are a prefix of no longer one.
+    """The parts, with ``n_copies``, of the conversations that are a prefix of no longer one.
 
     A prefix's hash is the exclusive or of its turns' hashes, which include their place. It can
     therefore be rolled within each part and carried from part to part.
@@ -84,37 +94,38 @@ def _maximal(placed: DataFrame) -> DataFrame:
         *(F.xxhash64(F.lit(half), "place", "role", "digest").alias(half) for half in HALVES),
     )
     combined = [F.bit_xor(half).alias(half) for half in HALVES]
-    parts = hashed.groupBy("conv_id", "part").agg(*combined)
+    parts = hashed.groupBy(*PART).agg(*combined)
 
     def before(half: str, group: list[str], order: str) -> Column:
         so_far = F.bit_xor(half).over(Window.partitionBy(*group).orderBy(order))
         return so_far.bitwiseXOR(F.col(half))
 
-    part = ["conv_id", "part"]
     carried = parts.select(
-        *part, *(before(half, ["conv_id"], "part").alias(f"carried_{half}") for half in HALVES)
+        *PART, *(before(half, ["conv_id"], "part").alias(f"carried_{half}") for half in HALVES)
     )
-    prefixes = hashed.join(carried, part).select(
+    prefixes = hashed.join(carried, PART).select(
         *(
-            before(half, part, "place").bitwiseXOR(F.col(f"carried_{half}")).alias(half)
+            before(half, PART, "place").bitwiseXOR(F.col(f"carried_{half}")).alias(half)
             for half in HALVES
         )
     )
-    wholes = parts.groupBy("conv_id").agg(*combined)
+    wholes = parts.groupBy("conv_id").agg(*combined, F.max("part").alias("last_part"))
     distinct = wholes.groupBy(*HALVES).agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
+        F.min("conv_id").alias("conv_id"),
+        F.max("last_part").alias("last_part"),
+        F.count("*").alias("n_copies"),
     )
-    return distinct.join(prefixes.distinct(), HALVES, "left_anti").drop(*HALVES)
+    maximal = distinct.join(prefixes.distinct(), HALVES, "left_anti")
+    part = F.explode(F.sequence(F.lit(0), "last_part")).alias("part")
+    return maximal.select("conv_id", part, "n_copies")
 
 
-def _rendered(turns: DataFrame, template: Template) -> DataFrame:
-    head = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit("\n"))
-    whole = F.concat(head, template.defused(F.col("text")), F.lit(f"{template.closing}\n"))
-    loss_from = F.when(F.col("role") == template.trained_role, F.length(head))
-    turn = F.struct("place", whole.alias("text"), loss_from.alias("loss_from"))
-    parts = turns.groupBy("conv_id", "part", "n_copies").agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
-    )
+def _rendered(parts: DataFrame, template: Template) -> DataFrame:
+    def render(turn: Column) -> Column:
+        head = F.concat(F.lit(template.opening), template.defused(turn["role"]), F.lit("\n"))
+        whole = F.concat(head, template.defused(turn["text"]), F.lit(f"{template.closing}\n"))
+        loss_from = F.when(turn["role"] == template.trained_role, F.length(head))
+        return F.struct(whole.alias("text"), loss_from.alias("loss_from"))
 
     def loss_spans(starts: Column) -> Column:
         def span(turn: Column, n: Column) -> Column:
@@ -124,9 +135,8 @@ def _rendered(turns: DataFrame, template: Template) -> DataFrame:
         return F.filter(F.transform("turns", span), lambda found: found["start"].isNotNull())
 
     lengths = F.transform("turns", lambda turn: F.length(turn["text"]))
-    return parts.select(
-        "conv_id",
-        "part",
+    return parts.withColumn("turns", F.transform("turns", render)).select(
+        *PART,
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
         F.array_join("turns.text", "").alias("text"),
