@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import operator
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerate.llm.columns import let, redact, running, spare_name, whole_text
-from takerate.llm.pii.labelers import CONTEXT_CHARS, SHAPES, Shape, evidence
+from takerate.llm.pii.labelers import CONTEXT_CHARS, SHAPES, by_shape, evidence
 from takerate.llm.pii.supervision import N_VOTE_BITS, SpanModel, fit_span_model
 
 # The bits of the evidence that are votes in favour. The lowest is the regex labeler's.
@@ -25,17 +26,11 @@ def fit_pii_models(docs: DataFrame) -> dict[str, SpanModel]:
 
     A kind without candidates keeps the labelers' prior reliabilities.
     """
-
-    def patterns(shape: Shape, candidates: Column) -> Column:
-        return F.transform(
-            candidates, lambda found: F.struct(F.lit(shape.kind).alias("kind"), found["evidence"])
-        )
-
-    found = docs.select(F.inline(_for_all_shapes(patterns))).toDF("kind", "evidence")
+    found = docs.select(F.inline(_candidates()))
     counts = defaultdict(dict)
-    for kind, pattern, n_spans in found.groupBy("kind", "evidence").count().collect():
-        counts[kind][pattern] = n_spans
-    return {shape.kind: fit_span_model(counts[shape.kind]) for shape in SHAPES}
+    for rank, pattern, n_spans in found.groupBy("rank", "evidence").count().collect():
+        counts[rank][pattern] = n_spans
+    return {shape.kind: fit_span_model(counts[rank]) for rank, shape in enumerate(SHAPES)}
 
 
 def with_pii(
@@ -50,20 +45,14 @@ def with_pii(
     then by kind. A null or empty text has no spans; repeated rows give repeated results.
     """
 
-    def accepted(shape: Shape, candidates: Column) -> Column:
-        def judged(found: Column) -> Column:
-            bits = found["evidence"]
-            return F.struct(
-                found["start"].alias("start"),
-                F.lit(SHAPES.index(shape)).alias("rank"),
-                found["end"].alias("end"),
-                _score(models[shape.kind], bits).alias("score"),
-                (F.lit(shape.is_certain) & (bits % 2 == 1)).alias("is_certain"),
-            )
-
-        backed = F.filter(candidates, lambda found: found["evidence"].bitwiseAND(VOTES_FOR) > 0)
-        spans = F.transform(backed, judged)
-        return F.filter(spans, lambda span: span["is_certain"] | (span["score"] > min_score))
+    def judged(found: Column) -> Column:
+        rank, bits = found["rank"], found["evidence"]
+        can_be_certain = F.lit([shape.is_certain for shape in SHAPES])[rank]
+        return F.struct(
+            *(found[name].alias(name) for name in ("start", "rank", "end")),
+            _score(models, rank, bits).alias("score"),
+            (can_be_certain & (bits % 2 == 1)).alias("is_certain"),
+        )
 
     def outermost(spans: Column) -> Column:
         covered = running(F.transform(spans, lambda span: span["end"]), F.greatest)
@@ -76,7 +65,11 @@ def with_pii(
         kind = F.lit([shape.kind for shape in SHAPES])[span["rank"]].alias("kind")
         return F.struct(kind, *(span[n].alias(n) for n in ("start", "end", "score", "is_certain")))
 
-    spans = let(F.sort_array(_for_all_shapes(accepted)), outermost)
+    backed = F.filter(_candidates(), lambda found: found["evidence"].bitwiseAND(VOTES_FOR) > 0)
+    accepted = F.filter(
+        F.transform(backed, judged), lambda span: span["is_certain"] | (span["score"] > min_score)
+    )
+    spans = let(F.sort_array(accepted), outermost)
     return docs.withColumn(output, F.transform(spans, named))
 
 
@@ -89,23 +82,27 @@ def redact_pii(
     return found.withColumn("text", redact(F.col("text"), F.col(spans))).drop(spans)
 
 
-def _for_all_shapes(convert: Callable[[Shape, Column], Column]) -> Column:
-    """One array with what ``convert`` makes of each shape's candidates in ``text``."""
+@cache
+def _candidates() -> Column:
+    """The matches of all shapes in ``text`` as ``(rank, start, end, evidence)``.
+
+    One expression serves every shape, by its ``rank`` in ``SHAPES``. A copy per shape would make a
+    plan that takes seconds to build and that every task has to unpack.
+    """
 
     def search(text: Column) -> Column:
-        groups = []
-        for trigger in dict.fromkeys(shape.trigger for shape in SHAPES):
-            shapes = (shape for shape in SHAPES if shape.trigger == trigger)
-            found = F.concat(*(convert(shape, _candidates(shape, text)) for shape in shapes))
-            is_worth_it = text.rlike(trigger) if trigger else F.lit(True)
-            groups.append(F.when(is_worth_it, found).otherwise(F.array()))
-        return F.concat(*groups)
+        def triggered(trigger: str | None) -> Column:
+            ranks = F.lit([rank for rank, shape in enumerate(SHAPES) if shape.trigger == trigger])
+            return F.when(text.rlike(trigger), ranks).otherwise(F.array()) if trigger else ranks
+
+        ranks = F.concat(*map(triggered, dict.fromkeys(shape.trigger for shape in SHAPES)))
+        return F.flatten(F.transform(ranks, lambda rank: _matches(rank, text)))
 
     return let(whole_text(), search)
 
 
-def _candidates(shape: Shape, text: Column) -> Column:
-    """The matches of a shape as ``(start, end, evidence)``.
+def _matches(rank: Column, text: Column) -> Column:
+    """The candidates of one shape.
 
     Splitting at the same pattern gives the text between the matches, and so their places and their
     context, without searching or walking the text again for each.
@@ -116,11 +113,13 @@ def _candidates(shape: Shape, text: Column) -> Column:
             before = F.right(gaps[n], F.lit(CONTEXT_CHARS))
             after = F.left(gaps[n + 1], F.lit(CONTEXT_CHARS))
             candidate = F.struct(
+                rank.alias("rank"),
                 (ends[n + 1] - F.length(span)).alias("start"),
                 ends[n + 1].alias("end"),
-                let(before, lambda near: evidence(shape, span, near, after)).alias("evidence"),
+                let(before, lambda near: evidence(rank, span, near, after)).alias("evidence"),
             )
-            return F.when(F.length(span) >= shape.min_length, candidate)
+            min_length = F.lit([shape.min_length for shape in SHAPES])[rank]
+            return F.when(F.length(span) >= min_length, candidate)
 
         strides = F.transform(spans, lambda span, n: F.length(gaps[n]) + F.length(span))
         described = let(
@@ -130,13 +129,17 @@ def _candidates(shape: Shape, text: Column) -> Column:
         return F.filter(described, lambda candidate: candidate.isNotNull())
 
     def if_any(spans: Column) -> Column:
-        located = let(F.split(text, shape.pattern), lambda gaps: locate(spans, gaps))
+        split = by_shape(rank, lambda shape: F.split(text, shape.pattern))
+        located = let(split, lambda gaps: locate(spans, gaps))
         return F.when(F.size(spans) > 0, located).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(shape.pattern), 0), if_any)
+    spans = by_shape(rank, lambda shape: F.regexp_extract_all(text, F.lit(shape.pattern), 0))
+    return let(spans, if_any)
 
 
-def _score(model: SpanModel, bits: Column) -> Column:
-    terms = F.transform(F.lit(list(model.weights)), lambda weight, n: weight * F.getbit(bits, n))
-    log_odds = F.aggregate(terms, F.lit(model.bias), lambda so_far, term: so_far + term)
+def _score(models: Mapping[str, SpanModel], rank: Column, bits: Column) -> Column:
+    weights = F.lit([list(models[shape.kind].weights) for shape in SHAPES])[rank]
+    bias = F.lit([models[shape.kind].bias for shape in SHAPES])[rank]
+    terms = F.transform(weights, lambda weight, n: weight * F.getbit(bits, n))
+    log_odds = F.aggregate(terms, bias, lambda so_far, term: so_far + term)
     return 1 / (1 + F.exp(-log_odds))

@@ -189,11 +189,23 @@ SHAPES = (
 )
 
 
-def evidence(shape: Shape, span: Column, before: Column, after: Column) -> Column:
+def by_shape(rank: Column, choose: Callable[[Shape], Column | None]) -> Column:
+    """What ``choose`` gives for the shape at this place of ``SHAPES``; null if it gives nothing."""
+    cases = F
+    for place, shape in enumerate(SHAPES):
+        if (value := choose(shape)) is not None:
+            cases = cases.when(rank == place, value)
+    return cases
+
+
+def evidence(rank: Column, span: Column, before: Column, after: Column) -> Column:
     """A candidate's votes and features as bits: for and against per labeler, then the features."""
 
-    def matches(text: Column, pattern: str | None) -> Column:
-        return text.rlike(pattern) if pattern else F.lit(False)
+    def matches(pattern: str | None) -> Column | None:
+        return span.rlike(pattern) if pattern else None
+
+    def is_well_formed(shape: Shape) -> Column | None:
+        return shape.is_well_formed(span) if shape.is_well_formed else None
 
     def follows(cues: str) -> Column:
         return before.rlike(rf"(?iU)\b(?:{cues})\b\W*+(?:\p{{L}}++\W*+){{0,2}}$")
@@ -202,12 +214,10 @@ def evidence(shape: Shape, span: Column, before: Column, after: Column) -> Colum
         return F.when(is_against, 2).when(is_for, 1).otherwise(0)
 
     votes = {
-        "regex": (
-            F.when(shape.is_well_formed(span), 1).otherwise(2) if shape.is_well_formed else F.lit(0)
-        ),
-        "gazetteer": vote(matches(span, shape.known), F.lit(False)),
-        "stop_list": vote(F.lit(False), matches(span, shape.excluded)),
-        "cue": vote(follows(shape.cues), follows(IMPERSONAL_CUES)),
+        "regex": let(by_shape(rank, is_well_formed), lambda passes: vote(passes, ~passes)),
+        "gazetteer": vote(by_shape(rank, lambda shape: matches(shape.known)), F.lit(False)),
+        "stop_list": vote(F.lit(False), by_shape(rank, lambda shape: matches(shape.excluded))),
+        "cue": vote(by_shape(rank, lambda shape: follows(shape.cues)), follows(IMPERSONAL_CUES)),
         "boundary": vote(F.lit(False), before.rlike(r"(?U)\w\z") | after.rlike(r"(?U)^\w")),
     }
     features = {
