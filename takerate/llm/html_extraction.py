@@ -25,6 +25,8 @@ from takerate.session import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 DIGITS = re.compile(r"\d+")
+# A class that may name a whole layout by where its sidebar is.
+LAYOUT_NAME = re.compile(r"sidebar[-_]*(?:left|right)|(?:left|right)[-_]*sidebar", re.IGNORECASE)
 # The part of a container's score that counts for the container around it.
 INHERITED = 0.6
 HEADLINE_BONUS = 1.5
@@ -189,12 +191,13 @@ class Page:
         landmarks = [tag in landmark_tags for tag in tags]
         self._add_to_ancestors(chars, prose, links, link_chars, landmarks)
 
+        frame = self._frame(tree)
         is_dropped, in_article, in_title = ([False] * len(tags) for _ in range(3))
         for n, element in enumerate(self.elements[1:], 1):
             tag, parent = element.tag, element.parent
             in_article[n] = in_article[parent] or tag in ("article", "main")
             # Names mislead when they are on a wrapper of the article, as in a page-wide form.
-            wraps_article = landmarks[n] and 2 * prose[n] > prose[0]
+            wraps_article = n == frame or (landmarks[n] and 2 * prose[n] > prose[0])
             is_menu = (
                 links[n] >= (3 if tag in PARAGRAPHS else 2)
                 and link_chars[n] >= MENU_LINK_SHARE * chars[n]
@@ -213,6 +216,27 @@ class Page:
             )
         return is_dropped
 
+    def _frame(self, tree: Tree) -> int | None:
+        """The form or layout around the article of a page whose text all seems to be furniture.
+
+        It holds other furniture and, besides that, more than half of the page's text.
+        """
+        own_chars, holds_furniture = [0] * len(self.elements), [False] * len(self.elements)
+        for block in tree.blocks:
+            own_chars[block.element] += len(block.text) - block.link_chars
+        all_chars = sum(own_chars)
+        for n in range(len(self.elements) - 1, 0, -1):
+            element = self.elements[n]
+            holds_furniture[element.parent] |= element.is_furniture or holds_furniture[n]
+            own_chars[element.parent] += 0 if element.is_furniture else own_chars[n]
+        if own_chars[0]:
+            return None
+        for n, element in enumerate(self.elements):
+            may_frame = element.tag == "form" or any(map(LAYOUT_NAME.search, element.names))
+            if may_frame and holds_furniture[n] and 2 * own_chars[n] > all_chars:
+                return n
+        return None
+
     def _scores(self) -> dict[int, float]:
         """The unlinked text in each container, counting less the deeper it is nested."""
         amounts, has_headline = [0.0] * len(self.elements), [False] * len(self.elements)

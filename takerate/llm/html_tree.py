@@ -59,6 +59,8 @@ FURNITURE_WORDS = frozenset(
     " overlay newsletter subscribe signup login share sharing social comment comments reply replies"
     " discussion disqus".split()
 )
+# Endings that are glued to such a word, as in ``commentlist``.
+GLUED_ENDING = re.compile(r"(?:area|bar|block|box|form|list|section|wrap|wrapper)\Z")
 # A class that starts with one of these describes the page, as in ``has-sidebar``.
 STATE_WORDS = frozenset("has with no without tag category".split())
 
@@ -115,7 +117,7 @@ class Tree:
             ended = ENDED_BY.get(tag, ())
             while (top := self.elements[self._open[-1]].tag) == "p" or top in ended:
                 self._close()
-            names, is_furniture = _described(attributes) if attributes else ((), False)
+            names, is_furniture = self._described(tag, attributes)
             is_furniture = is_furniture or tag in FURNITURE_TAGS or self._skip_depth > 0
             self.elements.append(Element(tag, names, self._open[-1], is_furniture))
             self._open.append(len(self.elements) - 1)
@@ -125,7 +127,7 @@ class Tree:
                 self._end_block()
         elif self._skip_depth:
             self._skip_depth += tag == self._skipped_tag
-        elif tag in FURNITURE_TAGS or (attributes and _described(attributes)[1]):
+        elif tag in FURNITURE_TAGS or self._described(tag, attributes)[1]:
             self._skipped_tag, self._skip_depth, self._skipped_in = tag, 1, self._open[-1]
         elif tag == "a" and "href" in attributes.lower():
             self._in_link = True
@@ -158,18 +160,30 @@ class Tree:
                 self.blocks.append(Block(self._open[-1], text, self._n_links, link_chars))
             self._pieces, self._n_links, self._link_chars = [], 0, 0
 
-
-def _described(attributes: str) -> tuple[tuple[str, ...], bool]:
-    """An element's classes and id, and whether its attributes mark it as furniture or hide it."""
-    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    names = (*values.get("class", "").split(), *values.get("id", "").split())
-    for name in names:
-        words = [word.lower() for word in NAME_WORD.findall(name)]
-        if words and words[0] not in STATE_WORDS and not FURNITURE_WORDS.isdisjoint(words):
-            return names, True
-    return names, (
-        "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or values.get("role") in FURNITURE_ROLES
-        or bool(HIDING_STYLE.search(values.get("style", "")))
-    )
+    def _described(self, tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
+        """An element's classes and id, and whether its attributes make it furniture or hide it."""
+        if not attributes:
+            return (), False
+        values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+        names = (*values.get("class", "").split(), *values.get("id", "").split())
+        words = {word for name in names for word in _telling_words(name)}
+        # A heading may be called a header, and highlighted code has comments of its own.
+        if tag in HEADINGS:
+            words.discard("header")
+        if self._n_open["pre"]:
+            words.discard("comment")
+        return names, (
+            not FURNITURE_WORDS.isdisjoint(words)
+            or "hidden" in values
+            or values.get("aria-hidden") == "true"
+            or values.get("role") in FURNITURE_ROLES
+            or bool(HIDING_STYLE.search(values.get("style", "")))
+        )
+
+
+def _telling_words(name: str) -> list[str]:
+    """The words of a class or id that say what its element is."""
+    words = [word.lower() for word in NAME_WORD.findall(name)]
+    if words and words[0] in STATE_WORDS:
+        return []
+    return words + [GLUED_ENDING.sub("", word) for word in words]

@@ -29,6 +29,14 @@ MENU = '<ul><li><a href="/a">Home</a><li><a href="/b">About</a></ul>'
         ("<article><table><tr><td>a<td>b<tr><td>c</table><ol><li>d<li>e", "a\nb\nc\nd\ne"),
         ("<p>cut off <a href='", "cut off"),
         ("<nav>only a menu</nav>", ""),
+        (f"<form><nav>N</nav><div><h2>T</h2><p>{STORY}</div></form>", f"T\n{STORY}"),
+        (f"<div class=sidebar-right><div><p>{STORY}</div><aside>S</aside></div><footer>F", STORY),
+        (f"<nav>N</nav><form><p>{STORY}</form>", ""),
+        (f"<nav>N</nav><div class=sidebar-right><p>{STORY}</div>", ""),
+        (f"<div id=comments><p>{STORY}</p><form>Reply</form></div>", ""),
+        (f"<article><p>{STORY}<h2 class=section-header>Next</h2>", f"{STORY}\nNext"),
+        ("<pre>x = 1 <span class=code-comment># why</span></pre>", "x = 1 # why"),
+        (f"<article><p>{STORY}<ol class=commentlist><li>C</ol><div class=cookiebar>K", STORY),
     ],
 )
 def test_a_page_by_itself(html, text):
