@@ -126,7 +126,8 @@ class _Workbooks:
         self._barcode_map = materialize(self._tabs["match"].table())
 
         operations = reduce(with_iso_days, day_formats, self._tabs["operations"].table())
-        totals = spelt_totals(dated_lines(operations, type_names=None), [*ACCOUNT, "is_reported"])
+        lines = dated_lines(operations, type_names=None)
+        totals = materialize(spelt_totals(lines, [*ACCOUNT, "is_reported"]))
         anchors = totals.groupBy("workbook").agg(F.max("rr_dt").alias("anchor_day"))
         is_kept = F.col("is_reported") & (F.datediff("anchor_day", "rr_dt") < REPORT_DAYS)
         self._kept = materialize(skew_join(totals, anchors, ACCOUNT).where(is_kept))

@@ -16,6 +16,7 @@ from takerate.operators.mapping import first_rows, sum_by_product, weigh_by_mapp
 from takerate.operators.period import Period
 from takerate.operators.series import gather_days, widen_days
 from takerate.operators.totals import merge_totals, period_metrics
+from takerate.session import materialize
 from takerate.sources.tables import PRODUCT_ATTRIBUTES
 
 
@@ -68,7 +69,7 @@ class ReportPair:
         *,
         strict: bool = False,
     ) -> None:
-        totals = spelt_totals(kept_lines(operations, period))
+        totals = materialize(spelt_totals(kept_lines(operations, period)))
         attributes = describe_barcodes(totals, barcode_map, products, cards)
         self.daily_totals = merge_totals(totals, "barcode", "rr_dt")
         self.by_key = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,13 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def count_scans(rows: DataFrame, file_name: str) -> int:
+    """How often a file was scanned for rows that have been collected."""
+    tree, *steps = re.split(r"\n\n+(?=\(\d+\) )", plan_of(rows))
+    ran = tree.partition("== Initial Plan ==")[0]
+    return sum(file_name in step and step.split()[0] in ran for step in steps)
+
+
 def assert_native_equi_joins(rows: DataFrame) -> None:
     """No step leaves the JVM and no join pairs all rows with all."""
     plan = plan_of(rows)

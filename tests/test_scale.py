@@ -8,30 +8,21 @@ from pyspark.sql import functions as F
 
 from takerate.crosscheck import sql_for
 from takerate.jobs.listings import card_version_history
-from takerate.operators import attributes
 from takerate.operators.joins import salted_join, skew_join
 from takerate.operators.lines import priced_sales
 from takerate.plans import claims, profitability, reports
 from takerate.session import materialize, shared_folder, work_folder
 from tests.comparing import assert_rows, assert_same_table, run_sql
 from tests.failing import losing_shuffle_output
-from tests.plans import assert_native_equi_joins, plan_of
+from tests.plans import assert_native_equi_joins, count_scans, plan_of
 
 
-def test_period_and_types_reach_the_scan_and_unused_columns_do_not(
-    spark, large_source, monkeypatch
-):
-    steps = []
-
-    def watched(rows):
-        steps.append(rows)
-        return materialize(rows)
-
-    monkeypatch.setattr(attributes, "materialize", watched)
+def test_period_and_types_reach_the_scan_and_unused_columns_do_not(spark, large_source):
     report = reports.report_by_barcode(spark, large_source)
-    plan = "".join(map(plan_of, [*steps, report]))
+    report.collect()
+    plan = plan_of(report)
 
-    assert plan.count("operations.parquet") == 1
+    assert count_scans(report, "operations.parquet") == 1
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(rr_dt,\d{4}-\d\d-\d\d\)", plan)
     assert re.search(r"PushedFilters:.*In\(supplier_oper_name", plan)
     assert not re.search(r"Condition :.*RLIKE", plan)
