@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.llm.columns import let
-from takerate.llm.tokenizing import ID_TYPE, tokenize
+from takerate.llm.tokenizing import ID_TYPE, narrowest_id_type, tokenize, widened
 from takerate.operators.ordered import with_sum_before
 from takerate.session import materialize
 
@@ -53,12 +53,15 @@ def pack_documents(
     if window < 1 or sum(shares.values()) > 1 or any(share <= 0 for share in shares.values()):
         raise ValueError("window and shares must be positive, and shares add up to 1 at most")
     source = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")
-    encoded = tokenize(docs.select("doc_id", source, "text"), tokenizer_file, end_id=end_id)
+    texts = docs.select("doc_id", source, "text")
+    # The ids are nearly all that is stored and shuffled, so they stay narrow until they are cut.
+    id_type = narrowest_id_type(tokenizer_file, end_id)
+    encoded = tokenize(texts, tokenizer_file, end_id=end_id, id_type=id_type)
     documents = materialize(
         encoded.withColumns(
             {
                 "row_key": F.monotonically_increasing_id(),
-                "doc_tokens": (F.length("ids") / ID_TYPE.itemsize).cast("long"),
+                "doc_tokens": (F.length("ids") / id_type.itemsize).cast("long"),
                 "lot": F.xxhash64(F.lit(seed), "doc_id", "source", "ids"),
             }
         )
@@ -67,7 +70,7 @@ def pack_documents(
     waiting = documents.select("row_key", "doc_tokens", "lot", queue.alias("queue"))
     queued = with_sum_before(waiting, ["queue", "lot", "row_key"], "doc_tokens", "doc_head")
     grants = _grants(docs.sparkSession, plan_phases(sizes, weights), window)
-    return _cut(documents, _overlaps(queued, grants, window))
+    return _cut(documents, _overlaps(queued, grants, window), id_type)
 
 
 def to_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) -> DataFrame:
@@ -188,14 +191,15 @@ def _overlaps(queued: DataFrame, grants: DataFrame, window: int) -> DataFrame:
     return met.where((first < end) & starts_here).select("row_key", piece.alias("piece"))
 
 
-def _cut(documents: DataFrame, overlaps: DataFrame) -> DataFrame:
+def _cut(documents: DataFrame, overlaps: DataFrame, id_type: np.dtype) -> DataFrame:
     def with_ids(piece: Column, ids: Column) -> Column:
         first, n_bytes = ((piece[n] * ID_TYPE.itemsize).cast("int") for n in ("start", "length"))
         return piece.withField("ids", F.substring(ids, first + 1, n_bytes))
 
     plans = overlaps.groupBy("row_key").agg(F.collect_list("piece").alias("plan"))
     pieces = let(F.col("ids"), lambda ids: F.transform("plan", lambda piece: with_ids(piece, ids)))
-    cut = documents.join(plans.hint("merge"), "row_key").select(
+    planned = documents.join(plans.hint("merge"), "row_key")
+    cut = planned.withColumn("ids", widened(F.col("ids"), id_type)).select(
         "doc_id", "source", "doc_tokens", F.inline(pieces)
     )
     return cut.select(

@@ -17,13 +17,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from takerate.llm.batches import offsets_of, pack, text_batches, unpack
 from takerate.llm.columns import whole_text
 
 ID_TYPE = np.dtype("<u4")
+NARROW_ID_TYPE = np.dtype("<u2")
 CHUNK_BYTES = 4 << 20
 MAX_REMEMBERED_PIECES = 750_000
 
@@ -34,8 +36,10 @@ IS_NEVER_BLANK = np.array([n > SPACE and n not in (0xC2, 0xE1, 0xE2, 0xE3) for n
 PLAIN_SPLITTING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, *, end_id: int) -> DataFrame:
-    """Replace ``text`` with ``ids``: its tokens and ``end_id``, as little-endian 32-bit integers.
+def tokenize(
+    docs: DataFrame, tokenizer_file: str, *, end_id: int, id_type: np.dtype = ID_TYPE
+) -> DataFrame:
+    """Replace ``text`` with ``ids``: its tokens and ``end_id``, as integers of ``id_type``.
 
     No other special token is added, and a null text is empty. The file is read where the
     application starts; the executors need no copy.
@@ -48,13 +52,30 @@ def tokenize(docs: DataFrame, tokenizer_file: str, *, end_id: int) -> DataFrame:
         encoder = Encoder(definition.value)
         for batch in text_batches(batches, CHUNK_BYTES):
             ids, offsets = unpack(encoder.encode(batch["text"]), ID_TYPE)
-            ended = pack(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
-            yield batch.drop_columns("text").append_column("ids", ended)
+            ended = np.insert(ids, offsets[1:], end_id).astype(id_type, copy=False)
+            cells = pack(ended, offsets + np.arange(len(offsets)))
+            yield batch.drop_columns("text").append_column("ids", cells)
 
     texts = docs.drop("ids").withColumn("text", whole_text())
     return texts.mapInArrow(encode, texts.drop("text").schema.add("ids", "binary"))
 
 
+def narrowest_id_type(tokenizer_file: str, end_id: int) -> np.dtype:
+    """16 bits if they hold ``end_id`` and the whole vocabulary, and otherwise 32."""
+    largest = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values())
+    return NARROW_ID_TYPE if largest <= np.iinfo(NARROW_ID_TYPE).max else ID_TYPE
+
+
+def widened(ids: Column, id_type: np.dtype) -> Column:
+    """Packed ids of ``id_type`` as little-endian 32-bit integers."""
+
+    def widen(cells: pa.Array) -> pa.Array:
+        values, offsets = unpack(cells, id_type)
+        return pack(values.astype(ID_TYPE), offsets)
+
+    return ids if id_type == ID_TYPE else F.arrow_udf(widen, "binary")(ids)
+
+
 class Encoder:
     """Encodes arrays of texts, remembering the ids of the pieces that it has seen."""
 

@@ -104,3 +104,11 @@ def test_given_shares_hold_until_a_source_runs_dry_in_any_partitioning(make_docs
         from_books[piece.sequence_id] += piece.length * (piece.source == "books")
     *while_it_lasts, _ = (n for n in from_books.values() if n)
     assert len(while_it_lasts) > 20 and set(while_it_lasts) <= {74, 75, 76}
+
+
+@pytest.mark.parametrize("end_id", [2**16 - 1, 2**16])
+def test_ids_on_either_side_of_sixteen_bits_come_back_unchanged(make_docs, end_id):
+    docs = make_docs([(1, "web", "a few words"), (2, "web", None)], SOURCED)
+    pieces = pack_documents(docs, tokenizer_file(), end_id=end_id).collect()
+    words = Tokenizer.from_file(tokenizer_file()).encode("a few words").ids
+    assert {row.doc_id: ids_of(row.ids) for row in pieces} == {1: [*words, end_id], 2: [end_id]}
