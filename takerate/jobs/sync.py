@@ -9,7 +9,12 @@ identity is its cells: copies count and position does not. Under the target the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from takerate import files
@@ -17,11 +22,16 @@ from takerate.functions.cells import parse_day, parse_number
 from takerate.functions.commission import sum_or_zero
 from takerate.functions.digests import row_digest, table_digest
 from takerate.operators.lines import with_iso_days
+from takerate.operators.slices import SLICE_BYTES, Slices, count_slices, text_bytes
 from takerate.sinks.deliveries import ROWS_PER_DELIVERY
 from takerate.sinks.partitions import BatchLog, MergedTable, holds_any
 from takerate.sources.tables import LINE_COLUMNS, check_table, read_table
 
 CELLS_SCHEMA = ", ".join(f"{name} string" for name in LINE_COLUMNS)
+STORED_SCHEMA = f"row_id bigint, {CELLS_SCHEMA}, day date"
+CHANGES_SCHEMA = f"{CELLS_SCHEMA}, day date, n_copies bigint"
+# The lines of a barcode share most of their cells, so they compress best side by side.
+FILE_ORDER = ("day", *LINE_COLUMNS)
 
 
 def sync_sheet_export(
@@ -35,7 +45,7 @@ def sync_sheet_export(
     """
     check_table(spark, source, "operations", LINE_COLUMNS)
     path = files.claim(spark, target, "operations.parquet")
-    table = MergedTable(spark, path, f"row_id bigint, {CELLS_SCHEMA}, day date", by="day")
+    table = MergedTable(spark, path, STORED_SCHEMA, by="day", arranged=True)
     sync_no = len(table.applied_batches()) + 1
     sheet = with_iso_days(read_table(spark, source), day_format).select(
         (F.col("row_id") + sync_no * ROWS_PER_DELIVERY).alias("row_id"),
@@ -45,21 +55,71 @@ def sync_sheet_export(
 
     signed = sheet.withColumn("sign", F.lit(1)).union(table.read().withColumn("sign", F.lit(-1)))
     balance = table_digest(row_digest(LINE_COLUMNS).cast("decimal(19, 0)") * F.col("sign"))
-    balances = signed.groupBy("day").agg(balance.alias("balance"))
-    changed_days = table.partitions_of(balances.where(F.col("balance") != 0))
+    days = signed.groupBy("day").agg(
+        balance.alias("balance"), text_bytes(LINE_COLUMNS).alias("n_bytes")
+    )
+    changed = days.where(F.col("balance") != 0).select("day", "n_bytes").collect()
+    changed_days = {row.day for row in changed}
     log = change_log(spark, target)
     if changed_days or log.has(sync_no):
-        is_changed = holds_any("day", changed_days)
-        copies = signed.where(is_changed).groupBy(*LINE_COLUMNS, "day")
-        log.write(sync_no, copies.agg(F.sum("sign").alias("n_copies")).where("n_copies != 0"))
-        table.commit(sync_no, sheet.where(is_changed), vacated=changed_days)
+        slices = _slice_days(signed.where(holds_any("day", changed_days)), changed)
+        log.write(sync_no, _net_copies(slices), compression="zstd")
+        table.commit(sync_no, _exported_lines(slices), vacated=changed_days)
     return _by_day(table.read(), log.read().where(F.col("sync_no") == sync_no))
 
 
 def change_log(spark: SparkSession, target: str) -> BatchLog:
     """The lines that each export changed. ``n_copies`` is negative for those that it removed."""
-    schema = f"{CELLS_SCHEMA}, day date, n_copies bigint"
-    return BatchLog(spark, f"{target}/changes", schema, by="sync_no")
+    return BatchLog(spark, f"{target}/changes", CHANGES_SCHEMA, by="sync_no")
+
+
+def _slice_days(signed: DataFrame, days: Sequence[Row]) -> Slices:
+    """Lay the days end to end and cut them evenly: small days share a slice, large ones fill many.
+
+    A line's place within its day follows from its cells, so all its copies meet in one slice.
+    """
+    spark = signed.sparkSession
+    *starts, n_bytes = accumulate((row.n_bytes for row in days), initial=0)
+    spans = spark.createDataFrame(
+        [(row.day, start, row.n_bytes) for row, start in zip(days, starts, strict=True)],
+        "span_day date, start bigint, width bigint",
+    )
+    n_slices = count_slices(spark, n_bytes)
+    place = F.col("start") + F.pmod(row_digest(LINE_COLUMNS), F.col("width"))
+    slice_no = F.floor(place / (n_bytes // n_slices + 1)).alias("slice")
+    placed = signed.join(F.broadcast(spans), F.col("day").eqNullSafe(F.col("span_day")))
+    return Slices(placed.select(*signed.columns, slice_no), n_slices)
+
+
+def _net_copies(slices: Slices) -> DataFrame:
+    """Each distinct line whose number of copies changed. Cells are compared, not their digests."""
+    line = [*LINE_COLUMNS, "day"]
+
+    def net(tables: list[pa.Table]) -> pa.Table:
+        copies = pa.concat_tables(tables, promote_options="permissive")
+        sums = copies.group_by(line, use_threads=False).aggregate([("sign", "sum")])
+        sums = sums.select([*line, "sign_sum"]).rename_columns([*line, "sign"])
+        return sums.filter(pc.not_equal(sums["sign"], 0))
+
+    def net_of_slice(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        held, n_bytes = [], 0
+        for table in tables:
+            # Only copies can overfill a slice, and adding them up on the way frees their room.
+            if n_bytes > SLICE_BYTES:
+                held, n_bytes = [net(held)], 0
+            held.append(table.select([*line, "sign"]))
+            n_bytes += held[-1].nbytes
+        yield net(held)
+
+    return slices.map(net_of_slice, CHANGES_SCHEMA).sortWithinPartitions(*FILE_ORDER)
+
+
+def _exported_lines(slices: Slices) -> DataFrame:
+    def exported(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        for table in tables:
+            yield table.filter(pc.greater(table["sign"], 0)).drop_columns("sign")
+
+    return slices.map(exported, STORED_SCHEMA).sortWithinPartitions(*FILE_ORDER)
 
 
 def _by_day(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -10,17 +10,25 @@ from takerate.sources.csv_sheets import DIALECT
 
 
 def write_sheet(
-    rows: DataFrame, folder: str, name: str, *, header: bool = True, skip_empty: bool = False
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    *,
+    header: bool = True,
+    skip_empty: bool = False,
+    compression: str | None = None,
 ) -> str:
     """Replace the sheet ``NAME.csv`` in a folder, in place, and return its path.
 
     The sheet is itself a folder of files, written in parallel, whose names follow the order of the
     rows. With ``skip_empty`` and neither a row nor a header to write, the previous sheet stays.
+    Files with a ``compression``, such as ``gzip``, are loaded by ``read_sheet`` like any others.
     """
     path = files.claim(rows.sparkSession, folder, f"{name}.csv")
     if skip_empty and not header:
         rows = checkpoint(rows)
         if rows.isEmpty():
             return path
-    rows.write.mode("overwrite").options(header=header, lineSep="\n", **DIALECT).csv(path)
+    writer = rows.write.mode("overwrite").options(header=header, lineSep="\n", **DIALECT)
+    writer.csv(path, compression=compression)
     return path

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from takerate import files
-from takerate.session import checkpoint
+from takerate.session import STEP_OPTIONS, checkpoint, setting
 from takerate.sources.tables import empty_table
 
 # What Spark calls the partition of null values.
@@ -77,18 +77,42 @@ class PartitionedTable:
         return balanced.write.partitionBy(*self.by)
 
 
+class ArrangedTable(PartitionedTable):
+    """For large writes from files whose rows already lie together by partition: no shuffle."""
+
+    def replace(self, rows: DataFrame) -> None:
+        # A writing task sorts its rows by partition. With one row group each, that does not spill.
+        row_group = STEP_OPTIONS["parquet.block.size"]
+        with setting(self.spark, "spark.sql.files.maxPartitionBytes", row_group):
+            super().replace(rows)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self.schema.names).write.options(**STEP_OPTIONS).partitionBy(*self.by)
+
+
 class MergedTable:
     """A partitioned table into which each named batch is merged exactly once.
 
     Replacing partitions is not atomic, so their new contents go to a journal first. If a run stops
     while copying them into place, the next one repeats the copy from the journal instead of
     merging the batch into a half-changed table.
+
+    If batches come ``arranged``, each task holding few partitions, they are not shuffled again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by: str = "rr_dt") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        by: str = "rr_dt",
+        *,
+        arranged: bool = False,
+    ) -> None:
         self.spark = spark
         self.by = by
-        self._table = PartitionedTable(spark, path, schema, [by])
+        self._table = (ArrangedTable if arranged else PartitionedTable)(spark, path, schema, [by])
+        self._journal_options = STEP_OPTIONS if arranged else {}
         self._staged = f"{path}/_journal/staged"
         self._applied = f"{path}/_journal/applied"
 
@@ -127,7 +151,7 @@ class MergedTable:
 
         Call ``has`` first. Partitions in ``vacated`` have lost rows; those left bare are emptied.
         """
-        rows.write.mode("overwrite").parquet(self._staged)
+        rows.write.mode("overwrite").options(**self._journal_options).parquet(self._staged)
         if vacated:
             for value in vacated - self.partitions_of(self._staged_rows()):
                 name = NULL_PARTITION if value is None else value
@@ -174,8 +198,9 @@ class BatchLog:
         """All rows, each with the number of its batch."""
         return _read_or_empty(self.spark, self.path, self.schema)
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        rows.select(*self.schema.names[:-1]).write.mode("overwrite").parquet(self._folder(batch))
+    def write(self, batch: int, rows: DataFrame, compression: str | None = None) -> None:
+        writer = rows.select(*self.schema.names[:-1]).write.mode("overwrite")
+        writer.parquet(self._folder(batch), compression=compression)
         files.touch(self.spark, f"{self._folder(batch)}/_done")
 
     def _folder(self, batch: int) -> str:
