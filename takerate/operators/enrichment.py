@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takerate.operators.joins import salted_join, skew_join
+from takerate.operators.joins import fits_broadcast, salted_join, skew_join
 from takerate.session import materialize
 
 
@@ -32,8 +32,23 @@ def attach_cards(
     lines: DataFrame, cards: DataFrame, *, counted_on: DataFrame | None = None
 ) -> DataFrame:
     """Add the card whose ``nmid`` is the line's ``nm_id``, with the time of its last change."""
-    listings = _rows(cards, "card_row_id", "nmid", "updated_at").withColumn("nm_id", F.col("nmid"))
-    return salted_join(lines, listings, ["nm_id"], "left", counted_on=counted_on)
+    return salted_join(lines, _listings(cards), ["nm_id"], "left", counted_on=counted_on)
+
+
+def attach_sheets(
+    lines: DataFrame, barcode_map: DataFrame, products: DataFrame, cards: DataFrame
+) -> DataFrame:
+    """Add both products and cards to lines without null keys, shuffling them at most once."""
+    if fits_broadcast(_listings(cards)):
+        return attach_cards(attach_products(lines, barcode_map, products), cards)
+    keys = ["barcode", "nm_id"]
+    pairs = materialize(lines.groupBy(*keys).agg(F.min("row_id").alias("row_id")))
+    described = attach_cards(attach_products(pairs, barcode_map, products), cards, counted_on=pairs)
+    return salted_join(lines, materialize(described.drop("row_id")), keys, "left")
+
+
+def _listings(cards: DataFrame) -> DataFrame:
+    return _rows(cards, "card_row_id", "nmid", "updated_at").withColumn("nm_id", F.col("nmid"))
 
 
 def _rows(sheet: DataFrame, row_id: str, *columns: str) -> DataFrame:

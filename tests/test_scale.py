@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from takerate.crosscheck import sql_for
 from takerate.jobs.listings import card_version_history
+from takerate.operators import joins
 from takerate.operators.joins import salted_join, skew_join
 from takerate.operators.lines import priced_sales
 from takerate.plans import claims, profitability, reports
@@ -83,6 +84,21 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, spark_settings, how
     assert salted_join(lines.limit(0), sheet, ["key"], how).isEmpty()
 
 
+def test_lines_meet_large_sheets_in_one_join_without_a_sort(spark, spark_settings, messy_source):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    enriched = reports.enrich_operations(spark, messy_source)
+    assert "Sort" not in plan_of(enriched)
+    assert len(re.findall(r"\(\d+\) \w+Join", plan_of(enriched))) == 1
+    assert_same_table(enriched, run_sql(messy_source, sql_for(reports.enrich_operations)))
+
+
+def test_a_sheet_too_large_to_hash_is_joined_by_sorting(spark, spark_settings, monkeypatch):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 100)
+    lines = spark.range(100).withColumn("row_id", F.col("id"))
+    assert "SortMergeJoin" in plan_of(salted_join(lines, spark.range(1_000), ["id"], "left"))
+
+
 def test_lines_are_not_shuffled_to_meet_small_sheets(spark, large_source):
     assert "hashpartitioning" not in plan_of(reports.enrich_operations(spark, large_source))
 
